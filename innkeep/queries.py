@@ -315,3 +315,96 @@ def restart_hotel_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.restart_hotel_ingest_job(
         spark, tables.hotel_messages(spark, folder), tables.offset_commits(spark, folder),
         f"{run}/directory", f"{run}/commits")
+
+
+# Streams -------------------------------------------------------------------
+# Each query streams the table's files with an available-now trigger, which
+# processes everything present and stops, then returns the sink read back.
+
+def _booking_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.schemas import BOOKING_SCHEMA
+    from innkeep.streaming.sources import file_stream
+    return file_stream(spark, folder, BOOKING_SCHEMA, glob="bookings.parquet")
+
+
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.schemas import TOPIC_RECORD_SCHEMA
+    from innkeep.streaming.sources import file_stream
+    return file_stream(spark, folder, TOPIC_RECORD_SCHEMA, glob="hotel_messages.parquet")
+
+
+def stream_validate_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.plans.storage import read_stored
+    from innkeep.streaming import jobs
+    run = work_path(spark, "stream_validate_bookings")
+    jobs.run_to_end(jobs.stream_validate_bookings(_booking_stream(spark, folder),
+                                                  f"{run}/valid", f"{run}/checkpoint"))
+    return read_stored(spark, f"{run}/valid", validate_job.STORED_SCHEMA, require_commit=False)
+
+
+def stream_dedupe_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.schemas import BOOKING_SCHEMA
+    from innkeep.streaming import jobs
+    run = work_path(spark, "stream_dedupe_bookings")
+    jobs.run_to_end(jobs.stream_dedupe_bookings(_booking_stream(spark, folder),
+                                                f"{run}/rows", f"{run}/checkpoint"))
+    return spark.read.schema(BOOKING_SCHEMA).parquet(f"{run}/rows")
+
+
+def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.streaming import jobs
+    run = work_path(spark, "stream_country_counts")
+    jobs.run_to_end(jobs.stream_country_counts(_booking_stream(spark, folder),
+                                               _directory(spark, folder),
+                                               f"{run}/counts", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/counts")
+
+
+def stream_hotel_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.streaming import jobs
+    run = work_path(spark, "stream_hotel_upserts")
+    jobs.run_to_end(jobs.stream_hotel_upserts(_message_stream(spark, folder),
+                                              f"{run}/directory", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/directory")
+
+
+def stream_hourly_searches(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.streaming import jobs
+    run = work_path(spark, "stream_hourly_searches")
+    jobs.run_to_end(jobs.stream_hourly_searches(_booking_stream(spark, folder),
+                                                f"{run}/hours", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/hours")
+
+
+def stream_hourly_searches_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.streaming import jobs
+    run = work_path(spark, "stream_hourly_searches_watermarked")
+    jobs.run_to_end(jobs.stream_hourly_searches_watermarked(_booking_stream(spark, folder),
+                                                            f"{run}/hours", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/hours")
+
+
+# Stored tables, corrections and clusters -----------------------------------
+
+def valid_bookings_for_year(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    from innkeep.plans.storage import read_year
+    run = work_path(spark, "valid_bookings_for_year")
+    validate_job.validate_bookings_job(spark, tables.bookings(spark, folder),
+                                       tables.hotel_messages(spark, folder), f"{run}/valid")
+    return read_year(spark, f"{run}/valid", validate_job.STORED_SCHEMA, year)
+
+
+def upsert_booking_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.operators import corrections
+    delivery = corrections.read_delivery(spark, f"{folder}/bookings.parquet", batch=1)
+    return corrections.upsert_by_id(corrections.empty_current(spark), delivery)
+
+
+def hotel_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.operators import clusters
+    return clusters.hotel_duplicate_clusters(_directory(spark, folder))
+
+
+def hotel_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from innkeep.operators import clusters
+    return clusters.hotel_location_clusters(latest_hotel_versions(spark, folder), k=50)
