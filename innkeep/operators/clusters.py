@@ -24,13 +24,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from innkeep.functions.columns import as_column
 
 _SPACES = re.compile(r"\s+")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key_udf(names: pd.Series) -> pd.Series:
     def key(s):
         if s is None:
