@@ -18,8 +18,10 @@ from innkeep.functions.columns import as_column
 
 # Lenient date: after optional white space, a four-digit year, optionally '-'
 # and a one- or two-digit month, optionally '-' and a one- or two-digit day,
-# then optionally a space or 'T' and anything.  Group 1 is the date part.
-LENIENT_DATE_PATTERN = r"^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T][\s\S]*)?\s*$"
+# then a space or 'T' (followed by anything) or only white space to the end.
+# Group 1 is the date part.  The pattern is searched, not matched whole, so it
+# never scans the rest of a long value.
+LENIENT_DATE_PATTERN = r"^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T]|\s*$)"
 
 # Strict date: exactly yyyy-MM-dd with month 01-12 and day 01-31.
 STRICT_DATE_PATTERN = r"^(\d{4})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$"
@@ -39,8 +41,13 @@ def lenient_date(value) -> Column:
     A missing month or day counts as 1 and the date must exist, so
     ``2017-02-30`` and ``2016-13-01`` give null.
     """
-    part = F.regexp_extract(as_column(value), LENIENT_DATE_PATTERN, 1)
-    return F.when(part != "", part.try_cast("date"))
+    s = as_column(value)
+    # Most values are exactly ten characters, yyyy-MM-dd; for those Spark's
+    # own cast reads the same dates as the pattern and is far cheaper.
+    plain = ((F.length(s) == 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+             & F.substring(s, 1, 1).between("0", "9"))
+    part = F.regexp_extract(s, LENIENT_DATE_PATTERN, 1)
+    return F.when(plain, s.try_cast("date")).when(part != "", part.try_cast("date"))
 
 
 def idle_days(check_in="srch_ci", check_out="srch_co") -> Column:

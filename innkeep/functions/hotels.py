@@ -8,7 +8,7 @@ in the JVM on whole columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,13 +58,15 @@ def double_id(raw) -> Column:
     return as_column(raw).try_cast("double")
 
 
-def hotel_columns(text) -> list[Column]:
-    """The eight directory columns of a message text: id and seven fields.
+def parse_hotel_messages(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the eight directory columns parsed from the ``text`` column.
 
-    A text that is not a JSON object gives null in every column.
+    A text that is not a JSON object gives null in every directory column.
+    The JSON is parsed once per row in its own projection; the fields are
+    then read from the parsed struct.
     """
-    obj = is_json_object(text)
-    parsed = F.when(obj, hotel_json(text))
-    cols = [exact_id(parsed[HOTEL_JSON_KEYS["id"]]).alias("id")]
-    cols += [parsed[HOTEL_JSON_KEYS[name]].alias(name) for name in HOTEL_FIELDS]
-    return cols
+    parsed = df.select(*keep, is_json_object(text).alias("_obj"), hotel_json(text).alias("_j"))
+    obj = F.col("_obj")
+    cols = [exact_id(F.when(obj, F.col("_j")[HOTEL_JSON_KEYS["id"]])).alias("id")]
+    cols += [F.when(obj, F.col("_j")[HOTEL_JSON_KEYS[name]]).alias(name) for name in HOTEL_FIELDS]
+    return parsed.select(*keep, *cols)

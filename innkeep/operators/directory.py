@@ -15,10 +15,10 @@ from innkeep.functions.hotels import (
     REQUIRED_HOTEL_KEYS,
     double_id,
     exact_id,
-    hotel_columns,
     hotel_json,
     is_json_object,
     message_text,
+    parse_hotel_messages,
 )
 from innkeep.schemas import HOTEL_COLUMNS, HOTEL_FIELDS, HOTEL_JSON_KEYS
 from innkeep.sources.topic import read_topic
@@ -33,8 +33,9 @@ def parse_hotels(messages: DataFrame, topic: str = DIRECTORY_TOPIC) -> DataFrame
     city, address, latitude, longitude and geohash as the message's text.  A
     value that is not a JSON object gives null in all eight fields.
     """
-    recs = read_topic(messages, topic).where(F.col("value").isNotNull())
-    return recs.select("partition", "offset", *hotel_columns(message_text("value")))
+    recs = (read_topic(messages, topic).where(F.col("value").isNotNull())
+            .select("partition", "offset", message_text("value").alias("text")))
+    return parse_hotel_messages(recs, "text", ["partition", "offset"])
 
 
 def hotel_directory(messages: DataFrame, topic: str = DIRECTORY_TOPIC) -> DataFrame:
@@ -83,8 +84,9 @@ def latest_hotel_versions(messages: DataFrame, topic: str = DIRECTORY_TOPIC) ->
     id with partial aggregation, the batch form of a compacted topic.
     """
     recs = read_topic(messages, topic)
-    versions = (recs.where(F.col("value").isNotNull())
-                .select("partition", "offset", "timestamp", *hotel_columns(message_text("value")))
+    texts = (recs.where(F.col("value").isNotNull())
+             .select("partition", "offset", "timestamp", message_text("value").alias("text")))
+    versions = (parse_hotel_messages(texts, "text", ["partition", "offset", "timestamp"])
                 .where(F.col("id").isNotNull())
                 .withColumn("removed", F.lit(False)))
     removals = (recs.where(F.col("value").isNull())

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.functions.hotels import hotel_columns, is_json_object, message_text
+from innkeep.functions.hotels import is_json_object, message_text, parse_hotel_messages
 from innkeep.operators.directory import DIRECTORY_TOPIC
 from innkeep.sources.bookings import AVRO, bookings_from
 from innkeep.sources.topic import next_commits, read_from_commits, read_topic
@@ -25,7 +25,7 @@ def _split_messages(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = (recs.where(F.col("value").isNotNull())
              .select("partition", "offset", message_text("value").alias("value"))
              .withColumn("_obj", is_json_object("value")))
-    directory = texts.where("_obj").select("partition", "offset", *hotel_columns(F.col("value")))
+    directory = parse_hotel_messages(texts.where("_obj"), "value", ["partition", "offset"])
     quarantine = texts.where(~F.col("_obj")).select("partition", "offset", "value")
     return directory, quarantine
 

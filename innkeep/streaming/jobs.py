@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innkeep.functions import dates
-from innkeep.functions.hotels import hotel_columns, exact_id, message_text
+from innkeep.functions.hotels import exact_id, message_text, parse_hotel_messages
 from innkeep.operators import stays, validation
 from innkeep.operators.directory import DIRECTORY_TOPIC, latest_by_id
 from innkeep.schemas import BOOKING_COLUMNS, HOTEL_FIELDS, STAY_COLUMNS, STORED_COLUMNS
@@ -91,15 +91,16 @@ def stream_country_counts(bookings: DataFrame, directory: DataFrame, target: str
 
 def hotel_events(messages: DataFrame, topic: str = DIRECTORY_TOPIC) -> DataFrame:
     """Versions and keyed removals of hotels from topic records (batch or stream)."""
-    recs = messages.where(F.col("topic") == topic)
-    text = message_text("value")
-    is_removal = F.col("value").isNull()
-    cols = hotel_columns(text)
-    removal_id = exact_id(F.col("key").cast("string"))
-    id_col = F.when(is_removal, removal_id).otherwise(cols[0]).alias("id")
-    fields = [F.when(~is_removal, c) for c in cols[1:]]
-    return (recs.select(id_col, *[f.alias(n) for f, n in zip(fields, HOTEL_FIELDS)],
-                        "partition", "offset", "timestamp", is_removal.alias("removed"))
+    keep = ["partition", "offset", "timestamp", "removed", "removal_id"]
+    recs = messages.where(F.col("topic") == topic).select(
+        "partition", "offset", "timestamp", F.col("value").isNull().alias("removed"),
+        exact_id(F.col("key").cast("string")).alias("removal_id"),
+        message_text("value").alias("text"))
+    parsed = parse_hotel_messages(recs, "text", keep)
+    removed = F.col("removed")
+    return (parsed.select(F.when(removed, F.col("removal_id")).otherwise(F.col("id")).alias("id"),
+                          *[F.when(~removed, F.col(n)).alias(n) for n in HOTEL_FIELDS],
+                          "partition", "offset", "timestamp", "removed")
             .where(F.col("id").isNotNull()))
 
 
