@@ -61,12 +61,12 @@ def double_id(raw) -> Column:
 def parse_hotel_messages(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the eight directory columns parsed from the ``text`` column.
 
-    A text that is not a JSON object gives null in every directory column.
-    The JSON is parsed once per row in its own projection; the fields are
-    then read from the parsed struct.
+    A text that is not a JSON object (an array, a scalar, malformed or cut
+    off) gives null in every directory column: Spark's JSON parser yields
+    fields only for an object.  The JSON is parsed once per row in its own
+    projection; the fields are then read from the parsed struct.
     """
-    parsed = df.select(*keep, is_json_object(text).alias("_obj"), hotel_json(text).alias("_j"))
-    obj = F.col("_obj")
-    cols = [exact_id(F.when(obj, F.col("_j")[HOTEL_JSON_KEYS["id"]])).alias("id")]
-    cols += [F.when(obj, F.col("_j")[HOTEL_JSON_KEYS[name]]).alias(name) for name in HOTEL_FIELDS]
+    parsed = df.select(*keep, hotel_json(text).alias("_j"))
+    cols = [exact_id(F.col("_j")[HOTEL_JSON_KEYS["id"]]).alias("id")]
+    cols += [F.col("_j")[HOTEL_JSON_KEYS[name]].alias(name) for name in HOTEL_FIELDS]
     return parsed.select(*keep, *cols)

@@ -57,16 +57,27 @@ def _with_year(df: DataFrame) -> DataFrame:
 
 def _reports(spark: SparkSession, invalid: DataFrame, valid: DataFrame, directory: DataFrame,
              reports_dir: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    invalid_report = reports.invalid_with_hotels(invalid, directory)
-    by_country = reports.count_by_country(valid, directory)
-    by_city = reports.count_by_city(valid, directory)
+    """The three reports; written to ``reports_dir`` and read back when it is given.
+
+    When the reports are written, the directory and the valid rows' hotel
+    ids are kept in memory (spilling to disk) for the three writes and
+    released afterwards; a lost block is recomputed from its lineage.
+    """
     if reports_dir is None:
-        return invalid_report, by_country, by_city
-    out = []
-    for name, df in (("invalid_with_hotels", invalid_report), ("count_by_country", by_country),
-                     ("count_by_city", by_city)):
-        df.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
-        out.append(spark.read.parquet(f"{reports_dir}/{name}"))
+        return (reports.invalid_with_hotels(invalid, directory),
+                reports.count_by_country(valid, directory), reports.count_by_city(valid, directory))
+    directory = directory.persist()
+    hotel_ids = valid.select("hotel_id").persist()
+    try:
+        out = []
+        for name, df in (("invalid_with_hotels", reports.invalid_with_hotels(invalid, directory)),
+                         ("count_by_country", reports.count_by_country(hotel_ids, directory)),
+                         ("count_by_city", reports.count_by_city(hotel_ids, directory))):
+            df.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
+            out.append(spark.read.parquet(f"{reports_dir}/{name}"))
+    finally:
+        hotel_ids.unpersist()
+        directory.unpersist()
     return tuple(out)
 
 
