@@ -49,18 +49,22 @@ def name_key(name) -> Column:
     return _name_key_udf(as_column(name))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def connected_components(members: DataFrame) -> DataFrame:
+def connected_components(members: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Components of a bipartite membership graph of (id, grp) rows.
 
     Returns (id, component) where the component is the smallest id reachable
-    through shared groups.  Ids without a group are not in the output.
+    through shared groups.  Ids without a group are not in the output.  Each
+    round's labels are kept in memory for the next round and written as a
+    reliable checkpoint every ``checkpoint_every`` rounds, so the lineage a
+    lost executor would replay stays a few rounds long.
     """
-    members = _checkpointed(members.select("id", "grp").distinct())
-    labels = _checkpointed(members.select("id").distinct().withColumn("label", F.col("id")))
+    members = members.select("id", "grp").distinct()
+    # Only groups holding two or more ids link anything; the rounds run on those alone.
+    linking = (members.groupBy("grp").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+               .where(F.col("lo") != F.col("hi")).select("grp"))
+    members = members.join(linking, "grp", "left_semi").checkpoint(eager=True)
+    labels = members.select("id").distinct().withColumn("label", F.col("id")).persist()
+    rounds = 0
     while True:
         group_min = (members.join(labels, "id").groupBy("grp")
                      .agg(F.min("label").alias("glabel")))
@@ -71,9 +75,12 @@ def connected_components(members: DataFrame) -> DataFrame:
         parent = merged.select(F.col("id").alias("label"), F.col("label").alias("jump"))
         jumped = (merged.join(parent, "label", "left")
                   .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")))
-        jumped = _checkpointed(jumped)
+        rounds += 1
+        jumped = (jumped.checkpoint(eager=True) if rounds % checkpoint_every == 0
+                  else jumped.persist())
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")

@@ -98,15 +98,29 @@ def latest_hotel_versions(messages: DataFrame, topic: str = DIRECTORY_TOPIC) ->
     return latest_by_id(versions.unionByName(removals))
 
 
-def latest_by_id(events: DataFrame) -> DataFrame:
-    """Keep, per id, the event with the largest (timestamp, partition, offset) if not a removal."""
+def latest_events(events: DataFrame) -> DataFrame:
+    """Per id, the event with the largest (timestamp, partition, offset), as struct ``r``.
+
+    ``max_by`` aggregates partially in each task, so an id published many
+    times is reduced before the shuffle; in a stream the same aggregate keeps
+    one event per id in state.
+    """
     payload = F.struct(*HOTEL_FIELDS, "partition", "offset", "timestamp", "removed")
     order = F.struct("timestamp", "partition", "offset")
-    latest = (events.groupBy("id").agg(F.max_by(payload, order).alias("r"))
-              .where(~F.col("r.removed")))
-    return latest.select("id", *[F.col(f"r.{f}").alias(f) for f in HOTEL_FIELDS],
-                         F.col("r.partition").alias("partition"), F.col("r.offset").alias("offset"),
-                         F.col("r.timestamp").alias("timestamp"))
+    return events.groupBy("id").agg(F.max_by(payload, order).alias("r"))
+
+
+def current_hotels(latest: DataFrame) -> DataFrame:
+    """Directory rows of the ids whose latest event is a version, not a removal."""
+    return latest.where(~F.col("r.removed")).select(
+        "id", *[F.col(f"r.{f}").alias(f) for f in HOTEL_FIELDS],
+        F.col("r.partition").alias("partition"), F.col("r.offset").alias("offset"),
+        F.col("r.timestamp").alias("timestamp"))
+
+
+def latest_by_id(events: DataFrame) -> DataFrame:
+    """Keep, per id, the latest event if it is a version."""
+    return current_hotels(latest_events(events))
 
 
 def conflicting_hotel_versions(directory: DataFrame) -> DataFrame:

@@ -207,3 +207,33 @@ def members_by(pairs: DataFrame, key: str) -> DataFrame:
     take group by group.
     """
     return pairs.select(F.col(key).alias("group"), F.struct(*pairs.columns).alias("member"))
+
+
+class Validation:
+    """The outputs of one validation: valid rows and the three reports, all lazy."""
+
+    def __init__(self, valid: DataFrame, invalid_report: DataFrame, country_counts: DataFrame,
+                 city_counts: DataFrame):
+        self.valid = valid
+        self.invalid_report = invalid_report
+        self.country_counts = country_counts
+        self.city_counts = city_counts
+
+
+def validate(stays: DataFrame, directory: DataFrame, min_days: int | None = None,
+             max_days: int | None = None, dedupe: bool = True) -> Validation:
+    """Split stays into invalid and valid ones and build the three reports.
+
+    ``dedupe`` keeps distinct valid rows (whole rows compared); without it
+    repeats are kept.  The reports are the invalid stays with their hotels
+    and the valid stays counted by hotel country and by city.
+    """
+    from innkeep.functions.dates import MAX_DAYS, MIN_DAYS
+    from innkeep.operators import validation
+    lo = MIN_DAYS if min_days is None else min_days
+    hi = MAX_DAYS if max_days is None else max_days
+    valid = (validation.valid_bookings(stays, lo, hi) if dedupe
+             else validation.valid_bookings_all(stays, lo, hi))
+    invalid = validation.invalid_bookings(stays, lo, hi)
+    return Validation(valid, invalid_with_hotels(invalid, directory),
+                      count_by_country(valid, directory), count_by_city(valid, directory))

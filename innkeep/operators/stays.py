@@ -14,12 +14,28 @@ from innkeep.functions import dates
 from innkeep.schemas import BOOKING_COLUMNS, STAY_COLUMNS
 
 
+def drop_missing_checkout(bookings: DataFrame) -> DataFrame:
+    """Bookings that have a check-out date; the check-in is not checked."""
+    return bookings.where(F.col("srch_co").isNotNull())
+
+
+def check_strict_dates(bookings: DataFrame) -> None:
+    """Fail unless every booking with a check-out has two exact ``yyyy-MM-dd`` dates.
+
+    Reads only the two date columns, so it costs a small fraction of a pass
+    over whole rows, and stops at the first bad date.
+    """
+    (drop_missing_checkout(bookings.select("srch_ci", "srch_co"))
+     .where(dates.strict_dates_guard()).select(F.lit(1).alias("ok"))
+     .write.format("noop").mode("overwrite").save())
+
+
 def with_idle_days(bookings: DataFrame) -> DataFrame:
     """Bookings that have a check-out, with ``idle_days`` (lenient dates) added.
 
     The check-in is not checked: an unreadable check-in gives null days.
     """
-    return (bookings.where(F.col("srch_co").isNotNull())
+    return (drop_missing_checkout(bookings)
             .select(*BOOKING_COLUMNS, dates.idle_days().alias("idle_days")))
 
 

@@ -112,15 +112,15 @@ def validate_bookings_strict_job(spark: SparkSession, bookings: DataFrame, messa
 
     Rows are normalised (null distance 0.0, hotel id double, days bigint)
     before the split, so rows that differ only in a null versus a zero
-    distance are one valid row.  The valid rows are checkpointed to the
-    shared folder first; that step evaluates every date check, so a bad date
-    stops the job before the target is touched.
+    distance are one valid row.  A first pass reads only the two date
+    columns and fails on the first bad date, so the target is never touched
+    by a run that must fail; the write itself keeps the same checks.
     """
+    stays.check_strict_dates(bookings)
     directory = hotels.hotel_directory(messages, topic)
     all_stays = stays.normalize_bookings(stays.with_idle_days_strict(bookings))
     valid = validation.valid_bookings(all_stays, min_days, max_days)
-    staged = _with_year(valid).select(*STORED_COLUMNS).checkpoint(eager=True)
-    write_by_year(staged, target, fmt)
+    write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt)
     stored = read_stored(spark, target, STRICT_STORED_SCHEMA, fmt)
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
     directory_d = directory.withColumn("id", F.col("id").cast("double"))
@@ -147,8 +147,10 @@ def validate_bookings_text_job(spark: SparkSession, bookings: DataFrame, message
     """The text variant: partition 0 only, strict dates, repeated valid rows kept.
 
     Valid rows are written as ``(year,label(...))`` lines in one folder per
-    year bucket (2016, 2017, other).  The target must not exist.
+    year bucket (2016, 2017, other).  The target must not exist.  As in the
+    strict job, the dates are checked in a first, narrow pass.
     """
+    stays.check_strict_dates(bookings)
     part0 = read_topic(messages, topic, starting={0: start}, ending={0: end}, partitions=[0])
     directory = hotels.hotel_directory(part0, topic).withColumn("id", F.col("id").cast("double"))
     all_stays = stays.normalize_bookings(stays.with_idle_days_strict(bookings))
@@ -156,8 +158,11 @@ def validate_bookings_text_job(spark: SparkSession, bookings: DataFrame, message
     year = dates.checkin_year()
     lines = valid_all.select(dates.year_bucket(year).alias("year_bucket"), year.alias("year"),
                              record_line(year, STAY_COLUMNS, label).alias("line"))
-    staged = lines.checkpoint(eager=True)
-    write_text_by_bucket(staged, target)
+    write_text_by_bucket(lines, target)
+    stored = (lines.sparkSession.read.text(target)
+              .select(F.col("year_bucket").cast("int"), F.col("value").alias("line"))
+              .select("year_bucket", F.regexp_extract("line", r"^\((-?\d+|null),", 1)
+                      .try_cast("int").alias("year"), "line"))
     pairs = reports.valid_with_hotels(valid_all, directory)
-    return TextJobResult(staged, reports.bookings_with_hotels(all_stays, directory),
+    return TextJobResult(stored, reports.bookings_with_hotels(all_stays, directory),
                          reports.members_by(pairs, "country"), reports.members_by(pairs, "city"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from innkeep.functions.columns import as_column
 
@@ -64,3 +65,30 @@ def infer_json_schema(df: DataFrame, text="value") -> DataFrame:
                .where("n > 0")
                .select(F.lit(CORRUPT_RECORD).alias("field"), F.lit("string").alias("type")))
     return per_key.unionByName(corrupt)
+
+
+_SPARK_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
+                "string": T.StringType()}
+
+
+def schema_from_inferred(inferred: DataFrame) -> T.StructType:
+    """A struct type from (field, type) rows, fields sorted by name as Spark's JSON reader does.
+
+    Nested objects and arrays are kept as their JSON text.  The rows are one
+    per distinct key, so collecting them costs nothing that grows with the data.
+    """
+    rows = sorted(inferred.collect(), key=lambda r: r["field"])
+    return T.StructType([T.StructField(r["field"], _SPARK_TYPES.get(r["type"], T.StringType()))
+                         for r in rows])
+
+
+def read_json_column(df: DataFrame, text="value") -> DataFrame:
+    """Turn a column of JSON text into a table, inferring its schema over every row.
+
+    A value that is not a JSON object keeps its text in ``_corrupt_record``
+    (when any such value exists) and null in every other column.
+    """
+    schema = schema_from_inferred(infer_json_schema(df, text))
+    parsed = F.from_json(as_column(text), schema,
+                         {"columnNameOfCorruptRecord": CORRUPT_RECORD, "mode": "PERMISSIVE"})
+    return df.select(parsed.alias("_r")).select("_r.*")

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innkeep.functions import dates
 from innkeep.functions.hotels import exact_id, message_text, parse_hotel_messages
 from innkeep.operators import stays, validation
-from innkeep.operators.directory import DIRECTORY_TOPIC, latest_by_id
+from innkeep.operators.directory import DIRECTORY_TOPIC, current_hotels, latest_events
 from innkeep.schemas import BOOKING_COLUMNS, HOTEL_FIELDS, STAY_COLUMNS, STORED_COLUMNS
 from innkeep.sources.bookings import AVRO
 from innkeep.streaming.sources import use_rocksdb_state
@@ -112,16 +112,10 @@ def stream_hotel_upserts(messages: DataFrame, target: str, checkpoint: str,
     in; each batch publishes the hotels whose latest event is a version.
     """
     use_rocksdb_state(messages.sparkSession)
-    payload = F.struct(*HOTEL_FIELDS, "partition", "offset", "timestamp", "removed")
-    order = F.struct("timestamp", "partition", "offset")
-    latest = hotel_events(messages, topic).groupBy("id").agg(F.max_by(payload, order).alias("r"))
+    latest = latest_events(hotel_events(messages, topic))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = batch.where(~F.col("r.removed")).select(
-            "id", *[F.col(f"r.{f}").alias(f) for f in HOTEL_FIELDS],
-            F.col("r.partition").alias("partition"), F.col("r.offset").alias("offset"),
-            F.col("r.timestamp").alias("timestamp"))
-        current.write.mode("overwrite").parquet(target)
+        current_hotels(batch).write.mode("overwrite").parquet(target)
 
     writer = (latest.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

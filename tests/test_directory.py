@@ -148,3 +148,15 @@ def test_conform_binds_by_name_ignoring_case(spark):
                                        for f in BOOKING_SCHEMA.fields], "1 AS extra")
     bound = conform(full, BOOKING_SCHEMA)
     assert bound.schema == BOOKING_SCHEMA
+
+
+def test_read_json_column(spark):
+    # Made-up messages for the test, one of them deliberately malformed.
+    texts = ['{"Id": "1", "n": 1, "f": 1.5, "o": {"x": 1}}', '{"Id": "2", "n": 3}', '{"broken"']
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    table = json_schema.read_json_column(df)
+    assert table.columns == ["Id", "_corrupt_record", "f", "n", "o"]
+    rows = sorted(table.collect(), key=lambda r: r["Id"] or "")
+    assert rows[0]["_corrupt_record"] == '{"broken"' and rows[0]["n"] is None
+    assert (rows[1]["Id"], rows[1]["n"], rows[1]["f"]) == ("1", 1, 1.5)
+    assert dict(table.dtypes)["n"] == "bigint"

@@ -156,3 +156,14 @@ def test_format_lines(spark):
     assert reports.format_lines(pairs).first()["line"] == (
         "Booking data for invalid rows: hotel_id: 1hotel_name: N%shotel_country: ES"
         "hotel_city: nullinvalid_idle_days: -3")
+
+
+def test_validate_returns_the_three_reports(spark):
+    s = stays.with_idle_days(bookings_df(spark, [ROW_A, ROW_A, ROW_B]))
+    d = _directory(spark, H)
+    kept = reports.validate(s, d)
+    assert kept.valid.count() == 1
+    assert [tuple(r) for r in kept.country_counts.collect()] == [("ES", 1)]
+    assert [tuple(r) for r in kept.city_counts.collect()] == [("Barcelona", 1)]
+    assert kept.invalid_report.count() == 0
+    assert reports.validate(s, d, dedupe=False).valid.count() == 2
