@@ -59,9 +59,15 @@ def is_invalid_stay(days="idle_days", min_days: int = MIN_DAYS, max_days: int =
     """True for a stay of at least ``min_days`` and under ``max_days`` days.
 
     Null stays are never invalid, so the result is false (never null) for them.
+    For whole days, ``min <= d < max`` is ``|2d - (min + max - 1)| <= max - min - 1``;
+    written that way the stay length appears once, so when Spark pushes the
+    test below the projection that computes the length, the dates are still
+    read once per row.
     """
-    d = as_column(days)
-    return F.coalesce((d >= F.lit(min_days)) & (d < F.lit(max_days)), F.lit(False))
+    d = as_column(days).cast("bigint")
+    centre = min_days + max_days - 1
+    within = F.abs(d * 2 - F.lit(centre)) <= F.lit(max_days - min_days - 1)
+    return F.coalesce(within, F.lit(False))
 
 
 def strict_date(value, error_message: str = "unreadable date") -> Column:

@@ -2,10 +2,10 @@
 
 Joins are inner equi-joins of ``booking.hotel_id`` with ``directory.id``; a
 hotel published several times multiplies its bookings, as the directory
-holds every publication.  No join carries a broadcast hint: adaptive
-execution measures each side at run time and broadcasts the directory only
-when it is under the broadcast threshold, and splits the partition of a hot
-hotel when it shuffles.
+holds every publication.  The directory carries no broadcast hint: adaptive
+execution measures it at run time and broadcasts it only under the
+broadcast threshold.  Joins of whole booking rows split hotels with very
+many bookings across tasks (``innkeep.operators.skew``).
 
 Counting reports never join whole booking rows.  They count bookings per
 hotel first (partial aggregation collapses a hot hotel inside each task),
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.lines import report_line
+from innkeep.operators.skew import ROWS_PER_TASK, salted_join
 from innkeep.schemas import BOOKING_COLUMNS, HOTEL_FIELDS
 
 # Columns of a booking-with-hotel report: the matched id, the hotel's seven
@@ -34,27 +35,33 @@ def _hotels_keyed(directory: DataFrame) -> DataFrame:
     return directory.select(F.col("id").alias("hotel_id"), *HOTEL_FIELDS)
 
 
-def stays_with_hotels(stays: DataFrame, directory: DataFrame) -> DataFrame:
-    """Every (stay, directory row) pair with equal hotel id, in report column order."""
-    return stays.join(_hotels_keyed(directory), "hotel_id", "inner").select(*REPORT_COLUMNS)
+def stays_with_hotels(stays: DataFrame, directory: DataFrame,
+                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every (stay, directory row) pair with equal hotel id, in report column order.
+
+    Hotels with more than ``rows_per_task`` stays are split across tasks.
+    """
+    return salted_join(stays, _hotels_keyed(directory), "hotel_id", rows_per_task, REPORT_COLUMNS)
 
 
-def invalid_with_hotels(invalid: DataFrame, directory: DataFrame) -> DataFrame:
+def invalid_with_hotels(invalid: DataFrame, directory: DataFrame,
+                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Invalid stays with their hotel's details; a stay with no hotel is absent."""
-    return stays_with_hotels(invalid, directory)
+    return stays_with_hotels(invalid, directory, rows_per_task)
 
 
-def valid_with_hotels(valid: DataFrame, directory: DataFrame) -> DataFrame:
+def valid_with_hotels(valid: DataFrame, directory: DataFrame,
+                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Valid stays with their hotel's details; the basis of the count reports."""
-    return stays_with_hotels(valid, directory)
+    return stays_with_hotels(valid, directory, rows_per_task)
 
 
-def bookings_with_hotels(stays: DataFrame, directory: DataFrame) -> DataFrame:
+def bookings_with_hotels(stays: DataFrame, directory: DataFrame,
+                         rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """All stays joined to hotels: hotel id, name, country, city and stay length."""
-    return (stays.select("hotel_id", "idle_days")
-            .join(_hotels_keyed(directory).select("hotel_id", "name", "country", "city"),
-                  "hotel_id", "inner")
-            .select("hotel_id", "name", "country", "city", "idle_days"))
+    return salted_join(stays.select("hotel_id", "idle_days"),
+                       _hotels_keyed(directory).select("hotel_id", "name", "country", "city"),
+                       "hotel_id", rows_per_task, ["hotel_id", "name", "country", "city", "idle_days"])
 
 
 def format_lines(pairs: DataFrame) -> DataFrame:
