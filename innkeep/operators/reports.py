@@ -36,32 +36,40 @@ def _hotels_keyed(directory: DataFrame) -> DataFrame:
 
 
 def stays_with_hotels(stays: DataFrame, directory: DataFrame,
-                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                      rows_per_task: int = ROWS_PER_TASK,
+                      count_keys_on: DataFrame | None = None) -> DataFrame:
     """Every (stay, directory row) pair with equal hotel id, in report column order.
 
     Hotels with more than ``rows_per_task`` stays are split across tasks.
+    ``count_keys_on`` (for example the raw bookings) lets the hot hotels be
+    found from a one-column scan instead of recomputing the stays.
     """
-    return salted_join(stays, _hotels_keyed(directory), "hotel_id", rows_per_task, REPORT_COLUMNS)
+    return salted_join(stays, _hotels_keyed(directory), "hotel_id", rows_per_task, REPORT_COLUMNS,
+                       count_keys_on)
 
 
 def invalid_with_hotels(invalid: DataFrame, directory: DataFrame,
-                        rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                        rows_per_task: int = ROWS_PER_TASK,
+                        count_keys_on: DataFrame | None = None) -> DataFrame:
     """Invalid stays with their hotel's details; a stay with no hotel is absent."""
-    return stays_with_hotels(invalid, directory, rows_per_task)
+    return stays_with_hotels(invalid, directory, rows_per_task, count_keys_on)
 
 
 def valid_with_hotels(valid: DataFrame, directory: DataFrame,
-                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                      rows_per_task: int = ROWS_PER_TASK,
+                      count_keys_on: DataFrame | None = None) -> DataFrame:
     """Valid stays with their hotel's details; the basis of the count reports."""
-    return stays_with_hotels(valid, directory, rows_per_task)
+    return stays_with_hotels(valid, directory, rows_per_task, count_keys_on)
 
 
 def bookings_with_hotels(stays: DataFrame, directory: DataFrame,
-                         rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                         rows_per_task: int = ROWS_PER_TASK,
+                         count_keys_on: DataFrame | None = None) -> DataFrame:
     """All stays joined to hotels: hotel id, name, country, city and stay length."""
     return salted_join(stays.select("hotel_id", "idle_days"),
                        _hotels_keyed(directory).select("hotel_id", "name", "country", "city"),
-                       "hotel_id", rows_per_task, ["hotel_id", "name", "country", "city", "idle_days"])
+                       "hotel_id", rows_per_task, ["hotel_id", "name", "country", "city", "idle_days"],
+                       count_keys_on)
 
 
 def format_lines(pairs: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def _with_year(df: DataFrame) -> DataFrame:
 
 
 def _reports(spark: SparkSession, invalid: DataFrame, valid: DataFrame, directory: DataFrame,
-             reports_dir: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+             reports_dir: str | None, bookings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three reports; written to ``reports_dir`` and read back when it is given.
 
     When the reports are written, the directory and the valid rows' hotel
@@ -64,13 +64,14 @@ def _reports(spark: SparkSession, invalid: DataFrame, valid: DataFrame, director
     released afterwards; a lost block is recomputed from its lineage.
     """
     if reports_dir is None:
-        return (reports.invalid_with_hotels(invalid, directory),
+        return (reports.invalid_with_hotels(invalid, directory, count_keys_on=bookings),
                 reports.count_by_country(valid, directory), reports.count_by_city(valid, directory))
     directory = directory.persist()
     hotel_ids = valid.select("hotel_id").persist()
     try:
         out = []
-        for name, df in (("invalid_with_hotels", reports.invalid_with_hotels(invalid, directory)),
+        invalid_report = reports.invalid_with_hotels(invalid, directory, count_keys_on=bookings)
+        for name, df in (("invalid_with_hotels", invalid_report),
                          ("count_by_country", reports.count_by_country(hotel_ids, directory)),
                          ("count_by_city", reports.count_by_city(hotel_ids, directory))):
             df.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
@@ -99,7 +100,7 @@ def validate_bookings_job(spark: SparkSession, bookings: DataFrame, messages: Da
     stored = read_stored(spark, target, STORED_SCHEMA, fmt)
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
     invalid_report, by_country, by_city = _reports(
-        spark, invalid, stored.select(*STAY_COLUMNS), directory, reports_dir)
+        spark, invalid, stored.select(*STAY_COLUMNS), directory, reports_dir, bookings)
     return ValidationResult(stored, invalid_report, by_country, by_city)
 
 
@@ -125,7 +126,8 @@ def validate_bookings_strict_job(spark: SparkSession, bookings: DataFrame, messa
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
     directory_d = directory.withColumn("id", F.col("id").cast("double"))
     invalid_report, by_country, by_city = _reports(
-        spark, invalid, stored.select(*STAY_COLUMNS), directory_d, reports_dir)
+        spark, invalid, stored.select(*STAY_COLUMNS), directory_d,
+        reports_dir, bookings.withColumn("hotel_id", F.col("hotel_id").cast("double")))
     return ValidationResult(stored, invalid_report, by_country, by_city)
 
 
@@ -163,6 +165,7 @@ def validate_bookings_text_job(spark: SparkSession, bookings: DataFrame, message
               .select(F.col("year_bucket").cast("int"), F.col("value").alias("line"))
               .select("year_bucket", F.regexp_extract("line", r"^\((-?\d+|null),", 1)
                       .try_cast("int").alias("year"), "line"))
-    pairs = reports.valid_with_hotels(valid_all, directory)
-    return TextJobResult(stored, reports.bookings_with_hotels(all_stays, directory),
+    keys = bookings.select(F.col("hotel_id").cast("double").alias("hotel_id"))
+    pairs = reports.valid_with_hotels(valid_all, directory, count_keys_on=keys)
+    return TextJobResult(stored, reports.bookings_with_hotels(all_stays, directory, count_keys_on=keys),
                          reports.members_by(pairs, "country"), reports.members_by(pairs, "city"))

@@ -140,15 +140,18 @@ def valid_bookings_all(spark: SparkSession, folder: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 def invalid_with_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.invalid_with_hotels(_invalid(spark, folder), _directory(spark, folder))
+    return reports.invalid_with_hotels(_invalid(spark, folder), _directory(spark, folder),
+                                       count_keys_on=tables.bookings(spark, folder))
 
 
 def valid_with_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.valid_with_hotels(_valid(spark, folder), _directory(spark, folder))
+    return reports.valid_with_hotels(_valid(spark, folder), _directory(spark, folder),
+                                     count_keys_on=tables.bookings(spark, folder))
 
 
 def bookings_with_hotels(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.bookings_with_hotels(_stays(spark, folder), _directory(spark, folder))
+    return reports.bookings_with_hotels(_stays(spark, folder), _directory(spark, folder),
+                                        count_keys_on=tables.bookings(spark, folder))
 
 
 def format_lines(spark: SparkSession, folder: str) -> DataFrame:
