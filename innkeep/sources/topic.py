@@ -139,3 +139,13 @@ def next_commits(read: DataFrame, group: str, topic: str, committed_at: Column |
             .select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"),
                     F.col("partition").cast("int"), F.col("committed_offset"),
                     at.alias("committed_at"), F.lit(metadata).cast("string").alias("metadata")))
+
+
+def committed_offsets(commits: DataFrame, group: str, topic: str) -> dict[int, int]:
+    """Next offset per partition from a group's latest commits, for a source's starting offsets.
+
+    One row per partition of the topic reaches the driver, a number fixed by
+    the topic's configuration, not by the data.
+    """
+    return {int(r["partition"]): int(r["start"])
+            for r in latest_commits(commits, group, topic).collect()}

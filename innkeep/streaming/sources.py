@@ -42,3 +42,16 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     opts = kafka_options(bootstrap_servers, topic, starting=starting, extra=extra)
     opts.pop("endingOffsets", None)
     return spark.readStream.format(KAFKA_FORMAT).options(**opts).load()
+
+
+def hotel_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                       commits: DataFrame, group: str,
+                       extra: Mapping[str, str] | None = None) -> DataFrame:
+    """The hotel topic as a stream, resuming each partition at the group's committed offset.
+
+    Partitions without a commit start at their earliest offset; offsets lost
+    to retention are skipped.
+    """
+    from innkeep.sources.topic import committed_offsets
+    return kafka_stream(spark, bootstrap_servers, topic,
+                        starting=committed_offsets(commits, group, topic) or None, extra=extra)

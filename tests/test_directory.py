@@ -160,3 +160,17 @@ def test_read_json_column(spark):
     assert rows[0]["_corrupt_record"] == '{"broken"' and rows[0]["n"] is None
     assert (rows[1]["Id"], rows[1]["n"], rows[1]["f"]) == ("1", 1, 1.5)
     assert dict(table.dtypes)["n"] == "bigint"
+
+
+def test_committed_offsets_for_a_stream(spark):
+    commits = spark.createDataFrame([
+        ("g", "hotel-directory", 0, 6, dt.datetime(2017, 1, 2), None),
+        ("g", "hotel-directory", 0, 9, dt.datetime(2017, 1, 1), None),
+        ("g", "hotel-directory", 3, 4, dt.datetime(2017, 1, 1), None),
+        ("g", "hotel-directory", 3, 5, dt.datetime(2017, 1, 1), None),
+        ("g", "other", 1, 1, dt.datetime(2017, 1, 1), None),
+    ], "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, metadata string")
+    offsets = topic.committed_offsets(commits, "g", "hotel-directory")
+    assert offsets == {0: 6, 3: 5}
+    opts = topic.kafka_options("b:9092", "hotel-directory", starting=offsets)
+    assert json.loads(opts["startingOffsets"]) == {"hotel-directory": {"0": 6, "3": 5}}
