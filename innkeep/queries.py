@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from innkeep import tables
 from innkeep.functions import dates
-from innkeep.operators import analytics, directory, quality, reports, stays, validation
+from innkeep.operators import (analytics, clusters, corrections, directory, quality, reports, stays,
+                                validation)
 from innkeep.plans import ingest, validate_job
+from innkeep.plans.storage import read_stored, read_year
+from innkeep.schemas import BOOKING_SCHEMA, TOPIC_RECORD_SCHEMA
 from innkeep.session import work_path
 from innkeep.sources import json_schema, topic
+from innkeep.sources.bookings import read_bookings_as_stored as stored_bookings
+from innkeep.streaming import jobs
+from innkeep.streaming.sources import file_stream
 
 TOPIC = directory.DIRECTORY_TOPIC
 
@@ -48,8 +54,7 @@ def read_offset_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_bookings_as_stored(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.sources.bookings import read_bookings_as_stored as read
-    return read(spark, f"{folder}/bookings.parquet")
+    return stored_bookings(spark, f"{folder}/bookings.parquet")
 
 
 def infer_hotel_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,20 +330,14 @@ def restart_hotel_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 # processes everything present and stops, then returns the sink read back.
 
 def _booking_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.schemas import BOOKING_SCHEMA
-    from innkeep.streaming.sources import file_stream
     return file_stream(spark, folder, BOOKING_SCHEMA, glob="bookings.parquet")
 
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.schemas import TOPIC_RECORD_SCHEMA
-    from innkeep.streaming.sources import file_stream
     return file_stream(spark, folder, TOPIC_RECORD_SCHEMA, glob="hotel_messages.parquet")
 
 
 def stream_validate_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.plans.storage import read_stored
-    from innkeep.streaming import jobs
     run = work_path(spark, "stream_validate_bookings")
     jobs.run_to_end(jobs.stream_validate_bookings(_booking_stream(spark, folder),
                                                   f"{run}/valid", f"{run}/checkpoint"))
@@ -346,8 +345,6 @@ def stream_validate_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.schemas import BOOKING_SCHEMA
-    from innkeep.streaming import jobs
     run = work_path(spark, "stream_dedupe_bookings")
     jobs.run_to_end(jobs.stream_dedupe_bookings(_booking_stream(spark, folder),
                                                 f"{run}/rows", f"{run}/checkpoint"))
@@ -355,7 +352,6 @@ def stream_dedupe_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.streaming import jobs
     run = work_path(spark, "stream_country_counts")
     jobs.run_to_end(jobs.stream_country_counts(_booking_stream(spark, folder),
                                                _directory(spark, folder),
@@ -364,7 +360,6 @@ def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hotel_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.streaming import jobs
     run = work_path(spark, "stream_hotel_upserts")
     jobs.run_to_end(jobs.stream_hotel_upserts(_message_stream(spark, folder),
                                               f"{run}/directory", f"{run}/checkpoint"))
@@ -372,7 +367,6 @@ def stream_hotel_upserts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_searches(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.streaming import jobs
     run = work_path(spark, "stream_hourly_searches")
     jobs.run_to_end(jobs.stream_hourly_searches(_booking_stream(spark, folder),
                                                 f"{run}/hours", f"{run}/checkpoint"))
@@ -380,7 +374,6 @@ def stream_hourly_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_searches_watermarked(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.streaming import jobs
     run = work_path(spark, "stream_hourly_searches_watermarked")
     jobs.run_to_end(jobs.stream_hourly_searches_watermarked(_booking_stream(spark, folder),
                                                             f"{run}/hours", f"{run}/checkpoint"))
@@ -390,7 +383,6 @@ def stream_hourly_searches_watermarked(spark: SparkSession, folder: str) -> Data
 # Stored tables, corrections and clusters -----------------------------------
 
 def valid_bookings_for_year(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
-    from innkeep.plans.storage import read_year
     run = work_path(spark, "valid_bookings_for_year")
     validate_job.validate_bookings_job(spark, tables.bookings(spark, folder),
                                        tables.hotel_messages(spark, folder), f"{run}/valid")
@@ -398,16 +390,13 @@ def valid_bookings_for_year(spark: SparkSession, folder: str, year: int = 2016)
 
 
 def upsert_booking_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.operators import corrections
     delivery = corrections.read_delivery(spark, f"{folder}/bookings.parquet", batch=1)
     return corrections.upsert_by_id(corrections.empty_current(spark), delivery)
 
 
 def hotel_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.operators import clusters
     return clusters.hotel_duplicate_clusters(_directory(spark, folder))
 
 
 def hotel_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    from innkeep.operators import clusters
     return clusters.hotel_location_clusters(latest_hotel_versions(spark, folder), k=50)
