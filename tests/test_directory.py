@@ -13,7 +13,7 @@ from innkeep.sources import json_schema, topic
 from tests.rows import hotel_json, messages_df, record
 
 
-def test_reference_messages_parse_to_exact_ids(spark):
+def test_messages_parse_to_exact_ids(spark):
     m1 = hotel_json("3.33289E+12")
     m2 = hotel_json("3.34148E+12", name="The Cleveland", country="GB", city="London",
                     address="39 40 Cleveland Square", latitude="51.5139692", longitude="-0.1828202",

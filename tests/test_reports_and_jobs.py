@@ -25,7 +25,7 @@ def _directory(spark, *texts):
     return hotels.hotel_directory(messages_df(spark, recs))
 
 
-def test_reference_validation_case(spark):
+def test_validation_of_two_bookings(spark):
     s = stays.with_idle_days(bookings_df(spark, [ROW_A, ROW_B]))
     d = _directory(spark, H)
     valid = validation.valid_bookings(s)

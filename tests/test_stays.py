@@ -13,7 +13,7 @@ from innkeep.schemas import STAY_COLUMNS
 from tests.rows import ROW_A, ROW_B, booking, bookings_df
 
 
-def test_idle_days_of_a_reference_row(spark):
+def test_idle_days_of_one_booking(spark):
     out = stays.with_idle_days(bookings_df(spark, [ROW_B])).collect()
     assert len(out) == 1
     assert out[0]["idle_days"] == 3
