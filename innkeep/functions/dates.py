@@ -39,15 +39,18 @@ def lenient_date(value) -> Column:
     """The date a string names, or null when it is not readable.
 
     A missing month or day counts as 1 and the date must exist, so
-    ``2017-02-30`` and ``2016-13-01`` give null.
+    ``2017-02-30`` and ``2016-13-01`` give null.  The calendar has no year
+    zero, so year ``0000`` is unreadable too.
     """
     s = as_column(value)
     # Most values are exactly ten characters, yyyy-MM-dd; for those Spark's
     # own cast reads the same dates as the pattern and is far cheaper.
     plain = ((F.length(s) == 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
-             & F.substring(s, 1, 1).between("0", "9"))
+             & F.substring(s, 1, 1).between("0", "9") & F.substring(s, 10, 1).between("0", "9")
+             & (F.substring(s, 1, 4) != "0000"))
     part = F.regexp_extract(s, LENIENT_DATE_PATTERN, 1)
-    return F.when(plain, s.try_cast("date")).when(part != "", part.try_cast("date"))
+    readable = (part != "") & ~part.startswith("0000")
+    return F.when(plain, s.try_cast("date")).when(readable, part.try_cast("date"))
 
 
 def idle_days(check_in="srch_ci", check_out="srch_co") -> Column:
