@@ -1,0 +1,22 @@
+"""Spreading a small input over the cluster's cores.
+
+A file with a single Parquet row group is read by one task, however many
+cores there are, so every narrow step after the scan (date parsing, JSON
+parsing, joins against a broadcast table, writing) runs on one core.  When a
+scan yields fewer partitions than the session's parallelism, a round-robin
+repartition spreads the rows.  Large inputs have many splits already and are
+left alone, so on a cluster this adds no shuffle.  Filters and column
+pruning still reach the scan, because Spark pushes them below the repartition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin to ``min_partitions`` if it has fewer; else unchanged."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

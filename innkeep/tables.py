@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innkeep.schemas import OFFSET_COMMIT_SCHEMA, conform
 from innkeep.sources.bookings import read_bookings
+from innkeep.sources.layout import spread_small_input
 from innkeep.sources.topic import records
 
 
 def bookings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_bookings(spark, f"{folder}/bookings.parquet")
+    return spread_small_input(read_bookings(spark, f"{folder}/bookings.parquet"))
 
 
 def hotel_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return records(spark.read.parquet(f"{folder}/hotel_messages.parquet"))
+    return spread_small_input(records(spark.read.parquet(f"{folder}/hotel_messages.parquet")))
 
 
 def offset_commits(spark: SparkSession, folder: str) -> DataFrame:
