@@ -64,20 +64,27 @@ def stream_dedupe_bookings(bookings: DataFrame, target: str, checkpoint: str,
 def stream_country_counts(bookings: DataFrame, directory: DataFrame, target: str,
                           checkpoint: str, min_days: int = dates.MIN_DAYS,
                           max_days: int = dates.MAX_DAYS,
-                          trigger: Mapping | None = None) -> StreamingQuery:
+                          trigger: Mapping | None = None,
+                          directory_copies: str | None = None) -> StreamingQuery:
     """Running count of distinct valid bookings per hotel country.
 
     The stream keeps, in state, the distinct valid rows and a count per hotel;
-    each batch joins the per-hotel counts with the (static) directory's rows
-    per hotel and country and replaces the result table.  The state grows
-    with hotels, not with the pairs of the join.
+    each batch joins the per-hotel counts with the directory's rows per hotel
+    and country and replaces the result table.  The state grows with hotels,
+    not with the pairs of the join.  The directory's counts per hotel and
+    country are written once, when the query starts, to ``directory_copies``
+    (next to the target by default), so batches read a small table instead
+    of parsing the directory again.
     """
-    use_rocksdb_state(bookings.sparkSession)
+    spark = bookings.sparkSession
+    use_rocksdb_state(spark)
     valid = validation.valid_bookings_all(stays.with_idle_days(bookings), min_days, max_days)
     per_hotel = (valid.dropDuplicates(STAY_COLUMNS).groupBy("hotel_id")
                  .agg(F.count(F.lit(1)).alias("_n")))
-    copies = (directory.groupBy(F.col("id").alias("hotel_id"), "country")
-              .agg(F.count(F.lit(1)).alias("_h")))
+    copies_path = directory_copies or f"{target}_directory_copies"
+    (directory.groupBy(F.col("id").alias("hotel_id"), "country")
+     .agg(F.count(F.lit(1)).alias("_h")).write.mode("overwrite").parquet(copies_path))
+    copies = spark.read.parquet(copies_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.join(copies, "hotel_id", "inner").groupBy("country")
