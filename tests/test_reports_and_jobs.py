@@ -167,3 +167,13 @@ def test_validate_returns_the_three_reports(spark):
     assert [tuple(r) for r in kept.city_counts.collect()] == [("Barcelona", 1)]
     assert kept.invalid_report.count() == 0
     assert reports.validate(s, d, dedupe=False).valid.count() == 2
+
+
+def test_members_by_lists_one_row_per_member(spark):
+    rows = [booking(1, "2016-01-01", "2016-01-02", 1365799600130), booking(2, "2016-01-01", "2016-01-02", 1365799600130)]
+    d = _directory(spark, H, hotel_json("1365799600130", country="PT", city="Lisbon"))
+    pairs = reports.valid_with_hotels(validation.valid_bookings(stays.with_idle_days(bookings_df(spark, rows))), d)
+    members = reports.members_by(pairs, "country")
+    got = sorted((r["group"], r["member"]["id"]) for r in members.collect())
+    assert got == [("ES", 1), ("ES", 2), ("PT", 1), ("PT", 2)]
+    assert members.columns == ["group", "member"]
