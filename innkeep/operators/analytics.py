@@ -117,3 +117,13 @@ def hotel_night_occupancy(stays: DataFrame, max_nights: int = 366) -> DataFrame:
     nights = starts.select("hotel_id", "_n", F.explode(
         F.sequence(F.col("ci"), F.date_add(F.col("ci"), F.col("idle_days") - 1))).alias("night"))
     return nights.groupBy("hotel_id", "night").agg(F.sum("_n").alias("stays"))
+
+
+def valid_count_by_hotel_year(valid: DataFrame) -> DataFrame:
+    """Distinct valid stays per hotel and check-in year (null year its own group).
+
+    Sizes the stored year folders per hotel: a hotel whose count in one
+    year is far above the rest is the one to split when writing or joining.
+    """
+    return (valid.groupBy("hotel_id", dates.checkin_year().alias("year"))
+            .agg(F.count(F.lit(1)).alias("bookings")))

@@ -329,6 +329,11 @@ def sample_bookings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sample_by_year(valid, 0.01, seed=17)
 
 
+def valid_count_by_hotel_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct valid stays per hotel and check-in year."""
+    return analytics.valid_count_by_hotel_year(_valid(spark, folder))
+
+
 def hotel_night_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Per hotel and night: distinct stays covering it."""
     return analytics.hotel_night_occupancy(_stays(spark, folder), 366)
