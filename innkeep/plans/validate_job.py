@@ -11,13 +11,16 @@ year, replacing the target.
 ``validate_bookings_text_job`` reads the directory from one topic partition,
 keeps repeated valid rows and writes them as text lines by year bucket.
 
-Plan shape of the main job: one scan of bookings feeds the stored table;
-the reports are computed from the stored table read back (only the columns
-they need), which cuts the lineage and avoids computing the valid set twice.
+Plan shape of the main job: one scan of bookings feeds the stored table,
+and the counts are computed from the stored table read back (its hotel ids
+only), which cuts the lineage and avoids computing the valid set twice.  The
+invalid report needs only the bookings and the directory, so it runs as a
+second job beside them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,31 +58,47 @@ def _with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", dates.checkin_year())
 
 
-def _reports(spark: SparkSession, invalid: DataFrame, valid: DataFrame, directory: DataFrame,
-             reports_dir: str | None, bookings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three reports; written to ``reports_dir`` and read back when it is given.
+def _write_report(spark: SparkSession, df: DataFrame, reports_dir: str, name: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
+    return spark.read.parquet(f"{reports_dir}/{name}")
 
-    When the reports are written, the directory and the valid rows' hotel
-    ids are kept in memory (spilling to disk) for the three writes and
+
+def _run(spark: SparkSession, valid: DataFrame, invalid: DataFrame, directory: DataFrame,
+         target: str, stored_schema: T.StructType, fmt: str, reports_dir: str | None,
+         bookings: DataFrame) -> ValidationResult:
+    """Store the valid rows and build the three reports.
+
+    The invalid report does not depend on the stored table, so when reports
+    are written it runs as a second Spark job from its own thread, beside
+    the write of the valid rows and the counts that read them back.  The
+    directory is kept in memory (spilling to disk) while both use it and is
     released afterwards; a lost block is recomputed from its lineage.
     """
+    invalid_report = reports.invalid_with_hotels(invalid, directory, count_keys_on=bookings)
     if reports_dir is None:
-        return (reports.invalid_with_hotels(invalid, directory, count_keys_on=bookings),
-                reports.count_by_country(valid, directory), reports.count_by_city(valid, directory))
+        write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt)
+        stored = read_stored(spark, target, stored_schema, fmt)
+        valid_back = stored.select(*STAY_COLUMNS)
+        return ValidationResult(stored, invalid_report, reports.count_by_country(valid_back, directory),
+                                reports.count_by_city(valid_back, directory))
     directory = directory.persist()
-    hotel_ids = valid.select("hotel_id").persist()
     try:
-        out = []
-        invalid_report = reports.invalid_with_hotels(invalid, directory, count_keys_on=bookings)
-        for name, df in (("invalid_with_hotels", invalid_report),
-                         ("count_by_country", reports.count_by_country(hotel_ids, directory)),
-                         ("count_by_city", reports.count_by_city(hotel_ids, directory))):
-            df.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
-            out.append(spark.read.parquet(f"{reports_dir}/{name}"))
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(_write_report, spark, invalid_report, reports_dir, "invalid_with_hotels")
+            write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt)
+            stored = read_stored(spark, target, stored_schema, fmt)
+            hotel_ids = stored.select("hotel_id").persist()
+            try:
+                by_country = _write_report(spark, reports.count_by_country(hotel_ids, directory),
+                                           reports_dir, "count_by_country")
+                by_city = _write_report(spark, reports.count_by_city(hotel_ids, directory),
+                                        reports_dir, "count_by_city")
+            finally:
+                hotel_ids.unpersist()
+            invalid_back = pending.result()
     finally:
-        hotel_ids.unpersist()
         directory.unpersist()
-    return tuple(out)
+    return ValidationResult(stored, invalid_back, by_country, by_city)
 
 
 def validate_bookings_job(spark: SparkSession, bookings: DataFrame, messages: DataFrame,
@@ -96,12 +115,8 @@ def validate_bookings_job(spark: SparkSession, bookings: DataFrame, messages: Da
     directory = hotels.hotel_directory(messages, topic)
     all_stays = stays.with_idle_days(bookings)
     valid = validation.valid_bookings(all_stays, min_days, max_days)
-    write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt)
-    stored = read_stored(spark, target, STORED_SCHEMA, fmt)
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
-    invalid_report, by_country, by_city = _reports(
-        spark, invalid, stored.select(*STAY_COLUMNS), directory, reports_dir, bookings)
-    return ValidationResult(stored, invalid_report, by_country, by_city)
+    return _run(spark, valid, invalid, directory, target, STORED_SCHEMA, fmt, reports_dir, bookings)
 
 
 def validate_bookings_strict_job(spark: SparkSession, bookings: DataFrame, messages: DataFrame,
@@ -118,17 +133,12 @@ def validate_bookings_strict_job(spark: SparkSession, bookings: DataFrame, messa
     by a run that must fail; the write itself keeps the same checks.
     """
     stays.check_strict_dates(bookings)
-    directory = hotels.hotel_directory(messages, topic)
+    directory = hotels.hotel_directory(messages, topic).withColumn("id", F.col("id").cast("double"))
     all_stays = stays.normalize_bookings(stays.with_idle_days_strict(bookings))
     valid = validation.valid_bookings(all_stays, min_days, max_days)
-    write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt)
-    stored = read_stored(spark, target, STRICT_STORED_SCHEMA, fmt)
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
-    directory_d = directory.withColumn("id", F.col("id").cast("double"))
-    invalid_report, by_country, by_city = _reports(
-        spark, invalid, stored.select(*STAY_COLUMNS), directory_d,
-        reports_dir, bookings.withColumn("hotel_id", F.col("hotel_id").cast("double")))
-    return ValidationResult(stored, invalid_report, by_country, by_city)
+    keys = bookings.withColumn("hotel_id", F.col("hotel_id").cast("double"))
+    return _run(spark, valid, invalid, directory, target, STRICT_STORED_SCHEMA, fmt, reports_dir, keys)
 
 
 @dataclass
