@@ -1,4 +1,4 @@
-"""Command line for the jobs: ``python -m innkeep <job> ...`` or ``spark-submit -m``-style launch.
+"""Command line for the jobs: ``python -m innkeep <job> ...``, or ``spark-submit innkeep/__main__.py <job> ...``.
 
 Bookings are read from files (Parquet or Avro).  Hotel messages come from
 Kafka (``--kafka-servers``) or from a Parquet table of topic records
