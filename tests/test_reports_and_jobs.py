@@ -177,3 +177,13 @@ def test_members_by_lists_one_row_per_member(spark):
     got = sorted((r["group"], r["member"]["id"]) for r in members.collect())
     assert got == [("ES", 1), ("ES", 2), ("PT", 1), ("PT", 2)]
     assert members.columns == ["group", "member"]
+
+
+def test_records_per_file_bounds_file_size(spark, scratch):
+    rows = [booking(i, "2016-01-01", "2016-01-02", 1) for i in range(30)]
+    s = stays.with_idle_days(bookings_df(spark, rows)).withColumn("year", dates.checkin_year())
+    target = f"{scratch}/valid"
+    storage.write_by_year(s.select(*STORED_COLUMNS).coalesce(1), target, records_per_file=10)
+    files = [f for f in os.listdir(f"{target}/year=2016") if f.endswith(".avro")]
+    assert len(files) == 3
+    assert storage.read_stored(spark, target, validate_job.STORED_SCHEMA).count() == 30
