@@ -65,7 +65,7 @@ def _write_report(spark: SparkSession, df: DataFrame, reports_dir: str, name: st
 
 def _run(spark: SparkSession, valid: DataFrame, invalid: DataFrame, directory: DataFrame,
          target: str, stored_schema: T.StructType, fmt: str, reports_dir: str | None,
-         bookings: DataFrame) -> ValidationResult:
+         bookings: DataFrame, records_per_file: int | None = None) -> ValidationResult:
     """Store the valid rows and build the three reports.
 
     The invalid report does not depend on the stored table, so when reports
@@ -76,7 +76,8 @@ def _run(spark: SparkSession, valid: DataFrame, invalid: DataFrame, directory: D
     """
     invalid_report = reports.invalid_with_hotels(invalid, directory, count_keys_on=bookings)
     if reports_dir is None:
-        write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt)
+        write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt,
+                      records_per_file=records_per_file)
         stored = read_stored(spark, target, stored_schema, fmt)
         valid_back = stored.select(*STAY_COLUMNS)
         return ValidationResult(stored, invalid_report, reports.count_by_country(valid_back, directory),
@@ -85,7 +86,8 @@ def _run(spark: SparkSession, valid: DataFrame, invalid: DataFrame, directory: D
     try:
         with ThreadPoolExecutor(max_workers=1) as pool:
             pending = pool.submit(_write_report, spark, invalid_report, reports_dir, "invalid_with_hotels")
-            write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt)
+            write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt,
+                          records_per_file=records_per_file)
             stored = read_stored(spark, target, stored_schema, fmt)
             hotel_ids = stored.select("hotel_id").persist()
             try:
@@ -105,25 +107,28 @@ def validate_bookings_job(spark: SparkSession, bookings: DataFrame, messages: Da
                           target: str, reports_dir: str | None = None,
                           topic: str = hotels.DIRECTORY_TOPIC,
                           min_days: int = dates.MIN_DAYS, max_days: int = dates.MAX_DAYS,
-                          fmt: str = "avro") -> ValidationResult:
+                          fmt: str = "avro", records_per_file: int | None = None) -> ValidationResult:
     """Run the whole job; returns the stored table read back and the reports.
 
     ``bookings`` are bound to the declared schema; ``messages`` are the topic's
     records (all partitions of ``topic`` are read).  With ``reports_dir`` the
-    reports are written there as Parquet and read back.
+    reports are written there as Parquet and read back.  ``records_per_file``
+    bounds the rows of each stored file.
     """
     directory = hotels.hotel_directory(messages, topic)
     all_stays = stays.with_idle_days(bookings)
     valid = validation.valid_bookings(all_stays, min_days, max_days)
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
-    return _run(spark, valid, invalid, directory, target, STORED_SCHEMA, fmt, reports_dir, bookings)
+    return _run(spark, valid, invalid, directory, target, STORED_SCHEMA, fmt, reports_dir, bookings,
+                records_per_file)
 
 
 def validate_bookings_strict_job(spark: SparkSession, bookings: DataFrame, messages: DataFrame,
                                  target: str, reports_dir: str | None = None,
                                  topic: str = hotels.DIRECTORY_TOPIC,
                                  min_days: int = dates.MIN_DAYS, max_days: int = dates.MAX_DAYS,
-                                 fmt: str = "avro") -> ValidationResult:
+                                 fmt: str = "avro",
+                                 records_per_file: int | None = None) -> ValidationResult:
     """The strict variant: any unreadable date fails the job before anything is stored.
 
     Rows are normalised (null distance 0.0, hotel id double, days bigint)
@@ -138,7 +143,8 @@ def validate_bookings_strict_job(spark: SparkSession, bookings: DataFrame, messa
     valid = validation.valid_bookings(all_stays, min_days, max_days)
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
     keys = bookings.withColumn("hotel_id", F.col("hotel_id").cast("double"))
-    return _run(spark, valid, invalid, directory, target, STRICT_STORED_SCHEMA, fmt, reports_dir, keys)
+    return _run(spark, valid, invalid, directory, target, STRICT_STORED_SCHEMA, fmt, reports_dir, keys,
+                records_per_file)
 
 
 @dataclass
