@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--quarantine", help="folder for rejected messages")
     parser.add_argument("--min-days", type=int, default=2)
     parser.add_argument("--max-days", type=int, default=30)
+    parser.add_argument("--records-per-file", type=int, help="bound on the rows of each stored file")
     args = parser.parse_args(argv)
 
     active = SparkSession.getActiveSession()
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
                else validate_job.validate_bookings_strict_job)
         result = run(spark, _bookings(spark, args), _messages(spark, args), args.target,
                      reports_dir=args.reports, topic=args.topic,
-                     min_days=args.min_days, max_days=args.max_days)
+                     min_days=args.min_days, max_days=args.max_days,
+                     records_per_file=args.records_per_file)
         result.country_counts.orderBy("country").show(50, truncate=False)
     elif args.job == "validate-text":
         validate_job.validate_bookings_text_job(spark, _bookings(spark, args), _messages(spark, args),

@@ -10,7 +10,8 @@ from innkeep.plans import storage, validate_job
 def test_validate_from_the_command_line(spark, sf0001, scratch):
     code = main(["validate", "--bookings", f"{sf0001}/bookings.parquet",
                  "--messages", f"{sf0001}/hotel_messages.parquet",
-                 "--target", f"{scratch}/valid", "--reports", f"{scratch}/reports"])
+                 "--target", f"{scratch}/valid", "--reports", f"{scratch}/reports",
+                 "--records-per-file", "500"])
     assert code == 0
     stored = storage.read_stored(spark, f"{scratch}/valid", validate_job.STORED_SCHEMA)
     assert stored.count() == queries.valid_bookings(spark, sf0001).count()
