@@ -43,3 +43,13 @@ def test_counts_aggregate_per_hotel_before_joining(spark, sf0001):
     assert join_at >= 0
     below_join = plan[join_at:]
     assert "partial_count" in below_join
+
+
+def test_salted_join_broadcasts_only_the_hot_key_table(spark, sf0001):
+    from innkeep.operators import skew
+    big = spark.range(100).selectExpr("id % 3 AS k", "id AS v")
+    small = spark.range(3).selectExpr("id AS k", "id * 10 AS w")
+    plan = _plan(skew.salted_join(big, small, "k", 10, ["k", "v", "w"]))
+    assert "BroadcastExchange" in plan
+    assert "_salt" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
