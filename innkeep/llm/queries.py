@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import language_model, packing, substring_dedup, token_files
+from innkeep.llm import (decontamination, html_extraction, language_id, language_model, packing, substring_dedup, token_files,
+                         url_filter)
 from innkeep.llm.tables import read
 from innkeep.session import work_path
 
@@ -47,3 +48,37 @@ def token_places(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pieces with their places in training sequences of 2048 tokens."""
     return packing.pack(read(spark, folder, "documents"), tokenizer_file())
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    documents = read(spark, folder, "documents")
+    held_out = F.coalesce(_bucket(4) == 2, F.lit(False))
+    found = language_id.identify(documents.select("doc_id", "text"), language_id.learn(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are runs of ten words from benchmark items, and of which items."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_items(documents, read(spark, folder, "benchmark"), shingle=10, threshold=0)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    found = html_extraction.main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: Verdicts on hosts, with all below them, and the start of a path there.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    found = url_filter.judge(read(spark, folder, "pages").select("page_id", "url", "html"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict")
