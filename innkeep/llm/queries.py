@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import (decontamination, html_extraction, language_id, language_model, packing, substring_dedup, token_files,
-                         url_filter)
+from innkeep.llm import (decontamination, html_extraction, language_id, language_model, minhash, packing, substring_dedup,
+                         token_files, url_filter)
 from innkeep.llm.tables import read
 from innkeep.session import work_path
 
@@ -82,3 +82,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     found = url_filter.judge(read(spark, folder, "pages").select("page_id", "url", "html"), URL_RULES)
     return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their runs of three words."""
+    return minhash.near_duplicates(read(spark, folder, "documents"), shingle=3, percent=85)

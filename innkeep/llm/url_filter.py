@@ -24,9 +24,9 @@ UNWANTED = ("ads adult bet bets betting casino cheap clickbait crypto dating doo
             "lottery nude payday pharmacy pills poker popunder porn prize sex slots spam tracker viagra warez win xxx").split()
 #: The share of all words that each of these is taken to have at least, when names are split.
 WORD_SHARE = 1e-4
-#: The share of all words in blocked addresses that each of these is counted for besides, and the odds
+#: The share of all words of blocked hosts that each of these is counted for besides, and the odds
 #: from which an address is blocked.
-LISTED_SHARE = 0.05
+LISTED_SHARE = 0.2
 ODDS = 3.0
 #: The longest word that a name is split into.
 LONGEST = 24
@@ -123,7 +123,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Sequence
     """All rows and columns of `pages` (url, html), with host, path, rule and verdict behind them.
 
     An address that no rule fits is blocked if its words are ODDS times likelier in blocked addresses
-    than in allowed ones.  The parts that rules consist of don't count as words.  Columns of the four
+    than in allowed ones.  A host counts once for each verdict, however many pages it has, and the parts
+    that rules consist of don't count as words.  Columns of the four
     names, in any case, give way.
     """
     host, path = host_and_path(F.col("url"))
@@ -137,14 +138,15 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Sequence
 
     of_rules = sorted({part for _, rule in rules for part in rule.replace("/", ".").split(".") if part})
     in_path = F.split(F.translate("path", _UPPER, _LOWER), r"[^a-z]+")
-    addresses = rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.first("ruled.verdict").alias("verdict"))
+    addresses = rows.select("host", "path", F.col("ruled.verdict").alias("verdict")).distinct()
     tokens = addresses.join(named, "host", "left").select(
-        "host", "path", "n", "verdict",
+        "host", "path", "verdict",
         F.explode(F.concat(F.coalesce("words", F.array().cast("array<string>")), in_path)).alias("word")
     ).where((F.col("word") != "") & ~F.col("word").isin(of_rules))
-    listed = pages.sparkSession.createDataFrame([(word, 0, BLOCK) for word in unwanted], "word string, n long, verdict string")
+    listed = pages.sparkSession.createDataFrame([(word, 0, BLOCK) for word in unwanted], "word string, n int, verdict string")
     by_verdict = [F.coalesce(F.sum(F.when(F.col("verdict") == v, F.col("n"))), F.lit(0)) for v in (BLOCK, ALLOW)]
-    learned = keep(tokens.where("verdict IS NOT NULL").select("word", "n", "verdict").unionByName(listed)
+    ruled = tokens.where("verdict IS NOT NULL").select("host", "word", "verdict").distinct()
+    learned = keep(ruled.select("word", F.lit(1).alias("n"), "verdict").unionByName(listed)
                    .groupBy("word").agg(by_verdict[0].alias("block"), by_verdict[1].alias("allow")), "words")
     blocked, allowed, distinct = (n or 0 for n in learned.agg(F.sum("block"), F.sum("allow"), F.count("*")).first())
     each = max(1.0, blocked * LISTED_SHARE)
