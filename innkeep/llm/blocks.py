@@ -8,21 +8,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.tables import text_megabytes
+from innkeep.llm.tables import text_megabytes, without
 
 BLOCK_MEGABYTES = 8
 
 
-def in_blocks(documents: DataFrame, *more: Column) -> tuple[DataFrame, float]:
-    """doc_id, text and `more` columns, dealt into blocks by a column `block`; and the text's megabytes.
+def in_blocks(documents: DataFrame) -> tuple[DataFrame, float]:
+    """The rows of `documents`, dealt into blocks by a column `block`, and the megabytes of their text.
 
     The deal depends only on a row's id and text, so a repeated task makes the same blocks.
     """
     megabytes = text_megabytes(documents)
     n = max(1, math.ceil(megabytes / BLOCK_MEGABYTES))
-    rows = documents.select("doc_id", "text", *more,
-                            F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("block"))
-    return rows.repartition(n, "block"), megabytes
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int")
+    return without(documents, ["block"]).withColumn("block", block).repartition(n, "block"), megabytes

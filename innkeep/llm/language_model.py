@@ -153,8 +153,9 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
     n_known (tokens that training texts hold), train_tokens, base_score (words alone) and score,
     both as log10 probabilities.
     """
-    blocks, megabytes = in_blocks(documents, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = documents.where(~F.coalesce(held_out, F.lit(False))).select("text")
+    documents = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    blocks, megabytes = in_blocks(documents)
+    training = documents.where("NOT held_out").select("text")
     train_tokens, distinct = vocabulary(training)
     unit = train_tokens + 0.5 * (distinct + 1)
 

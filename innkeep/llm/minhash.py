@@ -26,7 +26,7 @@ SLACK = 4.5
 #: Members of a group that meet the same number of others in a task.
 CHUNK = 64
 
-_SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+_SIGNED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                      ("bands", pa.list_(pa.int64())), ("signature", pa.binary())])
 _SETS = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
@@ -76,11 +76,11 @@ def _sign(documents: DataFrame, size: int) -> DataFrame:
                     bands[some] = keys.view(np.int64)
                     short[some] = [row.tobytes() for row in signed.astype(np.uint8)]
                 edges = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
-                yield batch(_SIGNED, part["doc_id"], counts, pa.array(node.view(np.int64), mask=counts == 0),
+                yield batch(_SIGNED, part["doc_id"], part["text_key"], counts, pa.array(node.view(np.int64), mask=counts == 0),
                             pa.ListArray.from_arrays(edges, bands.ravel()), pa.array(short, pa.binary()))
 
-    return documents.select("doc_id", "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, node long, bands array<long>, signature binary")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        rows, "doc_id long, text_key long, n_shingles long, node long, bands array<long>, signature binary")
 
 
 def _plausible(nodes: DataFrame, percent: int) -> DataFrame:
@@ -164,12 +164,13 @@ def _links(groups: DataFrame, documents: DataFrame, size: int, percent: int) ->
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row of `documents`.
+    """doc_id, n_shingles, component_id, kept, text_key and group for each row of `documents`.
 
     Two documents are linked if their sets of word shingles have an intersection of at least `percent`
     of the union.  A text of fewer words than a shingle is one shingle; one without words, or null, has
     none and links with nothing.  component_id is the smallest doc_id that links reach, and kept marks
-    the document of that id.  A row without an id is kept only if no linked row has one.
+    the document of that id.  A row without an id is kept only if no linked row has one.  text_key is a
+    hash of the text, and group is the same for linked documents, whatever their ids; null without words.
     """
     signed = keep(_sign(documents, shingle), "signatures")
     nodes = keep(signed.where("node IS NOT NULL").groupBy("node").agg(
@@ -178,8 +179,23 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     groups = keep(components(_plausible(nodes, percent)), "groups")
     linked = keep(components(_links(groups, documents, shingle, percent)), "linked")
     low = nodes.select("node", "low").join(linked, "node").groupBy("component").agg(F.min("low").alias("low"))
-    of_node = linked.join(low, "component").select("node", "low").union(
-        nodes.where("copies > 1").join(linked, "node", "left_anti").select("node", "low"))
+    of_node = linked.join(low, "component").select("node", "low", "component").union(
+        nodes.where("copies > 1").join(linked, "node", "left_anti").select("node", "low", "node"))
     component = F.coalesce("low", "doc_id")
     return signed.join(of_node, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "text_key", F.coalesce("component", "node").alias("group"))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `documents`, one of each group of near duplicates: that of the smallest doc_id.
+
+    Rows without words all stay, but for exact repeats of a row's id and text.
+    """
+    found = near_duplicates(documents, shingle, percent)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    chosen = found.groupBy("group", F.when(F.col("group").isNull(), rank).alias("alone")).agg(F.min(rank).alias("one"))
+    stay = chosen.select(F.col("one.doc_id").alias("stay_id"), F.col("one.text_key").alias("stay_key")).distinct()
+    keyed = documents.withColumn("stay_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(stay["stay_id"]) & (keyed["stay_key"] == stay["stay_key"])
+    return keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "stay_key"]).drop("stay_key")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import (decontamination, html_extraction, language_id, language_model, minhash, packing, substring_dedup,
-                         token_files, url_filter)
+from innkeep.llm import (decontamination, embedding_dedup, html_extraction, language_id, language_model, minhash, packing,
+                         substring_dedup, token_files, url_filter)
 from innkeep.llm.tables import read
 from innkeep.session import work_path
 
@@ -28,7 +28,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages of earlier documents, and a digest of the rest."""
-    found = substring_dedup.remove_repeated_passages(read(spark, folder, "documents"))
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    found = substring_dedup.remove_repeated_passages(documents, size=13)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _SPACES, " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
@@ -87,3 +88,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their runs of three words."""
     return minhash.near_duplicates(read(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def close_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many embeddings of the same label each one all but equals, and the first that links reach."""
+    return embedding_dedup.near_vectors(read(spark, folder, "embeddings"), least=0.93)

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from innkeep.llm.blocks import in_blocks
 from innkeep.llm.sketch import frequent
-from innkeep.llm.tables import batch
+from innkeep.llm.tables import batch, without
 from innkeep.llm.words import AS_WRITTEN, CHECK_BASE, Words, column, slices, windows, words_in, words_of
 
 #: Stands for a missing document id: such a document is later than all others.
@@ -27,7 +27,6 @@ LAST = 2**63 - 1
 _BYTES_A_WORD = 6
 
 _SEEN = pa.schema([("block", pa.int32()), ("window", pa.int64()), ("check", pa.int32()), ("first_doc", pa.int64())])
-_OUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 
 def _first_docs(window: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,14 +44,16 @@ def covered(words: Words, start: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
-def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
-    """doc_id, n_words, n_removed and the text less every repeated window of `size` words.
+def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
+    """All rows and columns of `documents`, their text less every repeated window of `size` words.
 
-    A word goes if any window over it also starts in a document of a smaller id.  Windows are judged
+    Also adds n_words, the words of the whole text, and n_removed; columns of these names give way.  A
+    word goes if any window over it also starts in a document of a smaller id.  Windows are judged
     on the input.  Where words go, the rest are joined by one space; other texts stay as they are.
     A null text stays null and has no words.  Rows without an id come after all others, and rows of
-    one id don't count against each other.  There is one result row for each row of `documents`.
+    one id don't count against each other.
     """
+    documents = without(documents, ["n_words", "n_removed"])
     blocks, megabytes = in_blocks(documents)
 
     def all_windows(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -86,11 +87,15 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
         for i in np.flatnonzero(removed):
             stay = ~gone[words.first[i]:words.first[i + 1]]
             texts[i] = b" ".join(compress(texts[i].encode().split(), stay)).decode()
-        return pa.Table.from_batches([batch(_OUT, column(rows, "doc_id"), words.counts, removed, texts)])
+        kept = rows.drop_columns(["block"])
+        at = kept.schema.get_field_index("text")
+        return (kept.set_column(at, kept.schema.field(at), pa.array(texts, kept.schema.field(at).type))
+                .append_column("n_words", pa.array(words.counts, pa.int64()))
+                .append_column("n_removed", pa.array(removed, pa.int64())))
 
     same = Window.partitionBy("window", "check")
     earlier = (blocks.groupBy("block").applyInArrow(seen, "block int, window long, check int, first_doc long")
                .withColumn("first", F.min("first_doc").over(same)).where("first < first_doc")
                .select("block", "window", F.col("first").alias("first_doc")))
-    return (blocks.groupBy("block").cogroup(earlier.groupBy("block"))
-            .applyInArrow(strip, "doc_id long, n_words long, n_removed long, text string"))
+    schema = blocks.drop("block").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    return blocks.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(strip, schema)
