@@ -184,14 +184,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     Pages without a host in their url form a group of their own.  A null or empty page has an empty
     text.  A column named text, in any case, gives way.
     """
-    rows = without(pages, ["text", "host"]).withColumn("host", host_of(F.col("url")))
-    found = keep(templates(rows), "templates")  # written, so that Spark knows its size when it joins
-    joined = rows.join(found, "host", "left").drop("host")
+    rows = without(pages, ["text"]).withColumn("__host", host_of(F.col("url")))
+    found = keep(templates(rows.select("page_id", "url", "html", F.col("__host").alias("host"))), "templates")  # written, so that Spark knows its size when it joins
+    joined = rows.join(found.select(F.col("host").alias("__host"), F.col("slots").alias("__slots")), "__host", "left").drop("__host")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            texts = [article(*row) for row in zip(part["html"].to_pylist(), part["slots"].to_pylist(), strict=True)]
-            kept = part.drop_columns(["slots"])
+            texts = [article(*row) for row in zip(part["html"].to_pylist(), part["__slots"].to_pylist(), strict=True)]
+            kept = part.drop_columns(["__slots"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string())], names=[*kept.schema.names, "text"])
 
-    return joined.mapInArrow(extract, joined.drop("slots").withColumn("text", F.lit("")).schema)
+    return joined.mapInArrow(extract, joined.drop("__slots").withColumn("text", F.lit("")).schema)

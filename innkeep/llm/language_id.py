@@ -144,9 +144,9 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, and so is every text without a model.
     Columns of these two names, in any case, give way to the results.
     """
-    rows = without(documents, ["lang_pred", "lang_score", "has_letter"])
-    rows = rows.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    out = rows.drop("has_letter").withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
+    rows = without(documents, ["lang_pred", "lang_score"])
+    rows = rows.withColumn("__has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    out = rows.drop("__has_letter").withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in batches:
@@ -154,9 +154,9 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
                 lang, score = np.full(part.num_rows, UNKNOWN, dtype=object), np.zeros(part.num_rows)
                 if model is not None:
                     lang, score = model.predict(column(part, "text"))
-                    empty = ~column(part, "has_letter").to_numpy(zero_copy_only=False)
+                    empty = ~column(part, "__has_letter").to_numpy(zero_copy_only=False)
                     lang[empty], score[empty] = UNKNOWN, 0.0
-                kept = part.drop_columns(["has_letter"])
+                kept = part.drop_columns(["__has_letter"])
                 yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                                                  names=[*kept.schema.names, "lang_pred", "lang_score"])
 

@@ -17,9 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from innkeep.llm.blocks import in_blocks
+from innkeep.llm.blocks import BLOCK, blocks_for, bucket_of, by_bucket, in_blocks, replies, unpacked
 from innkeep.llm.sketch import frequent
 from innkeep.llm.tables import batch
 from innkeep.llm.words import Words, column, slices, windows, words_in, words_of
@@ -29,7 +28,6 @@ END = np.uint64(0x8F1BBCDC5A827999)
 DISCOUNT = 0.75
 _BYTES_A_WORD = 6
 
-_ASKED = pa.schema([("block", pa.int32()), ("gram", pa.int64()), ("context", pa.int64()), ("n", pa.int32())])
 _COUNTED = pa.schema([("word", pa.int64()), ("tokens", pa.int64())])
 _SCORED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                      ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
@@ -68,6 +66,15 @@ class Automaton:
         return total
 
 
+@dataclass(frozen=True)
+class Known:
+    """Known n-grams by fingerprint, their counts, and the discounted counts of their known successors."""
+
+    gram: np.ndarray
+    count: np.ndarray
+    mass: np.ndarray
+
+
 def with_end(words: Words) -> Words:
     """The words of each text, then one end."""
     return Words(np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first)))
@@ -79,18 +86,14 @@ def _starts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found.hashes, words.first[found.text] + found.at
 
 
-def compile_automaton(words: Words, word: np.ndarray, word_score: np.ndarray, known: pa.Table,
+def compile_automaton(words: Words, word: np.ndarray, word_score: np.ndarray, known: Known,
                       order: int) -> Automaton:
     """The automaton of the n-grams in `words` that the model knows.
 
     `word` numbers the words of all tokens, and `word_score` holds each one's probability by itself.
-    `known` holds gram, n (its count) and mass (the discounted counts of its known successors).  The
-    model knows every n-gram of some count, so what begins or ends a known n-gram is known as well.
+    The model knows every n-gram of some count, so what begins or ends a known n-gram is known as well.
     """
-    gram = column(known, "gram").to_numpy().view(np.uint64)
-    by_gram = np.argsort(gram)
-    gram = gram[by_gram]
-    count, mass = (column(known, c).to_numpy()[by_gram].astype(float) for c in ("n", "mass"))
+    gram, count, mass = known.gram, known.count, known.mass
     is_state = mass > 0
     state = np.where(is_state, np.cumsum(is_state), 0)
     leave = 1 - mass / np.maximum(count, 1)  # the share that a context leaves to the shorter one
@@ -142,7 +145,7 @@ def vocabulary(training: DataFrame) -> tuple[int, int]:
     return tokens or 0, distinct
 
 
-def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least: int = 4) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Column, order: int = 2, at_least: int = 4) -> DataFrame:
     """Score every text with a model learned from the documents that aren't `held_out`.
 
     The model holds all words and every longer n-gram, up to `order`, that training texts hold
@@ -155,6 +158,7 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
     """
     documents = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks, megabytes = in_blocks(documents)
+    buckets = blocks_for(megabytes)
     training = documents.where("NOT held_out").select("text")
     train_tokens, distinct = vocabulary(training)
     unit = train_tokens + 0.5 * (distinct + 1)
@@ -167,10 +171,13 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
     sketch = frequent(training, longer_grams, (order - 1) * megabytes * 1e6 / _BYTES_A_WORD, at_least)
     shared = documents.sparkSession.sparkContext.broadcast(sketch)
 
-    def ask(rows: pa.Table) -> pa.Table:
-        words = with_end(words_in(rows))
+    def questions(rows: pa.Table, words: Words) -> tuple[np.ndarray, ...]:
+        """The distinct n-grams of a block, their contexts, and how often its training texts hold them.
+
+        They come by context, which recurs and so takes little room; words have the context 0.
+        """
         learned = np.repeat(~column(rows, "held_out").to_numpy(zero_copy_only=False), words.counts)
-        block, out, before = column(rows, "block")[0].as_py(), [], None
+        grams, contexts, counts, before = [], [], [], None
         for size in range(1, order + 1):
             hashes, start = _starts(words, size)
             here = np.zeros(len(words.hashes), dtype=np.uint64)
@@ -179,19 +186,52 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
                 maybe = shared.value.may_contain(hashes)
                 hashes, start = hashes[maybe], start[maybe]
             gram, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-            n = np.bincount(which, weights=learned[start], minlength=len(gram))
-            context = pa.nulls(len(gram), pa.int64()) if size == 1 else before[start[first]].view(np.int64)
-            out.append(batch(_ASKED, np.full(len(gram), block), gram.view(np.int64), context, n))
+            grams.append(gram)
+            contexts.append(before[start[first]] if size > 1 else np.zeros(len(gram), dtype=np.uint64))
+            counts.append(np.bincount(which, weights=learned[start], minlength=len(gram)).astype(np.int32))
             before = here
-        return pa.Table.from_batches(out)
+        gram, context, n = map(np.concatenate, (grams, contexts, counts))
+        by_context = np.lexsort((gram, context))
+        return gram[by_context], context[by_context].view(np.int64), n[by_context]
 
-    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+    def ask(rows: pa.Table) -> pa.Table:
+        return by_bucket(buckets, column(rows, BLOCK)[0].as_py(), *questions(rows, with_end(words_in(rows))))
+
+    def totals(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        """Distinct n-grams, their contexts and counts, or 0 where the model leaves one out; and who asks for which."""
+        _, gram, context, n = unpacked(rows)
+        gram, first, which = np.unique(gram, return_index=True, return_inverse=True)
+        n = np.bincount(which, weights=n, minlength=len(gram)).astype(np.int32)
+        context = context[first]
+        return gram, context, np.where((context == 0) | (n >= at_least), n, 0), which
+
+    def successors(rows: pa.Table) -> pa.Table:
+        _, context, n, _ = totals(rows)
+        longer = (context != 0) & (n > 0)
+        context, which = np.unique(context[longer], return_inverse=True)
+        mass = np.bincount(which, weights=n[longer] - DISCOUNT, minlength=len(context))
+        return by_bucket(buckets, 0, context.view(np.uint64), mass)
+
+    def answer(rows: pa.Table, masses: pa.Table) -> pa.Table:
+        gram, _, n, which = totals(rows)
+        _, context, part = unpacked(masses)
+        context, at = np.unique(context, return_inverse=True)
+        mass = np.zeros(len(gram))
+        mass[np.searchsorted(gram, context)] = np.bincount(at, weights=part, minlength=len(context))
+        return replies(rows, n[which], mass[which])
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         words = with_end(words_in(rows))
+        gram, context, _ = questions(rows, words)
+        gram_bucket = np.argsort(bucket_of(buckets, gram), kind="stable")
+        gram, context = gram[gram_bucket], context[gram_bucket]
+        _, count, mass = unpacked(answers.sort_by("sender"))
+        by_gram = np.argsort(gram)
+        by_gram = by_gram[(count[by_gram] > 0) | (context[by_gram] == 0)]
+        known = Known(gram[by_gram], count[by_gram], mass[by_gram])
         held, word = np.unique(words.hashes, return_inverse=True)
         single = Words(held, np.arange(len(held) + 1))
-        grams = column(known, "gram").to_numpy().view(np.uint64)
-        by_gram = np.argsort(grams)
-        count = column(known, "n").to_numpy()[by_gram[np.searchsorted(grams[by_gram], windows(single, 1).hashes)]]
+        count = known.count[np.searchsorted(known.gram, windows(single, 1).hashes)]
         chance = (count + 0.5) / unit
         automaton = compile_automaton(words, word, chance, known, order)
         scores = [automaton.score(word[a:b].tolist()) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
@@ -201,14 +241,11 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
             np.bincount(text, weights=count[word] > 0, minlength=n), np.full(n, train_tokens),
             np.bincount(text, weights=np.log10(chance)[word], minlength=n), scores)])
 
-    same = Window.partitionBy("gram")
-    asked = (blocks.groupBy("block").applyInArrow(ask, "block int, gram long, context long, n int")
-             .select("block", "gram", "context", F.sum("n").over(same).alias("n"),
-                     (F.min("block").over(same) == F.col("block")).alias("once"))
-             .where(F.col("context").isNull() | (F.col("n") >= at_least)))
-    mass = (asked.where("once AND context IS NOT NULL").groupBy(F.col("context").alias("gram"))
-            .agg(F.sum(F.col("n") - F.lit(DISCOUNT)).alias("mass")))
-    known = asked.join(mass, "gram", "left").select("block", "gram", "n", F.coalesce("mass", F.lit(0.0)).alias("mass"))
-    return (blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    asked = blocks.groupBy(BLOCK).applyInArrow(
+        ask, "key int, sender int, v0 array<long>, v1 array<long>, v2 array<int>").groupBy("key")
+    masses = asked.applyInArrow(successors, "key int, sender int, v0 array<long>, v1 array<double>").groupBy("key")
+    known = asked.cogroup(masses).applyInArrow(
+        answer, "key int, sender int, v0 array<int>, v1 array<double>")
+    return (blocks.groupBy(BLOCK).cogroup(known.groupBy("key")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double"))

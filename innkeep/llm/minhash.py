@@ -195,7 +195,7 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int =
     found = near_duplicates(documents, shingle, percent)
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     chosen = found.groupBy("group", F.when(F.col("group").isNull(), rank).alias("alone")).agg(F.min(rank).alias("one"))
-    stay = chosen.select(F.col("one.doc_id").alias("stay_id"), F.col("one.text_key").alias("stay_key")).distinct()
-    keyed = documents.withColumn("stay_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(stay["stay_id"]) & (keyed["stay_key"] == stay["stay_key"])
-    return keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "stay_key"]).drop("stay_key")
+    stay = chosen.select(F.col("one.doc_id").alias("__id"), F.col("one.text_key").alias("__key")).distinct()
+    keyed = documents.withColumn("__key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(stay["__id"]) & (keyed["__key"] == stay["__key"])
+    return keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "__key"]).drop("__key")

@@ -14,11 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from innkeep.llm.blocks import in_blocks
+from innkeep.llm.blocks import BLOCK, blocks_for, by_block, by_bucket, in_blocks, unpacked
 from innkeep.llm.sketch import frequent
-from innkeep.llm.tables import batch, without
+from innkeep.llm.tables import without
 from innkeep.llm.words import AS_WRITTEN, CHECK_BASE, Words, column, slices, windows, words_in, words_of
 
 #: Stands for a missing document id: such a document is later than all others.
@@ -26,7 +25,6 @@ LAST = 2**63 - 1
 #: Bytes of text that a word takes with the space after it, to size the sketch.
 _BYTES_A_WORD = 6
 
-_SEEN = pa.schema([("block", pa.int32()), ("window", pa.int64()), ("check", pa.int32()), ("first_doc", pa.int64())])
 
 
 def _first_docs(window: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +53,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     """
     documents = without(documents, ["n_words", "n_removed"])
     blocks, megabytes = in_blocks(documents)
+    buckets = blocks_for(megabytes)
 
     def all_windows(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(rows):
@@ -69,16 +68,25 @@ def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
         maybe = np.flatnonzero(shared.value.may_contain(found.hashes))
         ids = column(rows, "doc_id").fill_null(LAST).to_numpy()
         window, doc, at = _first_docs(found.hashes[maybe], ids[found.text[maybe]])
-        check = windows(words, size, base=CHECK_BASE).hashes[maybe[at]] >> np.uint64(33)
-        block = np.full(len(window), column(rows, "block")[0].as_py())
-        return pa.Table.from_batches([batch(_SEEN, block, window.view(np.int64), check.astype(np.int32), doc)])
+        check = windows(words, size, base=CHECK_BASE).hashes[maybe[at]] >> np.uint64(48)
+        return by_bucket(buckets, column(rows, BLOCK)[0].as_py(), window, check.astype(np.uint16).view(np.int16), doc)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        block, window, check, doc = unpacked(rows)
+        order = np.lexsort((doc, check, window))
+        block, window, check, doc = block[order], window[order], check[order], doc[order]
+        new = np.r_[True, (np.diff(window) != 0) | (np.diff(check) != 0)][:len(window)]
+        first = doc[new][np.cumsum(new) - 1] if len(doc) else doc
+        later = first < doc
+        return by_block(block[later], window[later], first[later])
 
     def strip(rows: pa.Table, earlier: pa.Table) -> pa.Table:
         words = words_in(rows, AS_WRITTEN)
         found = windows(words, size)
         ids = column(rows, "doc_id").fill_null(LAST).to_numpy()
-        window = np.r_[found.hashes, column(earlier, "window").to_numpy().view(np.uint64)]
-        doc = np.r_[ids[found.text], column(earlier, "first_doc").to_numpy()]
+        _, elsewhere, first_elsewhere = unpacked(earlier)
+        window = np.r_[found.hashes, elsewhere.view(np.uint64)]
+        doc = np.r_[ids[found.text], first_elsewhere]
         known, first, _ = _first_docs(window, doc)
         repeated = first[np.searchsorted(known, found.hashes)] < ids[found.text]
         gone = covered(words, words.first[found.text[repeated]] + found.at[repeated], size)
@@ -87,15 +95,13 @@ def remove_repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
         for i in np.flatnonzero(removed):
             stay = ~gone[words.first[i]:words.first[i + 1]]
             texts[i] = b" ".join(compress(texts[i].encode().split(), stay)).decode()
-        kept = rows.drop_columns(["block"])
+        kept = rows.drop_columns([BLOCK])
         at = kept.schema.get_field_index("text")
         return (kept.set_column(at, kept.schema.field(at), pa.array(texts, kept.schema.field(at).type))
                 .append_column("n_words", pa.array(words.counts, pa.int64()))
                 .append_column("n_removed", pa.array(removed, pa.int64())))
 
-    same = Window.partitionBy("window", "check")
-    earlier = (blocks.groupBy("block").applyInArrow(seen, "block int, window long, check int, first_doc long")
-               .withColumn("first", F.min("first_doc").over(same)).where("first < first_doc")
-               .select("block", "window", F.col("first").alias("first_doc")))
-    schema = blocks.drop("block").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return blocks.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(strip, schema)
+    asked = blocks.groupBy(BLOCK).applyInArrow(seen, "key int, sender int, v0 array<long>, v1 array<short>, v2 array<long>")
+    earlier = asked.groupBy("key").applyInArrow(answer, "key int, sender int, v0 array<long>, v1 array<long>")
+    schema = blocks.drop(BLOCK).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    return blocks.groupBy(BLOCK).cogroup(earlier.groupBy("key")).applyInArrow(strip, schema)

@@ -128,8 +128,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Sequence
     names, in any case, give way.
     """
     host, path = host_and_path(F.col("url"))
-    rows = without(pages, ["host", "path", "rule", "verdict", "ruled", "odds"]).withColumns({"host": host, "path": path})
-    rows = rows.withColumn("ruled", rule_for(F.col("host"), F.col("path"), rules))
+    rows = without(pages, ["host", "path", "rule", "verdict"]).withColumns({"host": host, "path": path})
+    rows = rows.withColumn("__ruled", rule_for(F.col("host"), F.col("path"), rules))
     labels = F.filter(F.split("host", r"[.\-_0-9]+"), lambda label: label != "")
     hosts = rows.select("host").distinct().select("host", F.explode(labels).alias("label"))
     texts = pages.select(F.regexp_replace("html", r"<[^>]*>", " ").alias("text"))
@@ -138,7 +138,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Sequence
 
     of_rules = sorted({part for _, rule in rules for part in rule.replace("/", ".").split(".") if part})
     in_path = F.split(F.translate("path", _UPPER, _LOWER), r"[^a-z]+")
-    addresses = rows.select("host", "path", F.col("ruled.verdict").alias("verdict")).distinct()
+    addresses = rows.select("host", "path", F.col("__ruled.verdict").alias("verdict")).distinct()
     tokens = addresses.join(named, "host", "left").select(
         "host", "path", "verdict",
         F.explode(F.concat(F.coalesce("words", F.array().cast("array<string>")), in_path)).alias("word")
@@ -154,8 +154,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Sequence
     weight = (F.log((F.col("block") + listed_count + 1) / (blocked + each * len(unwanted) + distinct + 1))
               - F.log((F.col("allow") + 1) / F.lit(allowed + distinct + 1)))
     odds = (tokens.where("verdict IS NULL").join(learned.select("word", weight.alias("weight")), "word")
-            .groupBy("host", "path").agg(F.sum("weight").alias("odds")))
-    verdict = F.coalesce("ruled.verdict", F.when(F.col("odds") >= math.log(ODDS), BLOCK).otherwise(ALLOW))
-    others = [c for c in rows.columns if c not in ("host", "path", "ruled")]
+            .groupBy("host", "path").agg(F.sum("weight").alias("__odds")))
+    verdict = F.coalesce("__ruled.verdict", F.when(F.col("__odds") >= math.log(ODDS), BLOCK).otherwise(ALLOW))
+    others = [c for c in rows.columns if c not in ("host", "path", "__ruled")]
     return rows.join(odds, ["host", "path"], "left").select(
-        *others, "host", "path", F.col("ruled.rule").alias("rule"), verdict.alias("verdict"))
+        *others, "host", "path", F.col("__ruled.rule").alias("rule"), verdict.alias("verdict"))
