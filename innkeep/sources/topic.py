@@ -23,10 +23,14 @@ EARLIEST = -2
 LATEST = -1
 
 
-def _offsets_json(topic: str, offsets: Mapping[int, int] | None, default: str) -> str:
+def _offsets_json(topic: str, offsets: Mapping[int, int] | None, partitions: list[int] | None,
+                  default: str, unbounded: int) -> str:
+    """Offsets of every partition: the source refuses a map that leaves one out."""
     if not offsets:
         return default
-    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+    if partitions is None or not set(offsets) <= set(partitions):
+        raise ValueError("offsets need the list of all partitions to read")
+    return json.dumps({topic: {str(p): int(offsets.get(p, unbounded)) for p in sorted(partitions)}})
 
 
 def kafka_options(bootstrap_servers: str, topic: str,
@@ -39,15 +43,15 @@ def kafka_options(bootstrap_servers: str, topic: str,
     ``starting`` and ``ending`` map a partition to an offset (ending is
     exclusive); absent means earliest and latest.  With ``partitions`` the read
     is assigned to those partitions only, otherwise it subscribes to the whole
-    topic.  Lost offsets are tolerated.
+    topic.  Offsets need ``partitions``, because Kafka wants one for each.  Lost offsets are tolerated.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "failOnDataLoss": "false"}
     if partitions is None:
         opts["subscribe"] = topic
     else:
         opts["assign"] = json.dumps({topic: sorted(int(p) for p in partitions)})
-    opts["startingOffsets"] = _offsets_json(topic, starting, "earliest")
-    opts["endingOffsets"] = _offsets_json(topic, ending, "latest")
+    opts["startingOffsets"] = _offsets_json(topic, starting, partitions, "earliest", EARLIEST)
+    opts["endingOffsets"] = _offsets_json(topic, ending, partitions, "latest", LATEST)
     opts.update(extra or {})
     return opts
 
