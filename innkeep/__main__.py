@@ -17,7 +17,12 @@ from pyspark.sql import SparkSession
 def _messages(spark: SparkSession, args):
     from innkeep.sources import topic
     if args.kafka_servers:
-        return topic.read_kafka(spark, topic.kafka_options(args.kafka_servers, args.topic))
+        if args.job == "validate-text":  # reads partition 0 only
+            options = topic.kafka_options(args.kafka_servers, args.topic, {0: args.start_offset},
+                                          {0: args.end_offset}, partitions=[0])
+        else:
+            options = topic.kafka_options(args.kafka_servers, args.topic)
+        return topic.read_kafka(spark, options)
     if not args.messages:
         raise SystemExit("give --messages (a table of topic records) or --kafka-servers")
     return topic.records(spark.read.parquet(args.messages))
@@ -43,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--min-days", type=int, default=2)
     parser.add_argument("--max-days", type=int, default=30)
     parser.add_argument("--records-per-file", type=int, help="bound on the rows of each stored file")
+    parser.add_argument("--start-offset", type=int, default=0, help="first topic offset that validate-text reads")
+    parser.add_argument("--end-offset", type=int, default=200000, help="topic offset before which validate-text stops")
     args = parser.parse_args(argv)
 
     active = SparkSession.getActiveSession()
@@ -61,9 +68,11 @@ def main(argv: list[str] | None = None) -> int:
                      records_per_file=args.records_per_file)
         result.country_counts.orderBy("country").show(50, truncate=False)
     elif args.job == "validate-text":
-        validate_job.validate_bookings_text_job(spark, _bookings(spark, args), _messages(spark, args),
-                                                args.target, topic=args.topic,
-                                                min_days=args.min_days, max_days=args.max_days)
+        result = validate_job.validate_bookings_text_job(
+            spark, _bookings(spark, args), _messages(spark, args), args.target, topic=args.topic,
+            start=args.start_offset, end=args.end_offset, min_days=args.min_days, max_days=args.max_days)
+        for name in ("bookings_with_hotels", "members_by_country", "members_by_city") if args.reports else ():
+            getattr(result, name).write.mode("overwrite").parquet(f"{args.reports}/{name}")
     elif args.job == "directory":
         ingest.hotel_directory_job(spark, _messages(spark, args), args.target,
                                    args.quarantine or args.target + "_quarantine", args.topic)

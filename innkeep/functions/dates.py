@@ -24,7 +24,7 @@ from innkeep.functions.columns import as_column
 LENIENT_DATE_PATTERN = r"^\s*(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T]|\s*$)"
 
 # Strict date: exactly yyyy-MM-dd with month 01-12 and day 01-31.
-STRICT_DATE_PATTERN = r"^(\d{4})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$"
+STRICT_DATE_PATTERN = r"^(\d{4})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])\z"
 
 # Stays of at least MIN_DAYS and under MAX_DAYS days are the invalid ones.
 MIN_DAYS = 2
@@ -46,8 +46,7 @@ def lenient_date(value) -> Column:
     # Most values are exactly ten characters, yyyy-MM-dd; for those Spark's
     # own cast reads the same dates as the pattern and is far cheaper.
     plain = ((F.length(s) == 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
-             & F.substring(s, 1, 1).between("0", "9") & F.substring(s, 10, 1).between("0", "9")
-             & (F.substring(s, 1, 4) != "0000"))
+             & (F.translate(s, "0123456789", "") == "--") & (F.substring(s, 1, 4) != "0000"))
     part = F.regexp_extract(s, LENIENT_DATE_PATTERN, 1)
     readable = (part != "") & ~part.startswith("0000")
     return F.when(plain, s.try_cast("date")).when(readable, part.try_cast("date"))

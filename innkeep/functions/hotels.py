@@ -23,6 +23,9 @@ HOTEL_JSON_SCHEMA = T.StructType(
 # Fields a strict reader requires besides the id; Address may be missing.
 REQUIRED_HOTEL_KEYS = ("Name", "Country", "City", "Latitude", "Longitude", "Geohash")
 
+# A number with a fraction or an exponent outside of quotes.
+UNQUOTED_NUMBER = r":\s*-?[0-9]+(\.|[eE])"
+
 # Precision used to read an id as an exact decimal before checking it is whole.
 _ID_DECIMAL = "decimal(38,18)"
 
@@ -35,12 +38,25 @@ def message_text(value="value") -> Column:
 def is_json_object(text) -> Column:
     """True when the text is one well-formed JSON object, false otherwise, null for null."""
     t = as_column(text)
-    return F.when(t.isNotNull(), F.json_object_keys(t).isNotNull())
+    return F.when(t.isNotNull(), F.coalesce((F.size(_objects(t)) == 1) & F.ltrim(t).startswith("{"), F.lit(False)))
+
+
+def _objects(text: Column) -> Column:
+    """The text read as the only member of an array, so that nothing may follow the object."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(HOTEL_JSON_SCHEMA),
+                       {"allowSingleQuotes": "false"})
 
 
 def hotel_json(text) -> Column:
     """The hotel's JSON fields as a struct of text, keyed by their JSON names."""
-    return F.from_json(as_column(text), HOTEL_JSON_SCHEMA)
+    found = _objects(as_column(text))
+    return F.when(F.size(found) == 1, found[0])
+
+
+def _field(text: Column, parsed: Column, key: str) -> Column:
+    """A field as text; a JSON number as it is written, which the parser would change (``41.50``)."""
+    number = F.regexp_extract(text, rf'(?<!\\)"{key}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
+    return F.when(parsed[key].isNotNull() & text.rlike(UNQUOTED_NUMBER) & (number != ""), number).otherwise(parsed[key])
 
 
 def exact_id(raw) -> Column:
@@ -49,8 +65,12 @@ def exact_id(raw) -> Column:
     Null unless the number is whole and fits in 64 bits, so ``1.36580E+12``
     gives 1365800000000 and ``1006983035793.0`` gives 1006983035793.
     """
-    d = as_column(raw).try_cast(_ID_DECIMAL)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    text = as_column(raw)
+    d = text.try_cast(_ID_DECIMAL)
+    fraction = F.length(F.regexp_extract(text, r"\.([0-9]*?)0*(?:[eE]|\s*$)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    # The decimal rounds what lies beyond its last digit, so a longer fraction isn't whole.
+    return F.when((d == F.floor(d)) & (fraction - exponent <= 18), d.try_cast("bigint"))
 
 
 def double_id(raw) -> Column:
@@ -66,7 +86,7 @@ def parse_hotel_messages(df: DataFrame, text: str, keep: list[str]) -> DataFrame
     fields only for an object.  The JSON is parsed once per row in its own
     projection; the fields are then read from the parsed struct.
     """
-    parsed = df.select(*keep, hotel_json(text).alias("_j"))
-    cols = [exact_id(F.col("_j")[HOTEL_JSON_KEYS["id"]]).alias("id")]
-    cols += [F.col("_j")[HOTEL_JSON_KEYS[name]].alias(name) for name in HOTEL_FIELDS]
+    parsed = df.select(*keep, as_column(text).alias("_t"), hotel_json(text).alias("_j"))
+    cols = [exact_id(_field(F.col("_t"), F.col("_j"), HOTEL_JSON_KEYS["id"])).alias("id")]
+    cols += [_field(F.col("_t"), F.col("_j"), HOTEL_JSON_KEYS[name]).alias(name) for name in HOTEL_FIELDS]
     return parsed.select(*keep, *cols)

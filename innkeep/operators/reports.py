@@ -66,7 +66,7 @@ def bookings_with_hotels(stays: DataFrame, directory: DataFrame,
                          rows_per_task: int = ROWS_PER_TASK,
                          count_keys_on: DataFrame | None = None) -> DataFrame:
     """All stays joined to hotels: hotel id, name, country, city and stay length."""
-    return salted_join(stays.select("hotel_id", "idle_days"),
+    return salted_join(stays,
                        _hotels_keyed(directory).select("hotel_id", "name", "country", "city"),
                        "hotel_id", rows_per_task, ["hotel_id", "name", "country", "city", "idle_days"],
                        count_keys_on)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.hotels import is_json_object, message_text, parse_hotel_messages
 from innkeep.operators.directory import DIRECTORY_TOPIC
 from innkeep.sources.bookings import AVRO, bookings_from
-from innkeep.sources.topic import next_commits, read_from_commits, read_topic
+from innkeep.sources.topic import committed_offsets, next_commits, read_from_commits, read_topic
 
 
 @dataclass
@@ -59,15 +59,23 @@ def restart_hotel_ingest_job(spark: SparkSession, messages: DataFrame, commits:
 
     Each partition starts at its latest commit (largest ``committed_at``,
     then offset), or at its earliest record without one; a commit before the
-    earliest retained record starts there.  The directory rows read are
-    written to ``target``; then one new commit per partition read, one past
-    its last offset, is appended to ``commit_log``.  Commits come after the
-    write, so a stop in between re-reads, never skips, records.
+    earliest retained record starts there.  Where each partition ends is settled
+    first, so that records arriving meanwhile are left to the next run.  The rows
+    go to a folder of ``target`` named for the offsets read from, beside those of
+    earlier runs: a repeated run replaces only its own.  Then one new commit per
+    partition, one past its last offset, is appended to ``commit_log``.  Returns
+    the rows of this run; ``spark.read.parquet(target)`` has those of all runs.
     """
     recs = read_from_commits(messages, commits, group, topic)
-    directory, _ = _split_messages(recs)
-    directory.write.mode("overwrite").parquet(target)
-    stored = spark.read.parquet(target)
-    read_positions = recs.select("partition", "offset")
-    next_commits(read_positions, group, topic, metadata="restart").write.mode("append").parquet(commit_log)
-    return stored
+    # A row for each partition of the topic.
+    ends = {r["partition"]: r["committed_offset"]
+            for r in next_commits(recs.select("partition", "offset"), group, topic).collect()}
+    starts = committed_offsets(commits, group, topic)
+    settled = read_topic(recs, topic, ending=ends, partitions=sorted(ends))
+    directory, _ = _split_messages(settled)
+    run = f"{target}/from=" + ("_".join(f"{p}-{o}" for p, o in sorted(starts.items())) or "earliest")
+    directory.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(run)
+    new = spark.createDataFrame(sorted(ends.items()), "partition int, last bigint")
+    next_commits(new.select("partition", (F.col("last") - 1).alias("offset")), group, topic,
+                 metadata="restart").write.mode("append").parquet(commit_log)
+    return spark.read.parquet(run)

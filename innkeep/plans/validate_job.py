@@ -54,8 +54,8 @@ class ValidationResult:
     city_counts: DataFrame
 
 
-def _with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", dates.checkin_year())
+def _with_year(df: DataFrame, strict: bool = False) -> DataFrame:
+    return df.withColumn("year", F.year(dates.strict_date("srch_ci")) if strict else dates.checkin_year())
 
 
 def _write_report(spark: SparkSession, df: DataFrame, reports_dir: str, name: str) -> DataFrame:
@@ -65,7 +65,7 @@ def _write_report(spark: SparkSession, df: DataFrame, reports_dir: str, name: st
 
 def _run(spark: SparkSession, valid: DataFrame, invalid: DataFrame, directory: DataFrame,
          target: str, stored_schema: T.StructType, fmt: str, reports_dir: str | None,
-         bookings: DataFrame, records_per_file: int | None = None) -> ValidationResult:
+         bookings: DataFrame, records_per_file: int | None = None, strict: bool = False) -> ValidationResult:
     """Store the valid rows and build the three reports.
 
     The invalid report does not depend on the stored table, so when reports
@@ -76,7 +76,7 @@ def _run(spark: SparkSession, valid: DataFrame, invalid: DataFrame, directory: D
     """
     invalid_report = reports.invalid_with_hotels(invalid, directory, count_keys_on=bookings)
     if reports_dir is None:
-        write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt,
+        write_by_year(_with_year(valid, strict).select(*STORED_COLUMNS), target, fmt,
                       records_per_file=records_per_file)
         stored = read_stored(spark, target, stored_schema, fmt)
         valid_back = stored.select(*STAY_COLUMNS)
@@ -86,7 +86,7 @@ def _run(spark: SparkSession, valid: DataFrame, invalid: DataFrame, directory: D
     try:
         with ThreadPoolExecutor(max_workers=1) as pool:
             pending = pool.submit(_write_report, spark, invalid_report, reports_dir, "invalid_with_hotels")
-            write_by_year(_with_year(valid).select(*STORED_COLUMNS), target, fmt,
+            write_by_year(_with_year(valid, strict).select(*STORED_COLUMNS), target, fmt,
                           records_per_file=records_per_file)
             stored = read_stored(spark, target, stored_schema, fmt)
             hotel_ids = stored.select("hotel_id").persist()
@@ -144,7 +144,7 @@ def validate_bookings_strict_job(spark: SparkSession, bookings: DataFrame, messa
     invalid = validation.invalid_bookings(all_stays, min_days, max_days)
     keys = bookings.withColumn("hotel_id", F.col("hotel_id").cast("double"))
     return _run(spark, valid, invalid, directory, target, STRICT_STORED_SCHEMA, fmt, reports_dir, keys,
-                records_per_file)
+                records_per_file, strict=True)
 
 
 @dataclass
@@ -173,7 +173,7 @@ def validate_bookings_text_job(spark: SparkSession, bookings: DataFrame, message
     directory = hotels.hotel_directory(part0, topic).withColumn("id", F.col("id").cast("double"))
     all_stays = stays.normalize_bookings(stays.with_idle_days_strict(bookings))
     valid_all = validation.valid_bookings_all(all_stays, min_days, max_days)
-    year = dates.checkin_year()
+    year = F.year(dates.strict_date("srch_ci"))
     lines = valid_all.select(dates.year_bucket(year).alias("year_bucket"), year.alias("year"),
                              record_line(year, STAY_COLUMNS, label).alias("line"))
     write_text_by_bucket(lines, target)

@@ -36,22 +36,22 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 starting: Mapping[int, int] | None = None,
+                 starting: Mapping[int, int] | None = None, partitions: list[int] | None = None,
                  extra: Mapping[str, str] | None = None) -> DataFrame:
     """Records of a topic as a stream, from the given per-partition offsets onward."""
-    opts = kafka_options(bootstrap_servers, topic, starting=starting, extra=extra)
+    opts = kafka_options(bootstrap_servers, topic, starting=starting, partitions=partitions, extra=extra)
     opts.pop("endingOffsets", None)
     return spark.readStream.format(KAFKA_FORMAT).options(**opts).load()
 
 
 def hotel_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       commits: DataFrame, group: str,
+                       commits: DataFrame, group: str, partitions: list[int],
                        extra: Mapping[str, str] | None = None) -> DataFrame:
     """The hotel topic as a stream, resuming each partition at the group's committed offset.
 
-    Partitions without a commit start at their earliest offset; offsets lost
+    ``partitions`` lists all partitions of the topic.  Those without a commit start at their earliest offset; offsets lost
     to retention are skipped.
     """
     from innkeep.sources.topic import committed_offsets
     return kafka_stream(spark, bootstrap_servers, topic,
-                        starting=committed_offsets(commits, group, topic) or None, extra=extra)
+                        starting=committed_offsets(commits, group, topic) or None, partitions=partitions, extra=extra)
