@@ -10,11 +10,11 @@ import json
 
 from innkeep.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA, TOPIC_RECORD_SCHEMA
 
-_DEFAULTS = dict(date_time="2015-01-25 11:38:08", site_name=2, posa_continent=3,
-                 user_location_country=66, user_location_region=258, user_location_city=10501,
-                 orig_destination_distance=68.8369, user_id=135709, is_mobile=0, is_package=0,
+_DEFAULTS = dict(date_time="2015-06-04 09:15:00", site_name=11, posa_continent=1,
+                 user_location_country=12, user_location_region=34, user_location_city=5678,
+                 orig_destination_distance=120.5, user_id=77001, is_mobile=0, is_package=0,
                  channel=0, srch_adults_cnt=2, srch_children_cnt=1, srch_rm_cnt=1,
-                 srch_destination_id=1400, srch_destination_type_id=1)
+                 srch_destination_id=314, srch_destination_type_id=1)
 
 
 def booking(id, srch_ci, srch_co, hotel_id, **kw):
@@ -28,17 +28,17 @@ def bookings_df(spark, rows):
 
 
 # Two made-up bookings used across the tests.
-ROW_A = booking(402108, "2017-09-14", "2017-09-15", 1365799600130)
-ROW_B = booking(428944, "2016-10-21", "2016-10-24", 2843268349952,
-                date_time="2015-04-25 01:29:19", site_name=8, posa_continent=4,
-                user_location_country=77, user_location_region=977, user_location_city=45054,
-                orig_destination_distance=10455.265, user_id=224521, srch_adults_cnt=3,
-                srch_children_cnt=0, srch_destination_id=8745)
+ROW_A = booking(900101, "2017-05-02", "2017-05-03", 7100200300401)
+ROW_B = booking(900202, "2016-03-08", "2016-03-11", 7100200300502,
+                date_time="2015-11-30 20:05:10", site_name=24, posa_continent=2,
+                user_location_country=21, user_location_region=43, user_location_city=8765,
+                orig_destination_distance=7300.25, user_id=77002, srch_adults_cnt=4,
+                srch_children_cnt=0, srch_destination_id=2718)
 
 
-def hotel_json(id, name="Axel Hotel Barcelona", country="ES", city="Barcelona",
-               address="Aribau 33 Eixample", latitude="41.3873478", longitude="2.1603987",
-               geohash="sp3e", **extra):
+def hotel_json(id, name="Quay House", country="ES", city="Barcelona",
+               address="4 Lock Lane", latitude="52.1000000", longitude="4.9000000",
+               geohash="u173", **extra):
     obj = {"Id": id, "Name": name, "Country": country, "City": city, "Address": address,
            "Latitude": latitude, "Longitude": longitude, "Geohash": geohash}
     obj.update(extra)

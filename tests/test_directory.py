@@ -14,20 +14,20 @@ from tests.rows import hotel_json, messages_df, record
 
 
 def test_messages_parse_to_exact_ids(spark):
-    m1 = hotel_json("3.33289E+12")
-    m2 = hotel_json("3.34148E+12", name="The Cleveland", country="GB", city="London",
-                    address="39 40 Cleveland Square", latitude="51.5139692", longitude="-0.1828202",
-                    geohash="gcpv")
+    m1 = hotel_json("8.10030E+12")
+    m2 = hotel_json("8.20040E+12", name="Mill Inn", country="IE", city="Cork",
+                    address="1 Mill Road", latitude="51.9", longitude="-8.5",
+                    geohash="gc1z")
     df = directory.parse_hotels(messages_df(spark, [record(m1, offset=0), record(m2, offset=1)]))
     out = {r["offset"]: r for r in df.collect()}
-    assert out[0]["id"] == 3332890000000 and out[1]["id"] == 3341480000000
-    assert out[1]["city"] == "London" and out[0]["geohash"] == "sp3e"
+    assert out[0]["id"] == 8100300000000 and out[1]["id"] == 8200400000000
+    assert out[1]["city"] == "Cork" and out[0]["geohash"] == "u173"
 
 
 @pytest.mark.parametrize("raw,expected", [
-    ("1365799600130", 1365799600130), ("1.36580E+12", 1365800000000),
-    ("1006983035793.0", 1006983035793), ("12.5", None), ("abc", None), ("", None),
-    (1004834169189, 1004834169189), (None, None),
+    ("7100200300401", 7100200300401), ("7.10020E+12", 7100200000000),
+    ("7100200300603.0", 7100200300603), ("12.5", None), ("abc", None), ("", None),
+    (7100200300704, 7100200300704), (None, None),
 ])
 def test_exact_id(spark, raw, expected):
     df = directory.parse_hotels(messages_df(spark, [record(hotel_json(raw))]))
@@ -103,10 +103,12 @@ def test_read_topic_bounds(spark):
 
 
 def test_kafka_options():
-    opts = topic.kafka_options("broker:9092", "hotels", starting={1: 5, 0: 2}, ending={0: 10})
-    assert opts["subscribe"] == "hotels" and opts["failOnDataLoss"] == "false"
-    assert json.loads(opts["startingOffsets"]) == {"hotels": {"0": 2, "1": 5}}
-    assert json.loads(opts["endingOffsets"]) == {"hotels": {"0": 10}}
+    opts = topic.kafka_options("broker:9092", "hotels", starting={1: 5, 0: 2}, ending={0: 10}, partitions=[0, 1, 2])
+    assert json.loads(opts["assign"]) == {"hotels": [0, 1, 2]} and opts["failOnDataLoss"] == "false"
+    assert json.loads(opts["startingOffsets"]) == {"hotels": {"0": 2, "1": 5, "2": -2}}
+    assert json.loads(opts["endingOffsets"]) == {"hotels": {"0": 10, "1": -1, "2": -1}}
+    with pytest.raises(ValueError):
+        topic.kafka_options("b", "hotels", starting={1: 5})
     assigned = topic.kafka_options("b", "hotels", partitions=[0])
     assert json.loads(assigned["assign"]) == {"hotels": [0]} and "subscribe" not in assigned
     assert assigned["startingOffsets"] == "earliest" and assigned["endingOffsets"] == "latest"
@@ -172,5 +174,16 @@ def test_committed_offsets_for_a_stream(spark):
     ], "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, metadata string")
     offsets = topic.committed_offsets(commits, "g", "hotel-directory")
     assert offsets == {0: 6, 3: 5}
-    opts = topic.kafka_options("b:9092", "hotel-directory", starting=offsets)
-    assert json.loads(opts["startingOffsets"]) == {"hotel-directory": {"0": 6, "3": 5}}
+    opts = topic.kafka_options("b:9092", "hotel-directory", starting=offsets, partitions=[0, 1, 3])
+    assert json.loads(opts["startingOffsets"]) == {"hotel-directory": {"0": 6, "1": -2, "3": 5}}
+
+
+@pytest.mark.parametrize("text,id,latitude", [
+    ('{"Id": 7, "Latitude": 41.50}', 7, "41.50"), ('{"Id": 1E2, "Latitude": "41.50"}', 100, "41.50"),
+    ("{'Id': '6'}", None, None), ('{"Id": "6"} junk', None, None), ('{"Id": "6"} {"Id": "7"}', None, None),
+    ('{"Id": 1E-19}', None, None), ('{"Id": "1.0000000000000000001"}', None, None), ('[{"Id": "6"}]', None, None),
+])
+def test_messages_are_read_exactly(spark, text, id, latitude):
+    """Made-up messages: numbers stay as written, and only one whole JSON object is a hotel."""
+    row = directory.parse_hotels(messages_df(spark, [record(text)])).first()
+    assert (row["id"], row["latitude"]) == (id, latitude)

@@ -23,7 +23,7 @@ def test_directory_job_quarantines_non_objects(spark, scratch):
             record(hotel_json("9"), topic="hotel-directory-staging", offset=5)]
     out = ingest.hotel_directory_job(spark, messages_df(spark, recs), f"{scratch}/dir", f"{scratch}/q")
     assert sorted((r["offset"], r["id"], r["name"]) for r in out.directory.collect()) == \
-        [(0, 1, "Axel Hotel Barcelona"), (4, 1, "Again")]
+        [(0, 1, "Quay House"), (4, 1, "Again")]
     assert sorted((r["offset"], r["value"]) for r in out.quarantine.collect()) == \
         [(1, "[1, 2]"), (2, '{"Id": "2", "Na')]
 
@@ -67,3 +67,14 @@ def test_restart_reads_from_commits_and_appends_new_ones(spark, scratch):
     resumed = commits.unionByName(spark.read.parquet(f"{scratch}/log"))
     after = ingest.restart_hotel_ingest_job(spark, msgs, resumed, f"{scratch}/d3", f"{scratch}/log3")
     assert after.count() == 0
+
+
+def test_restarts_on_one_target_keep_earlier_hotels(spark, scratch):
+    """A later run adds its hotels, and a repeated run replaces only its own."""
+    none = spark.createDataFrame([], COMMIT_DDL)
+    early, late = record(hotel_json("1"), offset=0), record(hotel_json("2"), offset=1)
+    for _ in range(2):
+        ingest.restart_hotel_ingest_job(spark, messages_df(spark, [early]), none, f"{scratch}/d", f"{scratch}/log")
+    ingest.restart_hotel_ingest_job(spark, messages_df(spark, [early, late]), spark.read.parquet(f"{scratch}/log"),
+                                    f"{scratch}/d", f"{scratch}/log2")
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/d").select("id").collect()) == [1, 2]

@@ -17,7 +17,7 @@ from innkeep.plans import storage, validate_job
 from innkeep.schemas import STORED_COLUMNS
 from tests.rows import ROW_A, ROW_B, booking, bookings_df, hotel_json, messages_df, record
 
-H = hotel_json("1365799600130", name="Axel Hotel Barcelona Urban Spa Adults Only")
+H = hotel_json("7100200300401", name="Quay House by the Old Lock")
 
 
 def _directory(spark, *texts):
@@ -29,7 +29,7 @@ def test_validation_of_two_bookings(spark):
     s = stays.with_idle_days(bookings_df(spark, [ROW_A, ROW_B]))
     d = _directory(spark, H)
     valid = validation.valid_bookings(s)
-    assert [r["id"] for r in valid.collect()] == [402108]
+    assert [r["id"] for r in valid.collect()] == [900101]
     assert [tuple(r) for r in reports.count_by_country(valid, d).collect()] == [("ES", 1)]
     assert [tuple(r) for r in reports.count_by_city(valid, d).collect()] == [("Barcelona", 1)]
     assert reports.invalid_with_hotels(validation.invalid_bookings(s), d).count() == 0
@@ -81,9 +81,9 @@ def test_store_round_trip_and_overwrite(spark, scratch):
                                          "year=__HIVE_DEFAULT_PARTITION__"]
     back = storage.read_stored(spark, target, validate_job.STORED_SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in s.select(*STORED_COLUMNS).collect())
-    only_a = s.where(F.col("id") == 402108).select(*STORED_COLUMNS)
+    only_a = s.where(F.col("id") == 900101).select(*STORED_COLUMNS)
     storage.write_by_year(only_a, target)
-    assert [r["id"] for r in storage.read_stored(spark, target, validate_job.STORED_SCHEMA).collect()] == [402108]
+    assert [r["id"] for r in storage.read_stored(spark, target, validate_job.STORED_SCHEMA).collect()] == [900101]
     plan = storage.read_year(spark, target, validate_job.STORED_SCHEMA, 2017)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
@@ -124,24 +124,24 @@ def test_strict_job_fails_before_storing(spark, scratch):
 
 
 def test_strict_job_merges_null_and_zero_distance(spark, scratch):
-    a = booking(1, "2016-01-01", "2016-01-02", 1365799600130, orig_destination_distance=None)
-    b = booking(1, "2016-01-01", "2016-01-02", 1365799600130, orig_destination_distance=0.0)
+    a = booking(1, "2016-01-01", "2016-01-02", 7100200300401, orig_destination_distance=None)
+    b = booking(1, "2016-01-01", "2016-01-02", 7100200300401, orig_destination_distance=0.0)
     msgs = messages_df(spark, [record(H)])
     result = validate_job.validate_bookings_strict_job(spark, bookings_df(spark, [a, b]), msgs, f"{scratch}/v")
     rows = result.stored.collect()
-    assert len(rows) == 1 and rows[0]["hotel_id"] == 1365799600130.0 and rows[0]["idle_days"] == 1
+    assert len(rows) == 1 and rows[0]["hotel_id"] == 7100200300401.0 and rows[0]["idle_days"] == 1
     assert [tuple(r) for r in result.country_counts.collect()] == [("ES", 1)]
 
 
 def test_text_job_buckets(spark, scratch):
-    a = booking(402108, "2017-09-14", "2017-09-15", 1365799600130)
-    b = booking(428944, "2016-10-21", "2016-10-22", 2843268349952)
+    a = booking(900101, "2017-05-02", "2017-05-03", 7100200300401)
+    b = booking(900202, "2016-03-08", "2016-03-09", 7100200300502)
     c = booking(5, "2019-01-01", "2019-01-01", 1)
     msgs = messages_df(spark, [record(H, partition=0), record(hotel_json("5"), partition=1)])
     target = f"{scratch}/lines"
     result = validate_job.validate_bookings_text_job(spark, bookings_df(spark, [a, b, c, c]), msgs, target)
     got = sorted((r["year_bucket"], r["year"], r["line"].split(",")[1][len("Booking("):]) for r in result.lines.collect())
-    assert got == [(0, 2016, "428944"), (1, 2017, "402108"), (2, 2019, "5"), (2, 2019, "5")]
+    assert got == [(0, 2016, "900202"), (1, 2017, "900101"), (2, 2019, "5"), (2, 2019, "5")]
     assert all(r["line"].startswith("(") for r in result.lines.collect())
     back = spark.read.text(target).collect()
     assert len(back) == 4 and sorted(os.listdir(target))[-3:] == ["year_bucket=0", "year_bucket=1", "year_bucket=2"]
@@ -170,8 +170,8 @@ def test_validate_returns_the_three_reports(spark):
 
 
 def test_members_by_lists_one_row_per_member(spark):
-    rows = [booking(1, "2016-01-01", "2016-01-02", 1365799600130), booking(2, "2016-01-01", "2016-01-02", 1365799600130)]
-    d = _directory(spark, H, hotel_json("1365799600130", country="PT", city="Lisbon"))
+    rows = [booking(1, "2016-01-01", "2016-01-02", 7100200300401), booking(2, "2016-01-01", "2016-01-02", 7100200300401)]
+    d = _directory(spark, H, hotel_json("7100200300401", country="PT", city="Lisbon"))
     pairs = reports.valid_with_hotels(validation.valid_bookings(stays.with_idle_days(bookings_df(spark, rows))), d)
     members = reports.members_by(pairs, "country")
     got = sorted((r["group"], r["member"]["id"]) for r in members.collect())

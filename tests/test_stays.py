@@ -24,8 +24,9 @@ def test_idle_days_of_one_booking(spark):
     ("2016-02-28", "2016-03-01", 2),
     ("2016-12-31", "2017-01-01", 1),
     ("2016-1-5", "2016-1-7", 2),
-    ("2016-10-21 10:00:00", "2016-10-24", 3),
-    (" 2016-10-21 ", "2016-10-24T08:00", 3),
+    ("2016-03-08 10:00:00", "2016-03-11", 3),
+    ("2016-1 -01", "2016-01-04", 3),
+    (" 2016-03-08 ", "2016-03-11T08:00", 3),
     ("2016", "2016-01-03", 2),
     ("2017-02-30", "2017-03-02", None),
     ("junk", "2016-01-01", None),
@@ -105,7 +106,7 @@ def test_strict_dates_clamp_to_month_end(spark):
     assert [r[0] for r in df.select(dates.idle_days_strict()).collect()] == [1, 1]
 
 
-@pytest.mark.parametrize("bad", ["2016-1-5", "2016-10-21 10:00:00", None, "2016-13-01", "junk"])
+@pytest.mark.parametrize("bad", ["2016-1-5", "2016-03-08 10:00:00", "2016-03-08\n", None, "2016-13-01", "junk"])
 def test_strict_dates_fail_the_query(spark, bad):
     rows = [booking(1, "2016-01-01", "2016-01-02", 9), booking(2, bad, "2016-01-03", 9)]
     df = stays.idle_days_strict_report(bookings_df(spark, rows))
