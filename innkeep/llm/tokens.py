@@ -23,7 +23,7 @@ _WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x
 #: Pieces that a worker remembers; beyond that it starts afresh.  Each takes about 30 bytes.
 MOST_PIECES = 2_000_000
 #: Bytes of text encoded together.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 @cache
