@@ -21,14 +21,14 @@ EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 def meet_in_chunks(members: DataFrame, group: str, node: str, size: int) -> DataFrame:
     """Rows of groups with two members or more, with a column `meeting` for each two chunks that meet.
 
-    Needs a column `members` with the number of rows of the row's group.
+    A column `own` has the number of the row's chunk.  Needs a column `members` with the number of rows of the row's group.
     """
     chunks = F.ceil(F.col("members") / size).cast("int")
     own = F.pmod(F.xxhash64(F.lit("chunk"), node), chunks).cast("int")
     other = F.explode(F.sequence(F.lit(0), chunks - 1))
     return (members.where("members > 1").withColumns({"own": own, "other": other})
             .withColumn("meeting", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-            .drop("own", "other", "members"))
+            .drop("other", "members"))
 
 
 def together(rows: DataFrame, column: str = "meeting") -> DataFrame:
@@ -72,6 +72,17 @@ def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def parents(n: int, own: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n nodes, one that it is connected to over the links a-b, or itself; together a forest.
+
+    Nodes are first joined within their own chunk.  If nodes are in the same order wherever the chunk
+    meets others, those edges are the same each time, so a large group does not pile up new ones.
+    """
+    same = own[a] == own[b]
+    near = forest(n, a[same], b[same])
+    return np.where(near != np.arange(n), near, forest(n, near[a], near[b]))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and component, the smallest node it reaches, for every node on an edge a-b.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.graph import EDGES, components, forest, meet_in_chunks, together, whole_runs, with_members
+from innkeep.llm.graph import EDGES, components, meet_in_chunks, parents, together, whole_runs, with_members
 from innkeep.llm.sketch import frequent
 from innkeep.llm.tables import batch, keep
 from innkeep.llm.words import LOWER, column, mix, slices, windows, words_of
@@ -89,7 +89,8 @@ def _plausible(nodes: DataFrame, percent: int) -> DataFrame:
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_runs(batches):
-            meeting, node, size = (column(rows, c).to_numpy() for c in ("meeting", "node", "n_shingles"))
+            rows = rows.sort_by([("meeting", "ascending"), ("node", "ascending")])
+            meeting, own, node, size = (column(rows, c).to_numpy() for c in ("meeting", "own", "node", "n_shingles"))
             signed = np.frombuffer(b"".join(column(rows, "signature").to_pylist()), np.uint8).reshape(len(node), -1)
             pairs = [np.zeros((2, 0), dtype=np.int64)]
             for apart in range(1, len(node)):
@@ -102,13 +103,13 @@ def _plausible(nodes: DataFrame, percent: int) -> DataFrame:
                 alike = (signed[a] == signed[b]).mean(axis=1) >= least
                 pairs.append(np.stack([a[alike], b[alike]]))
             a, b = np.concatenate(pairs, axis=1)
-            label = forest(len(node), a, b)
+            label = parents(len(node), own, a, b)
             linked = np.flatnonzero(label != np.arange(len(node)))
             yield batch(EDGES, node[linked], node[label[linked]])
 
     buckets = with_members(nodes.select("node", F.explode("bands").alias("band")), "band")
     meetings = meet_in_chunks(buckets, "band", "node", CHUNK).join(nodes.select("node", "n_shingles", "signature"), "node")
-    return together(meetings.select("meeting", "node", "n_shingles", "signature")).mapInArrow(edges, "a long, b long")
+    return together(meetings.select("meeting", "own", "node", "n_shingles", "signature")).mapInArrow(edges, "a long, b long")
 
 
 def _similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,19 +149,20 @@ def _links(groups: DataFrame, documents: DataFrame, size: int, percent: int) ->
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_runs(batches):
-            meeting, node = column(rows, "meeting").to_numpy(), column(rows, "node").to_numpy()
+            rows = rows.sort_by([("meeting", "ascending"), ("node", "ascending")])
+            meeting, own, node = (column(rows, c).to_numpy() for c in ("meeting", "own", "node"))
             found = [np.frombuffer(s, np.uint64) for s in column(rows, "shingles").to_pylist()]
             cuts = np.flatnonzero(np.r_[True, np.diff(meeting) != 0, True])
             for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-                label = forest(stop - start, *_similar(found[start:stop], percent)) + start
+                label = parents(stop - start, own[start:stop], *_similar(found[start:stop], percent)) + start
                 linked = np.flatnonzero(label != np.arange(start, stop)) + start
                 if len(linked):
                     yield batch(EDGES, node[linked], node[label[linked - start]])
 
     full = (documents.select("text").mapInArrow(sets, "node long, shingles binary")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    meetings = meet_in_chunks(with_members(groups, "component"), "component", "node", CHUNK).select("meeting", "node")
-    return together(meetings.join(full, "node").select("meeting", "node", "shingles")).mapInArrow(edges, "a long, b long")
+    meetings = meet_in_chunks(with_members(groups, "component"), "component", "node", CHUNK).select("meeting", "own", "node")
+    return together(meetings.join(full, "node").select("meeting", "own", "node", "shingles")).mapInArrow(edges, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
