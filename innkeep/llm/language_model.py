@@ -145,7 +145,7 @@ def vocabulary(training: DataFrame) -> tuple[int, int]:
     return tokens or 0, distinct
 
 
-def score_texts(documents: DataFrame, held_out: Column, order: int = 2, at_least: int = 4) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least: int = 1) -> DataFrame:
     """Score every text with a model learned from the documents that aren't `held_out`.
 
     The model holds all words and every longer n-gram, up to `order`, that training texts hold
@@ -168,7 +168,8 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 2, at_least
             words = with_end(words_of(part["text"]))
             yield from (windows(words, size).hashes for size in range(2, order + 1))
 
-    sketch = frequent(training, longer_grams, (order - 1) * megabytes * 1e6 / _BYTES_A_WORD, at_least)
+    # A sketch spares questions about rare n-grams; a model that holds all of them needs none.
+    sketch = frequent(training, longer_grams, (order - 1) * megabytes * 1e6 / _BYTES_A_WORD, at_least) if at_least > 1 else None
     shared = documents.sparkSession.sparkContext.broadcast(sketch)
 
     def questions(rows: pa.Table, words: Words) -> tuple[np.ndarray, ...]:
@@ -182,7 +183,7 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 2, at_least
             hashes, start = _starts(words, size)
             here = np.zeros(len(words.hashes), dtype=np.uint64)
             here[start] = hashes
-            if size > 1:
+            if size > 1 and at_least > 1:
                 maybe = shared.value.may_contain(hashes)
                 hashes, start = hashes[maybe], start[maybe]
             gram, first, which = np.unique(hashes, return_index=True, return_inverse=True)

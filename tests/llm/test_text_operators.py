@@ -160,6 +160,18 @@ def test_model_is_a_distribution(spark):
     assert score[1005].base_score == pytest.approx(np.log10(alone["zz"] * alone["END"]))
 
 
+def test_scores_use_triples_seen_once(spark):
+    rows = [(1, "red fox ran"), (2, "old fox sat"), (3, "red fox ran"), (4, "red fox sat")]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 2)
+    score = {r.doc_id: r.score for r in found.collect()}
+    once, twice = 1.5 / 11.5, 2.5 / 11.5  # words alone, of 8 tokens and half a count for each of 7
+    after_fox = 0.25 / 2 + 0.75 * once
+    end = 0.25 + 0.75 * (0.25 + 0.75 * (2.5 / 11.5))
+    begin = once * (0.25 + 0.75 * twice)
+    assert score[3] == pytest.approx(np.log10(begin * (0.25 + 0.75 * after_fox) * end))
+    assert score[4] == pytest.approx(np.log10(begin * 0.75 * after_fox * end))
+
+
 def test_scores_of_held_out_texts_improve(spark, sf001, documents, empty):
     found = queries.text_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert found[0] > found[1]
