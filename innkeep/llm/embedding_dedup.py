@@ -2,13 +2,13 @@
 
 An inverted multi-index cuts each vector in halves and quantises each half with its own codebook; the
 pairs of codewords form a grid of cells.  A vector looks for others in the cells nearest to it, visited
-in order of distance, as many as a sample needs to find its share of true neighbours.  Exact cosines
-decide.
+in order of distance, as many as a sample needs to find its share of true neighbours in the whole
+table.  Where the sample has too few neighbours to tell, every vector looks at all others of its label.
+Exact cosines decide.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,16 +21,18 @@ from innkeep.llm.graph import components, forest, together, whole_runs
 from innkeep.llm.tables import batch, keep
 from innkeep.llm.words import column
 
-#: Codewords for each half, vectors that codebooks and the number of visits are fitted on, and the
-#: share of true neighbours that visits must find among those.
+#: Codewords for each half, vectors that codebooks and the number of visits are fitted on, the share of
+#: their true neighbours that visits must find, and how many of them must have neighbours to measure that.
 CODEWORDS = 16
 SAMPLE = 6_000
 RECALL = 0.9999
+ENOUGH = 1_000
 #: Vectors of a cell, and vectors looking into it, that one task compares.
 CHUNK = 512
 
 _PROBES = pa.schema([("node", pa.int64()), ("label", pa.int64()), ("cell", pa.int32()), ("home", pa.int32()),
                      ("cells", pa.list_(pa.int32()))])
+_NEEDED = pa.schema([("node", pa.int64()), ("width", pa.int32()), ("visits", pa.int32()), ("n", pa.int64())])
 _FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
 
@@ -54,25 +56,6 @@ def _distances(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (rows ** 2).sum(axis=1)[:, None] - 2 * rows @ words.T + (words ** 2).sum(axis=1)
 
 
-def nearest_cells(first: np.ndarray, second: np.ndarray, visits: int) -> list[int]:
-    """The cells nearest to a vector, from its halves' distances to both codebooks.
-
-    Two sorted sequences are walked together: a cell comes up for a visit once those before it in its
-    row and column were visited.
-    """
-    by_first, by_second = np.argsort(first), np.argsort(second)
-    a, b, width = first[by_first].tolist(), second[by_second].tolist(), len(second)
-    queue, seen, out = [(a[0] + b[0], 0, 0)], {(0, 0)}, []
-    while queue and len(out) < visits:
-        _, i, j = heapq.heappop(queue)
-        out.append(int(by_first[i]) * width + int(by_second[j]))
-        for k, m in ((i + 1, j), (i, j + 1)):
-            if k < len(a) and m < width and (k, m) not in seen:
-                seen.add((k, m))
-                heapq.heappush(queue, (a[k] + b[m], k, m))
-    return out
-
-
 @dataclass(frozen=True)
 class MultiIndex:
     """Codebooks of the two halves, and how many cells each vector visits."""
@@ -81,27 +64,72 @@ class MultiIndex:
     second: np.ndarray
     visits: int
 
-    def cells(self, rows: np.ndarray) -> np.ndarray:
-        """Each vector's cells, its own first."""
+    def order(self, rows: np.ndarray) -> np.ndarray:
+        """All cells for each vector, the nearest first."""
         half = rows.shape[1] // 2
-        near = _distances(rows[:, :half], self.first), _distances(rows[:, half:], self.second)
-        return np.array([nearest_cells(a, b, self.visits) for a, b in zip(*near, strict=True)], dtype=np.int32)
+        first, second = _distances(rows[:, :half], self.first), _distances(rows[:, half:], self.second)
+        return np.argsort((first[:, :, None] + second[:, None, :]).reshape(len(rows), -1), axis=1, kind="stable")
+
+    def cells(self, rows: np.ndarray) -> np.ndarray:
+        """The cells that each vector visits, its own first."""
+        return self.order(rows)[:, :self.visits].astype(np.int32)
 
 
-def fit(rows: np.ndarray, least: float) -> MultiIndex:
-    """Fit codebooks, then the fewest visits that find RECALL of the pairs with a cosine of `least`."""
+def fit(rows: np.ndarray) -> MultiIndex:
+    """Fit codebooks; every cell is visited."""
     half = rows.shape[1] // 2
-    index = MultiIndex(codebook(rows[:, :half].copy(), CODEWORDS), codebook(rows[:, half:].copy(), CODEWORDS), 1)
-    most = len(index.first) * len(index.second)
-    cells = MultiIndex(index.first, index.second, min(most, 64)).cells(rows)
-    needed = np.zeros(most + 1, dtype=np.int64)  # by the number of visits that find a pair from either side
-    for start in range(0, len(rows), 1000):
-        a, b = np.nonzero(rows[start:start + 1000] @ rows.T >= least)
-        a, b = a[a + start < b] + start, b[a + start < b]
-        place = [np.where((hit := cells[x] == cells[y, :1]).any(axis=1), hit.argmax(axis=1) + 1, most) for x, y in ((a, b), (b, a))]
-        needed += np.bincount(np.minimum(*place), minlength=most + 1)
-    found = np.cumsum(needed)
-    return MultiIndex(index.first, index.second, max(2, int(np.searchsorted(found, RECALL * found[-1]))))
+    first, second = codebook(rows[:, :half].copy(), CODEWORDS), codebook(rows[:, half:].copy(), CODEWORDS)
+    return MultiIndex(first, second, len(first) * len(second))
+
+
+def with_visits(nodes: DataFrame, samples: dict[int, pa.Table], least: float) -> dict[int, MultiIndex]:
+    """An index for each length of vectors, with the fewest visits that find RECALL of a sample's neighbours.
+
+    The sampled vectors are compared with all of `nodes` that have their label.  Each one counts alike,
+    however many neighbours it has, so large groups don't hide what small ones miss.  With fewer than
+    ENOUGH that have any, the index is a single cell.
+    """
+    indexes = {width: fit(_matrix(column(sample, "embedding"))) for width, sample in samples.items()}
+    asking = {}
+    for width, sample in samples.items():
+        node, label, rows = column(sample, "node").to_numpy(), column(sample, "label").to_numpy(), _matrix(column(sample, "embedding"))
+        order = indexes[width].order(rows)
+        asking |= {one: (width, node[label == one], rows[label == one], order[label == one]) for one in np.unique(label)}
+    shared = nodes.sparkSession.sparkContext.broadcast((indexes, asking))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes, asking = shared.value
+        for found in (part.slice(at, 1000) for part in batches for at in range(0, part.num_rows, 1000)):
+            labels = found["label"].to_numpy()
+            for label in np.unique(labels):
+                if label not in asking:
+                    continue
+                width, node, rows, order = asking[label]
+                some = found.filter(pa.array(labels == label))
+                others = _matrix(some["embedding"])
+                close = (rows @ others.T >= least) & (node[:, None] != some["node"].to_numpy())
+                met = close.any(axis=0)
+                a, b = np.nonzero(close[:, met])
+                if len(a):
+                    theirs = indexes[width].order(others[met])
+                    # Either one may find the other: by the place of its cell in the order of visits.
+                    visits = np.minimum(np.argsort(order, axis=1)[a, theirs[b, 0]], np.argsort(theirs, axis=1)[b, order[a, 0]]) + 1
+                    pairs, n = np.unique(np.stack([a, visits]), axis=1, return_counts=True)
+                    yield batch(_NEEDED, node[pairs[0]], np.full(len(n), width), pairs[1], n)
+
+    needed = nodes.select("node", "label", "embedding").mapInArrow(compare, "node long, width int, visits int, n long").groupBy(
+        "width", "node", "visits").agg(F.sum("n").alias("n")).toArrow()
+    for width, index in indexes.items():
+        node, visits, n = (column(needed.filter(pa.array(column(needed, "width").to_numpy() == width)), c).to_numpy() for c in ("node", "visits", "n"))
+        askers, which = np.unique(node, return_inverse=True)
+        if len(askers) < ENOUGH:
+            half = width // 2
+            indexes[width] = MultiIndex(np.zeros((1, half)), np.zeros((1, width - half)), 1)
+        else:
+            share = n / np.bincount(which, weights=n)[which] / len(askers)
+            found = np.cumsum(np.bincount(visits, weights=share, minlength=index.visits + 1))
+            indexes[width] = MultiIndex(index.first, index.second, int(np.searchsorted(found, RECALL * found[-1])))
+    return indexes
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
@@ -123,12 +151,12 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
         F.count("*").alias("copies")), "vectors")
 
     total, widths = nodes.agg(F.count("*"), F.collect_set(F.size("embedding"))).first()
-    indexes = {}
+    samples = {}
     for width in widths:
-        sample = nodes.where(F.size("embedding") == width).select("embedding")
+        sample = nodes.where(F.size("embedding") == width).select("node", "label", "embedding")
         sample = sample.where(F.rand(11) < 2 * SAMPLE / total).limit(SAMPLE) if total > SAMPLE else sample
-        indexes[width] = fit(_matrix(column(sample.toArrow(), "embedding")), least)
-    shared = spark.sparkContext.broadcast(indexes)
+        samples[width] = sample.toArrow()
+    shared = spark.sparkContext.broadcast(with_visits(nodes, samples, least))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in batches:

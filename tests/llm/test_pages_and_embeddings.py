@@ -73,3 +73,18 @@ def test_near_vectors(spark, n):
                 reached = [low if r == high else r for r in reached]
     want = sorted((rows[i][0], links[i], rows[reached[i]][0], rows[i][0] == rows[reached[i]][0]) for i in range(len(rows)))
     assert sorted(map(tuple, embedding_dedup.near_vectors(frame).collect())) == want
+
+
+@pytest.mark.parametrize(("sample", "enough"), [(40, 1000), (800, 500)])
+def test_vectors_in_pairs_find_each_other(spark, monkeypatch, sample, enough):
+    """Few sampled vectors have their partner in the sample; with too few to measure, all are compared."""
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", sample)
+    monkeypatch.setattr(embedding_dedup, "ENOUGH", enough, raising=False)
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=(1000, 64))
+    other = one + rng.normal(size=one.shape) * 0.33
+    cosine = (one * other).sum(axis=1) / np.linalg.norm(one, axis=1) / np.linalg.norm(other, axis=1)
+    rows = [(2 * i + k, v[i].tolist(), i % 2) for i in np.flatnonzero(cosine > 0.931).tolist() for k, v in enumerate((one, other))]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    linked = found.where("n_links = 1 AND component_id = vec_id - vec_id % 2").count()
+    assert len(rows) > 1500 and linked >= (1 if sample < enough else 0.99) * len(rows)
