@@ -150,9 +150,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
         F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.min("vec_id").alias("low"),
         F.count("*").alias("copies")), "vectors")
 
-    total, widths = nodes.agg(F.count("*"), F.collect_set(F.size("embedding"))).first()
     samples = {}
-    for width in widths:
+    for width, total in nodes.groupBy(F.size("embedding")).count().collect():
         sample = nodes.where(F.size("embedding") == width).select("node", "label", "embedding")
         sample = sample.where(F.rand(11) < 2 * SAMPLE / total).limit(SAMPLE) if total > SAMPLE else sample
         samples[width] = sample.toArrow()

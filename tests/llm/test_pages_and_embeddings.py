@@ -88,3 +88,12 @@ def test_vectors_in_pairs_find_each_other(spark, monkeypatch, sample, enough):
     found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
     linked = found.where("n_links = 1 AND component_id = vec_id - vec_id % 2").count()
     assert len(rows) > 1500 and linked >= (1 if sample < enough else 0.99) * len(rows)
+
+
+def test_rare_lengths_among_many_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", 10)
+    many = np.random.default_rng(6).normal(size=(1000, 64))
+    rows = [(1000 + i, v.tolist()) for i, v in enumerate(many)] + [(10 * n + k, [float(k)] * n) for n in range(2, 12) for k in (1, 2)]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 AS label"))
+    rare = found.where("vec_id < 1000").collect()
+    assert len(rare) == 20 and all(r.n_links == 1 and r.component_id == r.vec_id // 10 * 10 + 1 for r in rare)
