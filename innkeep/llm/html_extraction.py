@@ -1,16 +1,16 @@
 """Takes the main text out of web pages by working out the template that a host's pages share.
 
-Page elements are tokens, told apart by where they nest.  Tokens that occur equally often on each of a
-host's pages have the same occurrence vector and form a class.  A class whose tokens occur once on each
-of its pages is part of the template.  Its elements nest, and the innermost one that still holds the
-bulk of the text is the slot of the article; what lies around it, and any menu, advert or form within,
-is left out.
+A page's article element is its main text.  On a page without one, it is all text but the template's:
+what an element holds on most of the host's pages that have it.  Elements are told apart by where they
+nest.  Menus, adverts, forms and the like are left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from innkeep.llm.tables import batch, keep, without
 from innkeep.llm.words import column
 
-#: The share of a class's text that its article slot holds at least.
-BULK = 0.8
+#: Pages that must repeat an element's text for it to be the template's.
+REPEATED = 3
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -38,16 +38,27 @@ _ENDS = {**dict.fromkeys("address article aside blockquote details div dl fields
          "li": frozenset(["li", "p"]), "dt": frozenset(["dt", "dd", "p"]), "dd": frozenset(["dt", "dd", "p"]),
          "tr": frozenset(["tr", "td", "th", "p"]), "td": frozenset(["td", "th", "p"]), "th": frozenset(["td", "th", "p"]),
          "option": frozenset(["option"])}
-#: Elements that never hold an article's text, and words in names of elements that don't.
-_ASIDE = frozenset("head nav header footer aside form menu button select dialog".split())
+#: Elements that never hold an article's text, others that hardly ever do, and words in names of elements that don't.
+_NEVER = frozenset("head nav menu button select".split())
+_ASIDE = frozenset("header footer aside form dialog".split()) | _NEVER
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo "
     "cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice "
     "notices notification overlay pagination popup promo promoted recommended related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
-_TOKENS = pa.schema([("host", pa.string()), ("page", pa.int64()), ("element", pa.string()), ("times", pa.int64()),
-                     ("chars", pa.int64())])
+_SEEN = pa.schema([("page", pa.int64()), ("element", pa.int64()), ("content", pa.int64())])
+
+
+@dataclass(frozen=True)
+class Block:
+    """A text block, the element it lies in, the outermost article element around it (0: none), and
+    the elements around it that look to be beside the article."""
+
+    element: str
+    text: str
+    article: int
+    asides: tuple[int, ...]
 
 
 def _aside(tag: str, attributes: str) -> tuple[bool, str]:
@@ -56,28 +67,28 @@ def _aside(tag: str, attributes: str) -> tuple[bool, str]:
     return tag in _ASIDE or bool(names and tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(_WORD.findall(names))), names
 
 
-def read_page(html: str) -> tuple[dict[str, int], list[tuple[str, str]]]:
-    """How often each element opens, by its nesting, and the text blocks outside menus and the like.
+def read_page(html: str) -> list[Block]:
+    """The text blocks of a page, without those in menus.
 
-    Each block comes with the element it lies in.  Character references are decoded, white space is
-    one space, and empty blocks are left out.  Markup may be broken: what closes nothing is ignored,
-    and what is never closed ends with its container.
+    Character references are decoded, white space is one space, and empty blocks are left out.  Markup
+    may be broken: what closes nothing is ignored, and what is never closed ends with its container.
     """
-    opened: dict[str, int] = {}
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, nesting, whether it is beside the article
+    blocks: list[Block] = []
+    stack: list[tuple[str, str, int, tuple[int, ...], bool]] = [("", "", 0, (), False)]  # tag, nesting, article, asides, in a menu
     text: list[str] = []
+    opened = 0
 
     def flush() -> None:
         if text:
             joined = " ".join("".join(text).split())
             if joined:
-                blocks.append((stack[-1][1], joined))
+                _, nesting, article, asides, _ = stack[-1]
+                blocks.append(Block(nesting, joined, article, asides))
             text.clear()
 
     at = 0
     while found := _TAG.search(html, at):
-        if found.start() > at and not stack[-1][2]:
+        if found.start() > at and not stack[-1][4]:
             text.append(unescape(html[at:found.start()]))
         at = found.end()
         closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
@@ -92,11 +103,13 @@ def read_page(html: str) -> tuple[dict[str, int], list[tuple[str, str]]]:
         if tag not in _INLINE:
             flush()
         if closing:
-            if any(tag == held for held, _, _ in stack):
+            if any(tag == held for held, *_ in stack):
                 while stack[-1][0] != tag:
-                    if stack[-1][0] not in _INLINE:
+                    if stack[-1][0] not in _INLINE or len(stack[-1][3]) > len(stack[-2][3]):
                         flush()
                     stack.pop()
+                if len(stack[-1][3]) > len(stack[-2][3]):
+                    flush()
                 stack.pop()
             continue
         ends = _ENDS.get(tag)
@@ -110,17 +123,44 @@ def read_page(html: str) -> tuple[dict[str, int], list[tuple[str, str]]]:
         if tag in _VOID or attributes.endswith("/") and tag in _INLINE:
             continue
         aside, names = _aside(tag, attributes)
-        _, nesting, within = stack[-1]
+        _, nesting, article, asides, menu = stack[-1]
+        opened += 1
         if tag not in _LEAF:
             nesting = f"{nesting}>{tag}{'.' + names if names else ''}"
-            opened[nesting] = opened.get(nesting, 0) + 1
-        if aside and not within:
+        if aside:
             flush()
-        stack.append((tag, nesting, within or aside))
-    if not stack[-1][2]:
+            asides = (*asides, opened)
+        if tag == "article" and not article:
+            article = opened
+        stack.append((tag, nesting, article, asides, menu or tag in _NEVER))
+    if not stack[-1][4]:
         text.append(unescape(html[at:]))
     flush()
-    return opened, blocks
+    return blocks
+
+
+def without_asides(blocks: list[Block]) -> list[Block]:
+    """Blocks that aren't beside the article."""
+    return [b for b in blocks if not b.asides]
+
+
+def in_article(blocks: list[Block]) -> list[Block] | None:
+    """The blocks of a page's only article element, if it holds at least half of the text."""
+    articles = {b.article for b in blocks} - {0}
+    inside = [b for b in blocks if b.article]
+    return inside if len(articles) == 1 and 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in blocks) else None
+
+
+def _number(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def contents(host: str, blocks: list[Block]) -> dict[str, tuple[int, int]]:
+    """Numbers for each element of a host's page, and for the element with the text right in it."""
+    texts: dict[str, list[str]] = {}
+    for b in blocks:
+        texts.setdefault(b.element, []).append(b.text)
+    return {element: (_number(host, element), _number(host, element, *found)) for element, found in texts.items()}
 
 
 def host_of(url: Column) -> Column:
@@ -129,53 +169,37 @@ def host_of(url: Column) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """host and slots: for each class of each host's tokens, the element that holds the article."""
+    """page and template: the numbers of a page's elements whose text is the template's.
+
+    Only pages whose article element doesn't settle their text are looked at.
+    """
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out = []
             for host, page, html in zip(*(column(rows, c).to_pylist() for c in ("host", "page", "html")), strict=True):
-                opened, blocks = read_page(html or "")
-                chars = dict.fromkeys(opened, 0)
-                for nesting, text in blocks:
-                    while nesting:
-                        chars[nesting] += len(text)
-                        nesting = nesting.rpartition(">")[0]
-                out += [(host, page, element, times, chars[element]) for element, times in opened.items()]
+                blocks = without_asides(read_page(html or ""))
+                if in_article(blocks) is None:
+                    out += [(page, *numbers) for numbers in contents(host, blocks).values()]
             if out:
-                yield batch(_TOKENS, *zip(*out, strict=True))
-
-    seen = pages.select("host", F.xxhash64("page_id", "url", F.length("html")).alias("page"), "html").mapInArrow(
-        tokens, "host string, page long, element string, times long, chars long")
-    # The sum of times * hash over all pages stands for the occurrence vector: equal vectors, equal sums.
-    vectors = seen.groupBy("host", "element").agg(
-        F.sum(F.col("times") * F.pmod("page", F.lit(1 << 40)).cast("decimal(38,0)")).alias("vector"),
-        F.count("*").alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"))
-    kind = (F.when(F.col("element").rlike(r">article[^>]*$"), 2)
-            .when(F.col("element").rlike(r">(main|[^>]*\barticle[-_ ]?body\b)[^>]*$"), 1).otherwise(0))
-    once = vectors.where("times = pages AND chars > 0")
-    bulk = once.groupBy("host", "vector").agg(F.max("chars").alias("most"))
-    depth = F.size(F.split("element", ">"))
-    slots = (once.join(bulk, ["host", "vector"]).where((kind > 0) | (F.col("chars") >= BULK * F.col("most")))
-             .groupBy("host", "vector").agg(F.max(F.struct(kind.alias("kind"), depth.alias("depth"), "element")).alias("slot")))
-    return slots.groupBy("host").agg(F.sort_array(F.collect_set("slot"), asc=False).alias("slots"))
-
-
-def article(html: str | None, slots: list[dict]) -> str:
-    """A page's blocks in its article slot, one on each line.
-
-    The slot is the page's innermost article element, or else the innermost that holds the bulk of its
-    text; a page with none of its host's slots gives all blocks that aren't beside the article.
-    """
-    opened, blocks = read_page(html or "")
-    total = sum(len(text) for _, text in blocks)
-    for slot in slots or []:
-        element = slot["element"]
-        if element in opened:
-            inside = [text for nesting, text in blocks if nesting == element or nesting.startswith(element + ">")]
-            if slot["kind"] == 2 or sum(map(len, inside)) >= BULK * total:
-                return "\n".join(inside)
-    return "\n".join(text for _, text in blocks)
+                yield batch(_SEEN, *zip(*out, strict=True))
+
+    seen = keep(pages.mapInArrow(read, "page long, element long, content long").distinct(), "elements")
+    same = seen.groupBy("element", "content").agg(F.count("*").alias("same"))
+    every = same.groupBy("element").agg(F.sum("same").alias("pages"))
+    repeated = same.where(F.col("same") >= REPEATED).join(every, "element").where("2 * same > pages").select("content")
+    return seen.join(repeated, "content").groupBy("page").agg(F.collect_list("content").alias("template"))
+
+
+def article(host: str, html: str | None, template: list[int] | None) -> str:
+    """A page's main text, one block on each line; a page that is all template keeps its text."""
+    blocks = without_asides(read_page(html or ""))
+    found = in_article(blocks)
+    if found is None:
+        numbers, repeated = contents(host, blocks) if template else {}, set(template or ())
+        left = [b for b in blocks if not repeated or numbers[b.element][1] not in repeated] or blocks
+        found = in_article(left) or left
+    return "\n".join(b.text for b in found)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -184,14 +208,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     Pages without a host in their url form a group of their own.  A null or empty page has an empty
     text.  A column named text, in any case, gives way.
     """
-    rows = without(pages, ["text"]).withColumn("__host", host_of(F.col("url")))
-    found = keep(templates(rows.select("page_id", "url", "html", F.col("__host").alias("host"))), "templates")  # written, so that Spark knows its size when it joins
-    joined = rows.join(found.select(F.col("host").alias("__host"), F.col("slots").alias("__slots")), "__host", "left").drop("__host")
+    rows = without(pages, ["text"]).withColumn("__host", host_of(F.col("url"))).withColumn("__page", F.xxhash64("page_id", "url", "html"))
+    found = keep(templates(rows.select("html", F.col("__host").alias("host"), F.col("__page").alias("page"))), "templates")  # written, so that Spark knows its size when it joins
+    joined = rows.join(found.select(F.col("page").alias("__page"), F.col("template").alias("__template")), "__page", "left").drop("__page")
+    working = ["__host", "__template"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            texts = [article(*row) for row in zip(part["html"].to_pylist(), part["__slots"].to_pylist(), strict=True)]
-            kept = part.drop_columns(["__slots"])
+            texts = [article(*row) for row in zip(*(part[c].to_pylist() for c in ("__host", "html", "__template")), strict=True)]
+            kept = part.drop_columns(working)
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string())], names=[*kept.schema.names, "text"])
 
-    return joined.mapInArrow(extract, joined.drop("__slots").withColumn("text", F.lit("")).schema)
+    return joined.mapInArrow(extract, joined.drop(*working).withColumn("text", F.lit("")).schema)

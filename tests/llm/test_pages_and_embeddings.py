@@ -31,6 +31,20 @@ def test_article_text(spark):
     assert html_extraction.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def texts_of(spark, bodies: list[str]) -> list[str]:
+    """The main texts of pages of one host."""
+    rows = [(i, f"http://a.example/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = html_extraction.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_whole_text_with_and_without_an_article_element(spark):
+    long = "word " * 40 + "end"
+    plain = [f"<div class=top>Our site</div><div id=content><h1>Title {i}</h1><div class=entry>{i} {long}</div></div><div>Bye {i}</div>" for i in range(5)]
+    card = f"<article><p>{long}</p><article>Card</article></article>"
+    assert texts_of(spark, [*plain, card]) == [*(f"Title {i}\n{i} {long}\nBye {i}" for i in range(5)), f"{long}\nCard"]
+
+
 def test_urls(spark):
     urls = {1: "http://WWW.Example.net/en/1?x", 2: "https://example.net/de", 3: "http://example.net", 4: None, 5: "nothing",
             6: "http://my.example.com/de/#a", 7: "http://notexample.com/de/", 8: "https://x.org/fr/a?b#c", 9: "a://b://c/d",
