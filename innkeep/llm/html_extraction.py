@@ -2,12 +2,13 @@
 
 A page's article element is its main text.  On a page without one, it is all text but the template's:
 what an element holds on most of the host's pages that have it.  Elements are told apart by where they
-nest.  Menus, adverts, forms and the like are left out.
+nest.  Menus, adverts, forms and the like are left out, unless the page's main text lies in them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -140,8 +141,18 @@ def read_page(html: str) -> list[Block]:
 
 
 def without_asides(blocks: list[Block]) -> list[Block]:
-    """Blocks that aren't beside the article."""
-    return [b for b in blocks if not b.asides]
+    """Blocks that aren't beside the article.
+
+    A name or a tag alone doesn't tell: if no article element lies outside such elements, those around
+    the largest article element, or else around most of the text, count as any other.
+    """
+    around: tuple[int, ...] = ()
+    if not any(b.article and not b.asides for b in blocks):
+        chars: Counter[tuple[int, ...]] = Counter()
+        for b in [b for b in blocks if b.article] or blocks:
+            chars[b.asides] += len(b.text)
+        around = max(chars, key=chars.__getitem__, default=())
+    return [b for b in blocks if b.asides == around[:len(b.asides)]]
 
 
 def in_article(blocks: list[Block]) -> list[Block] | None:

@@ -45,6 +45,12 @@ def test_whole_text_with_and_without_an_article_element(spark):
     assert texts_of(spark, [*plain, card]) == [*(f"Title {i}\n{i} {long}\nBye {i}" for i in range(5)), f"{long}\nCard"]
 
 
+def test_names_alone_drop_no_article(spark):
+    inside = '<div class="sidebar">Links</div><article>Text of the page</article>'
+    bodies = [f'<div class="layout with-sidebar">{inside}</div>', f"<form>{inside}</form>", '<div class="no-sidebar"><p>All of the text</p></div>']
+    assert texts_of(spark, bodies) == ["Text of the page", "Text of the page", "All of the text"]
+
+
 def test_urls(spark):
     urls = {1: "http://WWW.Example.net/en/1?x", 2: "https://example.net/de", 3: "http://example.net", 4: None, 5: "nothing",
             6: "http://my.example.com/de/#a", 7: "http://notexample.com/de/", 8: "https://x.org/fr/a?b#c", 9: "a://b://c/d",
