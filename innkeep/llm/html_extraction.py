@@ -27,6 +27,7 @@ REPEATED = 3
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_NUMBER = re.compile(r"\d+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset("script style template noscript iframe object svg math canvas audio video textarea title".split())
@@ -127,7 +128,8 @@ def read_page(html: str) -> list[Block]:
         _, nesting, article, asides, menu = stack[-1]
         opened += 1
         if tag not in _LEAF:
-            nesting = f"{nesting}>{tag}{'.' + names if names else ''}"
+            # Numbers in names tell pages apart, not elements.
+            nesting = f"{nesting}>{tag}{'.' + _NUMBER.sub('', names) if names else ''}"
         if aside:
             flush()
             asides = (*asides, opened)

@@ -51,6 +51,14 @@ def test_names_alone_drop_no_article(spark):
     assert texts_of(spark, bodies) == ["Text of the page", "Text of the page", "All of the text"]
 
 
+def test_numbered_containers_share_a_template(spark):
+    bodies = [f'<div id="post-{i}"><div class=top>Our site</div><p>Text {i}</p></div>' for i in range(30)]
+    assert texts_of(spark, bodies) == [f"Text {i}" for i in range(30)]
+    rows = [(i, "a", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = html_extraction.templates(spark.createDataFrame(rows, "page long, host string, html string"))
+    assert {len(r.template) for r in found.collect()} == {1}
+
+
 def test_urls(spark):
     urls = {1: "http://WWW.Example.net/en/1?x", 2: "https://example.net/de", 3: "http://example.net", 4: None, 5: "nothing",
             6: "http://my.example.com/de/#a", 7: "http://notexample.com/de/", 8: "https://x.org/fr/a?b#c", 9: "a://b://c/d",
