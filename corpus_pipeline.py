@@ -18,7 +18,11 @@ CLEAR = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """Documents less the texts without letters, and the rare ones that three languages or more dispute.
+
+    A text in a language that no labelled document teaches stays, under the nearest language known:
+    scores compare the known languages with each other, and the better of two is always CLEAR.
+    """
     found = language_id.identify(docs, language_id.learn(docs))
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= CLEAR)).select(*docs.columns)
 
