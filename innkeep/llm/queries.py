@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import (decontamination, embedding_dedup, html_extraction, language_id, language_model, minhash, packing,
-                         substring_dedup, token_files, url_filter)
+from innkeep.llm import (collocations, decontamination, embedding_dedup, html_extraction, importance, language_id,
+                         language_model, minhash, packing, sharding, substring_dedup, token_files, url_filter)
 from innkeep.llm.tables import read
 from innkeep.session import work_path
 
@@ -93,3 +93,24 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def close_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """How many embeddings of the same label each one all but equals, and the first that links reach."""
     return embedding_dedup.near_vectors(read(spark, folder, "embeddings"), least=0.93)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard of 40 with nearly equal sizes, and its place there.
+
+    Sizes decide, so a further shard would move documents between all of them; `grown_shard` is null.
+    """
+    found = sharding.assign(read(spark, folder, "documents"), shards=40)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, folder, "documents"), at_least=10, within=50, most=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of one document in twenty, by how much its phrases are like those of the benchmark."""
+    weighted = importance.weigh(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return importance.draw(weighted, percent=5, least_words=20, seed=42).select("doc_id", "n_features", "weight", "score", "rank")

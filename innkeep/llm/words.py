@@ -82,21 +82,38 @@ def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return texts.buffers()[2][offsets[0]:offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
-def words_of(texts: pa.Array, table: bytes = LOWER) -> Words:
-    """Fingerprints of the words of each text, in order."""
-    data, offsets = text_bytes(texts)
-    raw = np.frombuffer(data.translate(table), dtype=np.uint8)
+def spans_of(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in bytes whose separators are spaces; no word runs on into the next text."""
     inside = np.zeros(len(raw) + 2, dtype=bool)
     np.not_equal(raw, 0x20, out=inside[1:-1])
     begins = inside[1:-1] & ~inside[:-2]
-    edges = offsets[(offsets > 0) & (offsets < len(raw))]  # a word never runs on into the next text
+    edges = offsets[(offsets > 0) & (offsets < len(raw))]
     begins[edges] = inside[1:-1][edges]
     ends = inside[1:-1] & ~inside[2:]
     ends[edges - 1] = inside[1:-1][edges - 1]
-    start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = _sums(_BYTE_VALUES[raw], BYTE_BASE)
-    hashes = mix((sums[stop] - sums[start]) * _powers(BYTE_BASE, len(raw) + 1)[1][start])
-    return Words(hashes, np.searchsorted(start, offsets))
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hashes_of(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Fingerprints of words, some bytes at a time: a long text takes little more room than a short one."""
+    out = np.empty(len(start), dtype=np.uint64)
+    at = 0
+    while at < len(start):
+        low = start[at]
+        to = max(at + 1, int(np.searchsorted(stop, low + CHUNK_BYTES, side="right")))
+        sums = _sums(_BYTE_VALUES[raw[low:stop[to - 1]]], BYTE_BASE)
+        first = start[at:to] - low
+        out[at:to] = mix((sums[stop[at:to] - low] - sums[first]) * _powers(BYTE_BASE, len(sums))[1][first])
+        at = to
+    return out
+
+
+def words_of(texts: pa.Array, table: bytes = LOWER) -> Words:
+    """Fingerprints of the words of each text, in order."""
+    data, offsets = text_bytes(texts)
+    raw = np.frombuffer(data.translate(table), dtype=np.uint8)
+    start, stop = spans_of(raw, offsets)
+    return Words(hashes_of(raw, start, stop), np.searchsorted(start, offsets))
 
 
 def pieces_of(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
