@@ -7,6 +7,7 @@ that it has met, by fingerprint, and passes only new ones to the tokenizer.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -21,14 +22,15 @@ from innkeep.llm.words import pieces_of, slices, text_bytes
 #: White space beyond ASCII can join a run of spaces, so texts that hold any are encoded whole.
 _WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 #: Pieces that a worker remembers; beyond that it starts afresh.  Each takes about 30 bytes.
-MOST_PIECES = 2_000_000
-#: Bytes of text encoded together.
-_CHUNK_BYTES = 2 << 20
+MOST_PIECES = 400_000
+#: Bytes of text encoded together, and pieces: the tokenizer's own record of a piece takes far more room than its ids.
+_CHUNK_BYTES, _TOGETHER = 1 << 20, 4096
 
 
 @cache
 def tokenizer(path: str):
     """The tokenizer of a file; a special token's name inside a text is ordinary text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already keep the cores busy
     from tokenizers import Tokenizer
 
     found = Tokenizer.from_file(path)
@@ -38,9 +40,12 @@ def tokenizer(path: str):
 
 def _encoded(path: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts one after another, and how many each has."""
-    ids = [found.ids for found in tokenizer(path).encode_batch_fast(texts, add_special_tokens=False)]
-    size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-    return np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(size.sum())), size
+    ids, size = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+    for at in range(0, len(texts), _TOGETHER):
+        found = [one.ids for one in tokenizer(path).encode_batch_fast(texts[at:at + _TOGETHER], add_special_tokens=False)]
+        size.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(size[-1].sum())))
+    return np.concatenate(ids), np.concatenate(size)
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:

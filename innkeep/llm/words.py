@@ -7,6 +7,8 @@ its bytes, mixed at the end.  Fingerprints depend only on the word, so they comp
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+if sys.platform == "linux" and hasattr(ctypes.CDLL(None), "mallopt"):
+    # Arrays of 1 MB or more go back to the system once freed; Spark keeps its Python workers for later stages.
+    ctypes.CDLL(None).mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
+
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 AS_WRITTEN = bytes(0x20 if b in SPACES else b for b in range(256))
 LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else AS_WRITTEN[b] for b in range(256))
