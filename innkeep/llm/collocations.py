@@ -30,6 +30,8 @@ _WORDS = bytes(0x20 if b == 0x0A else b for b in range(256))
 BUCKET_SUFFIXES, _GATHER = 1_000_000, 1_500_000
 #: Parts of fewer pointers are ordered all together at the end.
 SMALL = 256
+#: Parts that a language's phrases are ranked in first.
+PARTS = 64
 _LANG, _KEY = "__lang", "__key"
 
 
@@ -212,7 +214,10 @@ def collocations(documents: DataFrame, at_least: int = 10, within: int = 50, mos
     scored = two.union(three).withColumn("score", score("a", "l", "r")).withColumn("score2", score("a", "l2", "r2"))
     second = F.col("score2") < F.col("score")
     cut = scored.select("lang", "phrase", "a", *(F.when(second, F.col(f"{c}2")).otherwise(F.col(c)).alias(c) for c in ("l", "r", "score")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = cut.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Each of a language's parts is cut first, so that no task ranks more than `most` phrases from each.
+    best = cut.withColumn(_KEY, F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in (["lang", _KEY], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     total = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
