@@ -23,9 +23,13 @@ HOTEL_JSON_SCHEMA = T.StructType(
 # Fields a strict reader requires besides the id; Address may be missing.
 REQUIRED_HOTEL_KEYS = ("Name", "Country", "City", "Latitude", "Longitude", "Geohash")
 
-# A number with a fraction or an exponent outside of quotes.
+# A number with a fraction or an exponent, outside of quotes or after a colon inside them.
 UNQUOTED_NUMBER = r":\s*-?[0-9]+(\.|[eE])"
 
+# The next JSON number outside of strings (group 2) and all that stands before it (group 1).
+NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])")
+
 # Precision used to read an id as an exact decimal before checking it is whole.
 _ID_DECIMAL = "decimal(38,18)"
 
@@ -37,26 +41,21 @@ def message_text(value="value") -> Column:
 
 def is_json_object(text) -> Column:
     """True when the text is one well-formed JSON object, false otherwise, null for null."""
-    t = as_column(text)
-    return F.when(t.isNotNull(), F.coalesce((F.size(_objects(t)) == 1) & F.ltrim(t).startswith("{"), F.lit(False)))
-
-
-def _objects(text: Column) -> Column:
-    """The text read as the only member of an array, so that nothing may follow the object."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(HOTEL_JSON_SCHEMA),
-                       {"allowSingleQuotes": "false"})
+    return F.when(as_column(text).isNotNull(), hotel_json(text).isNotNull())
 
 
 def hotel_json(text) -> Column:
-    """The hotel's JSON fields as a struct of text, keyed by their JSON names."""
-    found = _objects(as_column(text))
-    return F.when(F.size(found) == 1, found[0])
+    """The hotel's JSON fields as a struct of text, keyed by their JSON names; null unless the text is one object.
 
-
-def _field(text: Column, parsed: Column, key: str) -> Column:
-    """A field as text; a JSON number as it is written, which the parser would change (``41.50``)."""
-    number = F.regexp_extract(text, rf'(?<!\\)"{key}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
-    return F.when(parsed[key].isNotNull() & text.rlike(UNQUOTED_NUMBER) & (number != ""), number).otherwise(parsed[key])
+    The parser would change how a number is written (``41.50``, ``1E2``), so numbers are quoted first.  It also
+    ignores what follows a complete value, so the text is read as a member of an object that ends behind it.
+    """
+    t = as_column(text)
+    quoted = F.when(t.rlike(UNQUOTED_NUMBER), F.regexp_replace(t, NEXT_NUMBER, '$1"$2"')).otherwise(t)
+    found = F.from_json(F.concat(F.lit('{"hotel":'), quoted, F.lit(',"complete":true}')),
+                        T.StructType([T.StructField("hotel", HOTEL_JSON_SCHEMA), T.StructField("complete", T.BooleanType())]),
+                        {"allowSingleQuotes": "false"})
+    return F.when(found["complete"], found["hotel"])
 
 
 def exact_id(raw) -> Column:
@@ -86,7 +85,7 @@ def parse_hotel_messages(df: DataFrame, text: str, keep: list[str]) -> DataFrame
     fields only for an object.  The JSON is parsed once per row in its own
     projection; the fields are then read from the parsed struct.
     """
-    parsed = df.select(*keep, as_column(text).alias("_t"), hotel_json(text).alias("_j"))
-    cols = [exact_id(_field(F.col("_t"), F.col("_j"), HOTEL_JSON_KEYS["id"])).alias("id")]
-    cols += [_field(F.col("_t"), F.col("_j"), HOTEL_JSON_KEYS[name]).alias(name) for name in HOTEL_FIELDS]
+    parsed = df.select(*keep, hotel_json(text).alias("_j"))
+    cols = [exact_id(F.col("_j")[HOTEL_JSON_KEYS["id"]]).alias("id")]
+    cols += [F.col("_j")[HOTEL_JSON_KEYS[name]].alias(name) for name in HOTEL_FIELDS]
     return parsed.select(*keep, *cols)

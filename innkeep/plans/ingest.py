@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +63,7 @@ def restart_hotel_ingest_job(spark: SparkSession, messages: DataFrame, commits:
     then offset), or at its earliest record without one; a commit before the
     earliest retained record starts there.  Where each partition ends is settled
     first, so that records arriving meanwhile are left to the next run.  The rows
-    go to a folder of ``target`` named for the offsets read from, beside those of
+    go to a folder of ``target`` named by a digest of the offsets read from, beside those of
     earlier runs: a repeated run replaces only its own.  Then one new commit per
     partition, one past its last offset, is appended to ``commit_log``.  Returns
     the rows of this run; ``spark.read.parquet(target)`` has those of all runs.
@@ -73,7 +75,8 @@ def restart_hotel_ingest_job(spark: SparkSession, messages: DataFrame, commits:
     starts = committed_offsets(commits, group, topic)
     settled = read_topic(recs, topic, ending=ends, partitions=sorted(ends))
     directory, _ = _split_messages(settled)
-    run = f"{target}/from=" + ("_".join(f"{p}-{o}" for p, o in sorted(starts.items())) or "earliest")
+    read_from = json.dumps(sorted(starts.items()))  # as long as the topic has partitions, so only its digest is a name
+    run = f"{target}/from={hashlib.sha256(read_from.encode()).hexdigest()[:16]}"
     directory.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(run)
     new = spark.createDataFrame(sorted(ends.items()), "partition int, last bigint")
     next_commits(new.select("partition", (F.col("last") - 1).alias("offset")), group, topic,

@@ -187,3 +187,23 @@ def test_messages_are_read_exactly(spark, text, id, latitude):
     """Made-up messages: numbers stay as written, and only one whole JSON object is a hotel."""
     row = directory.parse_hotels(messages_df(spark, [record(text)])).first()
     assert (row["id"], row["latitude"]) == (id, latitude)
+
+
+@pytest.mark.parametrize("text,id,latitude", [
+    # Made-up messages; several are deliberately not one JSON object, or hold numbers written unusually.
+    ('{"Id":"6"}]x', None, None), ('{"Id":"6"}}x', None, None), ('{"Id":"6"}{"Id":"7"}', None, None),
+    ('{"X":{"Latitude":1.5},"Id":"6","Latitude":"41.50"}', 6, "41.50"),
+    ('{"X":"\\"Latitude\\": 1.5,","Id":6,"Latitude":41.50}', 6, "41.50"),
+    ('\n\t {"Id":"6","Latitude":4.0e1} \r\n', 6, "4.0e1"), ('{"Id":007.5,"Latitude":"1"}', None, None),
+    ('{"Id":12345678901234567.0,"Latitude":-0.10}', 12345678901234567, "-0.10"),
+])
+def test_unusual_messages(spark, text, id, latitude):
+    row = directory.parse_hotels(messages_df(spark, [record(text)])).first()
+    assert (row["id"], row["latitude"]) == (id, latitude)
+
+
+def test_ids_written_as_numbers_keep_their_literal(spark):
+    recs = [record('{"Id":1E2}', offset=0), record('{"Id":12345678901234567.0}', offset=1), record('\n{"Id":"5"}', offset=2)]
+    rows = directory.normalize_hotel_id(messages_df(spark, recs)).orderBy("offset").collect()
+    assert [(r["raw_id"], r["id"]) for r in rows] == [("1E2", 100), ("12345678901234567.0", 12345678901234567), ("5", 5)]
+    assert directory.quarantine_hotel_messages(messages_df(spark, recs)).where("reason = 'not_json'").count() == 0

@@ -78,3 +78,11 @@ def test_restarts_on_one_target_keep_earlier_hotels(spark, scratch):
     ingest.restart_hotel_ingest_job(spark, messages_df(spark, [early, late]), spark.read.parquet(f"{scratch}/log"),
                                     f"{scratch}/d", f"{scratch}/log2")
     assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/d").select("id").collect()) == [1, 2]
+
+
+def test_restart_with_many_partitions(spark, scratch):
+    recs = [record(hotel_json(str(p)), partition=p, offset=o) for p in range(200) for o in (10**12, 10**12 + 1)]
+    commits = spark.createDataFrame(
+        [("hotel-loader", "hotel-directory", p, 10**12 + 1, dt.datetime(2017, 1, 1), None) for p in range(200)], COMMIT_DDL)
+    out = ingest.restart_hotel_ingest_job(spark, messages_df(spark, recs), commits, f"{scratch}/d", f"{scratch}/log")
+    assert out.count() == 200 and spark.read.parquet(f"{scratch}/log").count() == 200
