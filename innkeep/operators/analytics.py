@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions import dates
@@ -119,6 +119,23 @@ def hotel_night_occupancy(stays: DataFrame, max_nights: int = 366) -> DataFrame:
     return nights.groupBy("hotel_id", "night").agg(F.sum("_n").alias("stays"))
 
 
+def hotel_idle_periods(stays: DataFrame, max_nights: int = 366) -> DataFrame:
+    """Periods without a stay between two stays of a hotel: first and last night, and their number.
+
+    A stay of 1 to ``max_nights`` nights covers its check-in night up to the night before
+    check-out.  Stays are walked in order of check-in against the latest check-out so far, never spread
+    into nights.  Only the longest stay of each hotel and check-in date matters, so a hotel
+    has at most one row per calendar day there, however many bookings it has.
+    """
+    longest = (stays.where((F.col("idle_days") >= 1) & (F.col("idle_days") <= max_nights))
+               .groupBy("hotel_id", dates.lenient_date("srch_ci").alias("ci")).agg(F.max("idle_days").alias("days")))
+    before = Window.partitionBy("hotel_id").orderBy("ci").rowsBetween(Window.unboundedPreceding, -1)
+    empty_from = F.max(F.date_add("ci", F.col("days"))).over(before)
+    return (longest.withColumn("first_night", empty_from).where(F.col("ci") > F.col("first_night"))
+            .select("hotel_id", "first_night", F.date_sub("ci", 1).alias("last_night"),
+                    F.datediff("ci", "first_night").alias("nights")))
+
+
 def valid_count_by_hotel_year(valid: DataFrame) -> DataFrame:
     """Distinct valid stays per hotel and check-in year (null year its own group).
 

@@ -20,6 +20,8 @@ from innkeep.functions.hotels import (
     message_text,
     parse_hotel_messages,
 )
+from innkeep.operators.skew import ROWS_PER_TASK
+from innkeep.operators.timeline import as_of, with_next_time
 from innkeep.schemas import HOTEL_COLUMNS, HOTEL_FIELDS, HOTEL_JSON_KEYS
 from innkeep.sources.topic import read_topic
 
@@ -75,27 +77,64 @@ def quarantine_hotel_messages(messages: DataFrame, topic: str = DIRECTORY_TOPIC)
             .where(F.col("reason").isNotNull()))
 
 
+def hotel_events(messages: DataFrame, topic: str = DIRECTORY_TOPIC) -> DataFrame:
+    """Versions and keyed removals of hotels from topic records (batch or stream).
+
+    A version is a message with a usable id.  A tombstone removes the hotel whose id
+    is its key read as a number; one with a null key removes nothing.
+    """
+    keep = ["partition", "offset", "timestamp", "removed", "removal_id"]
+    recs = messages.where(F.col("topic") == topic).select(
+        "partition", "offset", "timestamp", F.col("value").isNull().alias("removed"),
+        exact_id(F.col("key").cast("string")).alias("removal_id"),
+        message_text("value").alias("text"))
+    parsed = parse_hotel_messages(recs, "text", keep)
+    removed = F.col("removed")
+    return (parsed.select(F.when(removed, F.col("removal_id")).otherwise(F.col("id")).alias("id"),
+                          *[F.when(~removed, F.col(n)).alias(n) for n in HOTEL_FIELDS],
+                          "partition", "offset", "timestamp", "removed")
+            .where(F.col("id").isNotNull()))
+
+
 def latest_hotel_versions(messages: DataFrame, topic: str = DIRECTORY_TOPIC) -> DataFrame:
     """The current directory: the latest record of each id, removals left out.
 
-    A tombstone removes the hotel whose id is its key read as a number; one
-    with a null key removes nothing.  The latest record has the largest
-    timestamp, then partition, then offset.  This is one aggregate keyed by
-    id with partial aggregation, the batch form of a compacted topic.
+    The latest record has the largest timestamp, then partition, then offset.  This is
+    one aggregate keyed by id with partial aggregation, the batch form of a compacted topic.
+    """
+    return latest_by_id(hotel_events(read_topic(messages, topic), topic))
+
+
+def hotel_history(messages: DataFrame, topic: str = DIRECTORY_TOPIC,
+                  rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each published version with the period in which it was in force.
+
+    A version is in force from its own timestamp until that of the id's next record,
+    version or removal; ``valid_to`` is null for the current one.  Of two records with one
+    timestamp, the earlier was never in force and has an empty period.
+    """
+    events = hotel_events(read_topic(messages, topic), topic)
+    periods = with_next_time(events, "id", "timestamp", ["partition", "offset"], "valid_to", rows_per_task)
+    return (periods.where(~F.col("removed"))
+            .select("partition", "offset", *HOTEL_COLUMNS, F.col("timestamp").alias("valid_from"), "valid_to"))
+
+
+def details_at_search(bookings: DataFrame, messages: DataFrame, topic: str = DIRECTORY_TOPIC,
+                      rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each booking row with the hotel details in force when the user searched.
+
+    One row per booking row, repeats kept, however often its hotel was published.  The
+    details are null where no version was in force at the search time (read as UTC) or the
+    time is unreadable.
     """
-    recs = read_topic(messages, topic)
-    texts = (recs.where(F.col("value").isNotNull())
-             .select("partition", "offset", "timestamp", message_text("value").alias("text")))
-    versions = (parse_hotel_messages(texts, "text", ["partition", "offset", "timestamp"])
-                .where(F.col("id").isNotNull())
-                .withColumn("removed", F.lit(False)))
-    removals = (recs.where(F.col("value").isNull())
-                .select("partition", "offset", "timestamp",
-                        exact_id(F.col("key").cast("string")).alias("id"),
-                        *[F.lit(None).cast("string").alias(f) for f in HOTEL_FIELDS])
-                .where(F.col("id").isNotNull())
-                .withColumn("removed", F.lit(True)))
-    return latest_by_id(versions.unionByName(removals))
+    searched = F.try_to_timestamp(F.concat("date_time", F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    searches = bookings.select("id", "date_time", "hotel_id", searched.alias("searched"))
+    details = ["name", "country", "city", "partition", "offset"]
+    events = (hotel_events(read_topic(messages, topic), topic)
+              .select(F.col("id").alias("hotel_id"), "timestamp", *details, "removed"))
+    found = as_of(searches, events, "hotel_id", "searched", "timestamp", ["partition", "offset"], "version", rows_per_task)
+    version = F.when(~F.col("version.removed"), F.col("version"))
+    return found.select("id", "date_time", "hotel_id", *[version[c].alias(c) for c in details])
 
 
 def latest_events(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.hotels import is_json_object, message_text, parse_hotel_messages
-from innkeep.operators.directory import DIRECTORY_TOPIC
+from innkeep.operators.directory import DIRECTORY_TOPIC, hotel_history
 from innkeep.sources.bookings import AVRO, bookings_from
 from innkeep.sources.topic import committed_offsets, next_commits, read_from_commits, read_topic
 
@@ -46,6 +46,13 @@ def hotel_directory_job(spark: SparkSession, messages: DataFrame, target: str,
     return DirectoryResult(spark.read.parquet(target), spark.read.parquet(quarantine_target))
 
 
+def hotel_history_job(spark: SparkSession, messages: DataFrame, target: str,
+                      topic: str = DIRECTORY_TOPIC) -> DataFrame:
+    """Store every published version of every hotel with the period in which it was in force."""
+    hotel_history(messages, topic).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def booking_ingest_job(spark: SparkSession, bookings: DataFrame, target: str,
                        fmt: str = "parquet") -> DataFrame:
     """Bind bookings to the declared schema (failing on a missing column) and store them."""

@@ -106,6 +106,16 @@ def topic_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return directory.topic_offset_summary(tables.hotel_messages(spark, folder))
 
 
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer group and partition: its committed offset and the records waiting for it."""
+    return topic.consumer_lag(tables.hotel_messages(spark, folder), tables.offset_commits(spark, folder))
+
+
+def hotel_details_at_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each booking with the hotel's name, country and city as they were when the user searched."""
+    return directory.details_at_search(tables.bookings(spark, folder), tables.hotel_messages(spark, folder), TOPIC)
+
+
 # Stays ---------------------------------------------------------------------
 
 def idle_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,6 +200,13 @@ def format_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.format_lines(bookings_with_hotels(spark, folder))
 
 
+def members_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid stays, repeats kept, with their hotel, one row for each member of a hotel country."""
+    pairs = reports.valid_with_hotels(valid_bookings_all(spark, folder), _directory(spark, folder),
+                                      count_keys_on=tables.bookings(spark, folder))
+    return pairs.select("country", *[c for c in pairs.columns if c != "country"])
+
+
 def count_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid stays per hotel country."""
     return reports.count_by_country(_valid(spark, folder), _directory(spark, folder))
@@ -263,6 +280,11 @@ def unbooked_hotels(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unbooked_hotels(tables.bookings(spark, folder), _directory(spark, folder))
 
 
+def reconcile_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking rows dropped, invalid, repeated and stored by a validation run, and those with a known hotel."""
+    return quality.reconcile_validation_run(tables.bookings(spark, folder), _directory(spark, folder))
+
+
 def duplicate_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Booking rows delivered two or more times, with their copies."""
     return quality.duplicate_bookings(tables.bookings(spark, folder))
@@ -339,6 +361,11 @@ def hotel_night_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hotel_night_occupancy(_stays(spark, folder), 366)
 
 
+def hotel_idle_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a hotel stood empty between two stays."""
+    return analytics.hotel_idle_periods(_stays(spark, folder), 366)
+
+
 # Jobs ----------------------------------------------------------------------
 
 def validate_bookings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,6 +403,12 @@ def hotel_directory_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.directory
 
 
+def hotel_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every published hotel version with the period in which it was in force; return the table."""
+    run = work_path(spark, "hotel_history_job")
+    return ingest.hotel_history_job(spark, tables.hotel_messages(spark, folder), f"{run}/history", TOPIC)
+
+
 def booking_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the bookings bound to the declared schema and return them read back."""
     run = work_path(spark, "booking_ingest_job")

@@ -153,3 +153,30 @@ def committed_offsets(commits: DataFrame, group: str, topic: str) -> dict[int, i
     """
     return {int(r["partition"]): int(r["start"])
             for r in latest_commits(commits, group, topic).collect()}
+
+
+def consumer_lag(source: DataFrame, commits: DataFrame) -> DataFrame:
+    """How many records wait for each consumer group on every partition of the topics it reads.
+
+    A group reads the topics it has a commit for, on all their partitions; one it never
+    committed has a null ``committed_offset`` and all its records waiting.  Only a group's latest
+    commit counts.  ``oldest_waiting`` is the earliest timestamp among the waiting records.
+
+    The topic is read once for all groups: each record is counted under the largest of its partition's
+    committed offsets that it has reached, and a group adds up the counts from its own offset on.
+    """
+    place = ["topic", "partition"]
+    latest = (commits.groupBy("group_id", *place)
+              .agg(F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("committed_offset")))
+    edges = latest.groupBy(*place).agg(F.collect_set("committed_offset").alias("_edges"))  # one for each group at most
+    reached = F.array_max(F.filter("_edges", lambda edge: edge <= F.col("offset")))
+    counts = (records(source).select(*place, "offset", "timestamp").join(edges, place, "left")
+              .groupBy(*place, reached.alias("_from")).agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first")))
+    partitions = counts.select(*place).distinct()
+    read = (latest.select("group_id", "topic").distinct().join(partitions, "topic").select("group_id", *place)
+            .union(latest.select("group_id", *place)).distinct())
+    waits = F.col("committed_offset").isNull() | (F.col("_from") >= F.col("committed_offset"))
+    return (read.join(latest, ["group_id", *place], "left").join(counts, place, "left")
+            .groupBy("group_id", *place, "committed_offset")
+            .agg(F.coalesce(F.sum(F.when(waits, F.col("n"))), F.lit(0)).alias("waiting"),
+                 F.min(F.when(waits, F.col("first"))).alias("oldest_waiting")))

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innkeep.functions import dates
-from innkeep.functions.hotels import exact_id, message_text, parse_hotel_messages
 from innkeep.operators import stays, validation
-from innkeep.operators.directory import DIRECTORY_TOPIC, current_hotels, latest_events
-from innkeep.schemas import BOOKING_COLUMNS, HOTEL_FIELDS, STAY_COLUMNS, STORED_COLUMNS
+from innkeep.operators.directory import DIRECTORY_TOPIC, current_hotels, hotel_events, latest_events
+from innkeep.schemas import BOOKING_COLUMNS, STAY_COLUMNS, STORED_COLUMNS
 from innkeep.sources.bookings import AVRO
 from innkeep.streaming.sources import use_rocksdb_state
 
@@ -96,21 +95,6 @@ def stream_country_counts(bookings: DataFrame, directory: DataFrame, target: str
     return _start(writer, trigger)
 
 
-def hotel_events(messages: DataFrame, topic: str = DIRECTORY_TOPIC) -> DataFrame:
-    """Versions and keyed removals of hotels from topic records (batch or stream)."""
-    keep = ["partition", "offset", "timestamp", "removed", "removal_id"]
-    recs = messages.where(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", F.col("value").isNull().alias("removed"),
-        exact_id(F.col("key").cast("string")).alias("removal_id"),
-        message_text("value").alias("text"))
-    parsed = parse_hotel_messages(recs, "text", keep)
-    removed = F.col("removed")
-    return (parsed.select(F.when(removed, F.col("removal_id")).otherwise(F.col("id")).alias("id"),
-                          *[F.when(~removed, F.col(n)).alias(n) for n in HOTEL_FIELDS],
-                          "partition", "offset", "timestamp", "removed")
-            .where(F.col("id").isNotNull()))
-
-
 def stream_hotel_upserts(messages: DataFrame, target: str, checkpoint: str,
                          topic: str = DIRECTORY_TOPIC, trigger: Mapping | None = None) -> StreamingQuery:
     """Keep the current directory: later versions replace earlier ones, tombstones delete.

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("bookings", "hotel_messages", "offset_commits")
+TABLES = ("bookings", "booking_deliveries", "hotel_messages", "offset_commits")
 PACKAGE = Path(__file__).resolve().parent.parent / "innkeep"
 
 
