@@ -47,3 +47,9 @@ def upsert_by_id(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def empty_current(spark: SparkSession) -> DataFrame:
     """An empty stored table of current bookings."""
     return spark.createDataFrame([], CURRENT_SCHEMA)
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The latest record of each booking in numbered batches: largest batch, then largest position."""
+    latest = F.max_by(F.struct(*BOOKING_COLUMNS), F.struct("batch", "position"))
+    return deliveries.groupBy("id").agg(latest.alias("r")).select("r.*")

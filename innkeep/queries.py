@@ -1,7 +1,7 @@
 """Named queries over a folder of source tables.
 
 Each function takes a session and the folder holding ``bookings``,
-``hotel_messages`` and ``offset_commits`` and returns a DataFrame.  Queries
+``booking_deliveries``, ``hotel_messages`` and ``offset_commits`` and returns a DataFrame.  Queries
 that run a job write under the session's shared folder
 (``spark.checkpoint.dir``) and return what the job stored, read back.
 """
@@ -15,7 +15,7 @@ from innkeep import tables
 from innkeep.functions import dates
 from innkeep.operators import (analytics, clusters, corrections, directory, quality, reports, stays,
                                 validation)
-from innkeep.plans import ingest, validate_job
+from innkeep.plans import corrections_job, ingest, validate_job
 from innkeep.plans.storage import read_stored, read_year
 from innkeep.schemas import BOOKING_SCHEMA, TOPIC_RECORD_SCHEMA
 from innkeep.session import work_path
@@ -462,11 +462,17 @@ def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hotel_upserts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the hotel topic into the current directory; return it."""
-    run = work_path(spark, "stream_hotel_upserts")
-    jobs.run_to_end(jobs.stream_hotel_upserts(_message_stream(spark, folder),
-                                              f"{run}/directory", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/directory")
+    """Stream the hotel topic from the loader group's commits into the directory; return the current hotels.
+
+    Records before the commits are merged first, as the run that committed them did.
+    """
+    target = f"{work_path(spark, 'stream_hotel_upserts')}/directory"
+    commits = topic.committed_offsets(tables.offset_commits(spark, folder), "hotel-loader", TOPIC)
+    earlier = topic.read_topic(tables.hotel_messages(spark, folder), TOPIC, ending=commits, partitions=sorted(commits))
+    jobs.merge_hotels(directory.hotel_events(earlier, TOPIC), target)
+    jobs.run_to_end(jobs.stream_hotel_upserts(_message_stream(spark, folder), target, f"{target}_checkpoint",
+                                              TOPIC, starting=commits))
+    return jobs.read_directory(spark, target)
 
 
 def stream_hourly_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,6 +507,12 @@ def upsert_booking_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.upsert_by_id(corrections.empty_current(spark), delivery)
 
 
+def revalidate_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all delivery batches into a store of valid bookings by year; return the store."""
+    store = f"{work_path(spark, 'revalidate_corrections_job')}/valid"
+    return corrections_job.revalidate_corrections_job(spark, tables.booking_deliveries(spark, folder), store)
+
+
 def hotel_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Per directory id: the smallest id of its duplicate cluster and the cluster's size."""
     return clusters.hotel_duplicate_clusters(_directory(spark, folder))

@@ -31,6 +31,10 @@ BOOKING_SCHEMA = T.StructType([
 
 BOOKING_COLUMNS = [f.name for f in BOOKING_SCHEMA.fields]
 
+# A booking as one record of a numbered delivery batch states it.
+DELIVERY_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("position", T.LongType()),
+                                *BOOKING_SCHEMA.fields])
+
 # A booking with its stay length: the 20 columns plus idle_days.
 STAY_COLUMNS = BOOKING_COLUMNS + ["idle_days"]
 

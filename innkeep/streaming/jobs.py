@@ -12,15 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from innkeep.functions import dates
 from innkeep.operators import stays, validation
-from innkeep.operators.directory import DIRECTORY_TOPIC, current_hotels, hotel_events, latest_events
-from innkeep.schemas import BOOKING_COLUMNS, STAY_COLUMNS, STORED_COLUMNS
+from innkeep.operators.directory import DIRECTORY_TOPIC, hotel_events, latest_events
+from innkeep.plans import snapshots
+from innkeep.schemas import BOOKING_COLUMNS, HOTEL_FIELDS, STAY_COLUMNS, STORED_COLUMNS
 from innkeep.sources.bookings import AVRO
+from innkeep.sources.topic import read_topic
 from innkeep.streaming.sources import use_rocksdb_state
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -95,21 +98,56 @@ def stream_country_counts(bookings: DataFrame, directory: DataFrame, target: str
     return _start(writer, trigger)
 
 
-def stream_hotel_upserts(messages: DataFrame, target: str, checkpoint: str,
-                         topic: str = DIRECTORY_TOPIC, trigger: Mapping | None = None) -> StreamingQuery:
-    """Keep the current directory: later versions replace earlier ones, tombstones delete.
+DIRECTORY_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType())] + [T.StructField(name, T.StringType()) for name in HOTEL_FIELDS]
+    + [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+       T.StructField("timestamp", T.TimestampType()), T.StructField("removed", T.BooleanType()),
+       T.StructField("bucket", T.IntegerType())])
+
 
-    State holds the latest event per hotel id, whatever order records arrive
-    in; each batch publishes the hotels whose latest event is a version.
+def merge_hotels(events: DataFrame, target: str, buckets: int = 16) -> None:
+    """Merge versions and removals of hotels into the directory kept at ``target``.
+
+    The directory holds the latest event of each id, removals too, so that an older version
+    arriving afterwards doesn't bring a hotel back.  It lies in ``buckets`` parts by id; only the parts of
+    changed ids are rewritten.  Merging the same events again changes nothing.
     """
-    use_rocksdb_state(messages.sparkSession)
-    latest = latest_events(hotel_events(messages, topic))
+    spark = events.sparkSession
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    new = latest_events(events).select("id", "r.*", bucket.alias("bucket")).select(*DIRECTORY_SCHEMA.names).persist()
+    try:
+        touched = {r[0] for r in new.select(snapshots.partition_name("bucket")).distinct().collect()}
+        if not touched:
+            return
+        now = snapshots.latest(spark, target)
+        rows = new
+        if now is not None:
+            held = snapshots.read(spark, target, now, DIRECTORY_SCHEMA, "parquet", touched)
+            rows = latest_events(held.union(new)).select("id", "r.*", bucket.alias("bucket"))
+        written = snapshots.write(rows.repartition("bucket"), target, "bucket", "parquet")
+        snapshots.publish(spark, target, snapshots.replaced(now, touched, written))
+    finally:
+        new.unpersist()
+
+
+def read_directory(spark: SparkSession, target: str) -> DataFrame:
+    """The current hotels of a directory that ``merge_hotels`` keeps."""
+    rows = snapshots.read(spark, target, snapshots.latest(spark, target) or snapshots.Snapshot(), DIRECTORY_SCHEMA, "parquet")
+    return rows.where(~F.col("removed")).drop("removed", "bucket")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        current_hotels(batch).write.mode("overwrite").parquet(target)
 
-    writer = (latest.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
+def stream_hotel_upserts(messages: DataFrame, target: str, checkpoint: str,
+                         topic: str = DIRECTORY_TOPIC, trigger: Mapping | None = None,
+                         starting: Mapping[int, int] | None = None) -> StreamingQuery:
+    """Keep the current directory: later versions replace earlier ones, tombstones delete.
+
+    Each batch is merged into the directory by id, whatever order records arrive in.  ``starting`` maps
+    partitions to the offsets that a consumer group committed: earlier records are taken to
+    be in the directory already.  From then on the checkpoint holds the offsets, and a batch repeated after a
+    stop changes nothing.  Read the result with ``read_directory``.
+    """
+    writer = (hotel_events(read_topic(messages, topic, starting=starting), topic).writeStream
+              .foreachBatch(lambda batch, _: merge_hotels(batch, target)).option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 

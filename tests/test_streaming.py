@@ -75,7 +75,7 @@ def test_hotel_upserts_in_any_order(spark, scratch):
     _publish(staged, files, incoming)
     stream = file_stream(spark, incoming, TOPIC_RECORD_SCHEMA, max_files_per_trigger=1)
     jobs.run_to_end(jobs.stream_hotel_upserts(stream, f"{scratch}/dir", f"{scratch}/cp"))
-    assert _rows(spark.read.parquet(f"{scratch}/dir")) == _rows(hotels.latest_hotel_versions(msgs))
+    assert _rows(jobs.read_directory(spark, f"{scratch}/dir")) == _rows(hotels.latest_hotel_versions(msgs))
 
 
 def test_hourly_streams(spark, scratch):
