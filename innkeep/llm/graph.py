@@ -1,16 +1,18 @@
 """Links between records: comparing the members of groups of any size, and who reaches whom.
 
-A large group is cut into chunks, and each two chunks meet in one task.  So no task holds more than two
-chunks, and a task passes on only what connects its members, never all pairs.
+A large group is cut into chunks.  Members first meet those of their own chunk, which joins most near
+copies.  After that, only members outside the group's main component meet the other chunks.  So the work
+grows with a group's size, unless the group really falls apart, and no link is lost.  A task holds two chunks
+at most and passes on only what connects its members, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.llm.tables import keep
@@ -18,17 +20,32 @@ from innkeep.llm.tables import keep
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def meet_in_chunks(members: DataFrame, group: str, node: str, size: int) -> DataFrame:
-    """Rows of groups with two members or more, with a column `meeting` for each two chunks that meet.
+def connections(members: DataFrame, group: str, size: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges that connect all nodes which `compare` links and which share a group.
 
-    A column `own` has the number of the row's chunk.  Needs a column `members` with the number of rows of the row's group.
+    `members` has the columns `group` and `node`.  `compare` gets rows of `meeting`, `own` and `node`, in chunks of
+    at most `size` nodes, and returns edges that connect what is linked within a meeting.
     """
-    chunks = F.ceil(F.col("members") / size).cast("int")
-    own = F.pmod(F.xxhash64(F.lit("chunk"), node), chunks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), chunks - 1))
-    return (members.where("members > 1").withColumns({"own": own, "other": other})
-            .withColumn("meeting", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-            .drop("other", "members"))
+    counted = keep(with_members(members.select(F.col(group).alias("group"), "node"), "group"), "members")
+    chunk = F.pmod(F.xxhash64(F.lit("chunk"), "node"), F.ceil(F.col("members") / size)).cast("int")
+    near = keep(compare(counted.select(F.xxhash64("group", chunk).alias("meeting"), F.lit(0).alias("own"), "node")), "near")
+    large = counted.where(F.col("members") > size)
+    if large.isEmpty():
+        return near
+    label = large.join(components(near), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    by_component = label.groupBy("group", "component").agg(F.count("*").alias("n"))
+    main = by_component.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                           (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+    rest = label.join(main, "group").withColumns({
+        "all": chunk, "out": F.pmod(F.xxhash64(F.lit("outside"), "node"), F.ceil(F.col("outside") / size)).cast("int")})
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n) / size).cast("int") - 1))
+
+    meet = F.xxhash64("group", "all", "out").alias("meeting")
+    everyone = rest.withColumn("out", each("outside")).select(meet, F.lit(0).alias("own"), "node")
+    outside = rest.where("component <> main").withColumn("all", each("members")).select(meet, F.lit(1).alias("own"), "node")
+    return near.union(compare(everyone.union(outside)))
 
 
 def together(rows: DataFrame, column: str = "meeting") -> DataFrame:

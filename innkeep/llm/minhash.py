@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.graph import EDGES, components, meet_in_chunks, parents, together, whole_runs, with_members
+from innkeep.llm.graph import EDGES, components, connections, parents, together, whole_runs
 from innkeep.llm.sketch import frequent
 from innkeep.llm.tables import batch, keep
 from innkeep.llm.words import LOWER, column, mix, slices, windows, words_of
@@ -23,7 +23,7 @@ from innkeep.llm.words import LOWER, column, mix, slices, windows, words_of
 BAND, BANDS = 5, 25
 #: Standard errors by which a signature's estimate may fall short of the threshold.
 SLACK = 4.5
-#: Members of a group that meet the same number of others in a task.
+#: Members of a group that are compared with each other in a task, or with as many others.
 CHUNK = 64
 
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
@@ -107,9 +107,11 @@ def _plausible(nodes: DataFrame, percent: int) -> DataFrame:
             linked = np.flatnonzero(label != np.arange(len(node)))
             yield batch(EDGES, node[linked], node[label[linked]])
 
-    buckets = with_members(nodes.select("node", F.explode("bands").alias("band")), "band")
-    meetings = meet_in_chunks(buckets, "band", "node", CHUNK).join(nodes.select("node", "n_shingles", "signature"), "node")
-    return together(meetings.select("meeting", "own", "node", "n_shingles", "signature")).mapInArrow(edges, "a long, b long")
+    def compare(meetings: DataFrame) -> DataFrame:
+        signed = meetings.join(nodes.select("node", "n_shingles", "signature"), "node")
+        return together(signed.select("meeting", "own", "node", "n_shingles", "signature")).mapInArrow(edges, "a long, b long")
+
+    return connections(nodes.select("node", F.explode("bands").alias("band")), "band", CHUNK, compare)
 
 
 def _similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +163,11 @@ def _links(groups: DataFrame, documents: DataFrame, size: int, percent: int) ->
 
     full = (documents.select("text").mapInArrow(sets, "node long, shingles binary")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    meetings = meet_in_chunks(with_members(groups, "component"), "component", "node", CHUNK).select("meeting", "own", "node")
-    return together(meetings.join(full, "node").select("meeting", "own", "node", "shingles")).mapInArrow(edges, "a long, b long")
+
+    def compare(meetings: DataFrame) -> DataFrame:
+        return together(meetings.join(full, "node").select("meeting", "own", "node", "shingles")).mapInArrow(edges, "a long, b long")
+
+    return connections(groups, "component", CHUNK, compare)
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
