@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -167,6 +167,12 @@ def find_items(documents: DataFrame, items: DataFrame, shingle: int = 5, thresho
     spans (ranges of words that found shingles cover, in order and apart) and items (ids of the
     items held, each once).  A null text has no words.  Columns of these names, in any case, give way.
     """
+    return _found(documents, items, search, lambda some: prepare(
+        some, shingle, threshold, lambda known, lengths: _frequencies(documents, known, lengths)))
+
+
+def _found(documents: DataFrame, items: DataFrame, search: Callable, prepare: Callable) -> DataFrame:
+    """`documents` with n_words, spans and items behind them, as `search` finds them for prepared items."""
     items = items.select("item_id", "text").where("text IS NOT NULL")
     parts = max(1, math.ceil(text_megabytes(items) / ITEM_MEGABYTES))
     found = without(documents, ["n_words", "spans", "items"]).withColumns(
@@ -174,13 +180,12 @@ def find_items(documents: DataFrame, items: DataFrame, shingle: int = 5, thresho
          "items": F.lit(None).cast("array<long>")})
     for i in range(parts):  # one, unless there are very many items
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i).toArrow()
-        wanted = prepare(some, shingle, threshold, lambda known, lengths: _frequencies(documents, known, lengths))
-        found = _look_for(found, wanted)
+        found = _look_for(found, prepare(some), search)
     return found.withColumns({"spans": F.coalesce("spans", F.array().cast("array<struct<start:long,stop:long>>")),
                               "items": F.coalesce("items", F.array().cast("array<long>"))})
 
 
-def _look_for(documents: DataFrame, items: Items) -> DataFrame:
+def _look_for(documents: DataFrame, items: Items | Passages, search: Callable) -> DataFrame:
     """Add these items to n_words, spans and items, the last three columns of `documents`."""
     shared = documents.sparkSession.sparkContext.broadcast(items)
 
@@ -201,3 +206,88 @@ def _look_for(documents: DataFrame, items: Items) -> DataFrame:
                      pa.array(held, pa.list_(pa.int64()))], names=part.schema.names)
 
     return documents.mapInArrow(look, documents.schema)
+
+
+@dataclass(frozen=True)
+class Passages:
+    """Windows of items, each filed under its rarest word: word i has the windows first[i]:first[i + 1].
+
+    A window is a fingerprint with its length and the place of that word in it; items hold[i]:hold[i + 1] of
+    `owner` hold the window of distinct fingerprint i.
+    """
+
+    words: np.ndarray
+    first: np.ndarray
+    window: np.ndarray
+    place: np.ndarray
+    length: np.ndarray
+    distinct: np.ndarray
+    hold: np.ndarray
+    owner: np.ndarray
+    ids: list[int | None]
+
+
+def prepare_passages(items: pa.Table, size: int, frequency) -> Passages:
+    """All windows of `size` words of all items; `frequency` counts given words in the documents.
+
+    A document that holds a window holds all its words, so the rarest one is enough to find it by.
+    """
+    words = words_of(column(items, "text"), ALPHANUMERIC)
+    runs = windows(words, size, short=True)
+    length = np.minimum(size, words.counts)[runs.text]
+    one = windows(Words(words.hashes, np.arange(len(words.hashes) + 1)), 1).hashes  # of each word by itself
+    known, number = np.unique(one, return_inverse=True)
+    rarity = np.lexsort((known, frequency(known, (1,))))
+    rank = np.empty(len(known), dtype=np.int64)
+    rank[rarity] = np.arange(len(known))
+    start = words.first[runs.text] + runs.at
+    place, least = np.zeros(len(start), dtype=np.int64), rank[number[start]] if len(start) else np.zeros(0, dtype=np.int64)
+    for i in range(1, size):
+        inside = np.flatnonzero(i < length)
+        here = rank[number[start[inside] + i]]
+        rarer = here < least[inside]
+        place[inside[rarer]], least[inside[rarer]] = i, here[rarer]
+    owners = np.unique(np.stack([runs.hashes, runs.text.astype(np.uint64)]), axis=1)
+    distinct, hold = np.unique(owners[0], return_index=True)
+    _, once = np.unique(runs.hashes, return_index=True)
+    once = once[np.argsort(one[start[once] + place[once]], kind="stable")]
+    by_word, first = np.unique(one[start[once] + place[once]], return_index=True)
+    return Passages(by_word, np.r_[first, len(once)], runs.hashes[once], place[once], length[once],
+                    distinct, np.r_[hold, owners.shape[1]], owners[1].astype(np.int64), column(items, "item_id").to_pylist())
+
+
+def search_passages(texts: pa.Array, wanted: Passages) -> tuple[np.ndarray, dict[int, tuple[list[tuple[int, int]], list[int]]]]:
+    """Each text's number of words, and for texts that hold windows: spans of words, and item numbers."""
+    words = words_of(texts, ALPHANUMERIC)
+    one = windows(Words(words.hashes, np.arange(len(words.hashes) + 1)), 1).hashes
+    number = _known(wanted.words, one)
+    at = np.flatnonzero(number >= 0)
+    many = wanted.first[number[at] + 1] - wanted.first[number[at]]
+    which = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - wanted.first[number[at]], many)
+    start = np.repeat(at, many) - wanted.place[which]
+    text = np.searchsorted(words.first, np.repeat(at, many), side="right") - 1
+    inside = (start >= words.first[text]) & (start + wanted.length[which] <= words.first[text + 1])
+    which, start, text = which[inside], start[inside], text[inside]
+    same = np.zeros(len(which), dtype=bool)
+    for length in np.unique(wanted.length[which]).tolist():
+        found = windows(words, length)
+        hashes = np.zeros(len(words.hashes) + 1, dtype=np.uint64)
+        hashes[words.first[found.text] + found.at] = found.hashes
+        here = np.flatnonzero(wanted.length[which] == length)
+        same[here] = hashes[start[here]] == wanted.window[which[here]]
+    spans, held = defaultdict(set), defaultdict(set)
+    for t, a, n in zip(text[same].tolist(), (start - words.first[text])[same].tolist(), which[same].tolist(), strict=True):
+        spans[t].add((a, a + int(wanted.length[n])))
+        i = np.searchsorted(wanted.distinct, wanted.window[n])
+        held[t].update(wanted.owner[wanted.hold[i]:wanted.hold[i + 1]].tolist())
+    return words.counts, {t: (merged(sorted(found)), sorted(held[t])) for t, found in spans.items()}
+
+
+def find_passages(documents: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
+    """All rows and columns of `documents`, with the runs of `size` words that they share with `items`.
+
+    Words, and the columns n_words, spans and items, are those of `find_items`; an item is listed if any
+    run of `size` of its words occurs in the document.  An item of fewer words, but not none, is one run.
+    """
+    return _found(documents, items, search_passages, lambda some: prepare_passages(
+        some, size, lambda known, lengths: _frequencies(documents, known, lengths)))

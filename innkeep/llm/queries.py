@@ -62,7 +62,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document are runs of ten words from benchmark items, and of which items."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    found = decontamination.find_items(documents, read(spark, folder, "benchmark"), shingle=10, threshold=0)
+    found = decontamination.find_passages(documents, read(spark, folder, "benchmark"), size=10)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +18,36 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Paths written by `keep` since the innermost `tidied` block began; None outside of one.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that `keep` writes within this block when it ends; their rows must be needed no longer."""
+    token = _written.set([])
+    try:
+        yield
+    finally:
+        delete(spark, _written.get())
+        _written.reset(token)
+
+
+def delete(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that this run has written."""
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write rows to the cluster's shared folder and read them back.
 
     This cuts the lineage: later steps, and tasks repeated after a lost executor, read the files.
     """
     path = work_path(df.sparkSession, name)
+    if _written.get() is not None:
+        _written.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,13 @@ WORD_SHARE = 1e-4
 #: from which an address is blocked.
 LISTED_SHARE = 0.2
 ODDS = 3.0
-#: The longest word that a name is split into.
-LONGEST = 24
+#: The longest word that a name is split into: as long as a part of a host name may be.
+LONGEST = 63
+#: Parts of names that are looked at together.
+_PARTS_AT_ONCE = 50_000
 
 _COUNTS = pa.schema([("word", pa.int64()), ("n", pa.int64())])
-_PARTS = pa.schema([("label", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("word", pa.int64())])
+_PARTS = pa.schema([("name", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("word", pa.int64())])
 _SPLIT = pa.schema([("label", pa.string()), ("words", pa.list_(pa.string()))])
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -82,12 +85,13 @@ def split_names(labels: DataFrame, texts: DataFrame, listed: Sequence[str]) -> D
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for label in rows["label"].to_pylist():
-                spans = [(a, b) for a in range(len(label)) for b in range(a + 1, min(a + LONGEST, len(label)) + 1)]
-                found = words_of(pa.array([label[a:b] for a, b in spans]), ALPHANUMERIC)
-                one = found.counts == 1
-                yield batch(_PARTS, [label] * int(one.sum()), *np.array(spans)[one].T,
-                            found.hashes[found.first[:-1][one]].view(np.int64))
+            for name, label in zip(rows["name"].to_pylist(), rows["label"].to_pylist(), strict=True):
+                spans = ((a, b) for a in range(len(label)) for b in range(a + 1, min(a + LONGEST, len(label)) + 1))
+                while some := list(islice(spans, _PARTS_AT_ONCE)):
+                    found = words_of(pa.array([label[a:b] for a, b in some]), ALPHANUMERIC)
+                    one = found.counts == 1
+                    yield batch(_PARTS, np.full(int(one.sum()), name), *np.array(some)[one].T,
+                                found.hashes[found.first[:-1][one]].view(np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -95,14 +99,15 @@ def split_names(labels: DataFrame, texts: DataFrame, listed: Sequence[str]) -> D
                 word, n = np.unique(words_of(column(part, "text"), ALPHANUMERIC).hashes, return_counts=True)
                 yield batch(_COUNTS, word.view(np.int64), n)
 
-    wanted = keep(labels.where("label <> ''").distinct().mapInArrow(parts, "label string, start int, stop int, word long"), "names")
+    names = labels.where("label <> ''").distinct().withColumn("name", F.xxhash64("label"))  # may be very long
+    wanted = keep(names.mapInArrow(parts, "name long, start int, stop int, word long"), "names")
     used = keep(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = used.agg(F.sum("n")).first()[0] or 1
-    lattice = wanted.join(used, "word", "left").groupBy("label").agg(
-        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("start", "stop", "n"))).alias("parts"))
+    lattice = names.join(wanted.join(used, "word").groupBy("name").agg(
+        F.collect_list(F.struct("start", "stop", "n")).alias("parts")), "name", "left")
 
-    def counts(label: str, parts_: list[dict]) -> dict[tuple[int, int], float]:
-        out = {(p["start"], p["stop"]): p["n"] for p in parts_}
+    def counts(label: str, parts_: list[dict] | None) -> dict[tuple[int, int], float]:
+        out = {(p["start"], p["stop"]): p["n"] for p in parts_ or ()}
         for word in listed:
             at = label.find(word)
             while at >= 0:

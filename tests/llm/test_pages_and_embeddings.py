@@ -125,3 +125,10 @@ def test_rare_lengths_among_many_vectors(spark, monkeypatch):
     found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 AS label"))
     rare = found.where("vec_id < 1000").collect()
     assert len(rare) == 20 and all(r.n_links == 1 and r.component_id == r.vec_id // 10 * 10 + 1 for r in rare)
+
+
+def test_a_very_long_host_gets_a_verdict(spark):
+    long = "casino" + "q" * 100_000
+    rows = [(1, f"http://{long}.example/a", "casino ferry"), (2, "http://ferry.example/", None), (3, None, None)]
+    found = url_filter.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "example.net/")])
+    assert {r.page_id: len(r.host) for r in found.where("verdict IS NOT NULL").collect()} == {1: len(long) + 8, 2: 13, 3: 0}

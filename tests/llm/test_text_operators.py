@@ -237,3 +237,28 @@ def test_plans_leave_little_room():
     places = packing.plan(histogram, 2048)
     total = sum(n * count for n, count in histogram.items())
     assert places.sequence.max() < total / 2048 * 1.01 + 1
+
+
+def test_benchmark_passages(documents, spark):
+    """Runs of four words against brute force; the items hold nulls, repeats and one of a single word."""
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    runs = defaultdict(set)
+    for i, text in ITEMS:
+        words = split(text)
+        for at in range(max(1, len(words) - 3) if words else 0):
+            runs[tuple(words[at:at + 4])].add(i)
+    expected = []
+    for i, text in TEXTS:
+        words, hit, held = split(text), set(), set()
+        for run, owners in runs.items():
+            for at in range(len(words) - len(run) + 1):
+                if tuple(words[at:at + len(run)]) == run:
+                    hit.update(range(at, at + len(run)))
+                    held |= owners - {None}
+        expected.append((i, len(words), len(hit), tuple(sorted(held))))
+    found = decontamination.find_passages(documents, items, size=4)
+    assert sorted(map(str, ((r.doc_id, r.n_words, sum(s.stop - s.start for s in r.spans), tuple(r["items"])) for r in found.collect()))) == \
+        sorted(map(str, expected))
+    nothing = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.find_passages(documents, nothing).where(F.size("items") > 0).count() == 0
