@@ -21,8 +21,8 @@ from innkeep.llm.words import pieces_of, slices, text_bytes
 
 #: White space beyond ASCII can join a run of spaces, so texts that hold any are encoded whole.
 _WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-#: Pieces that a worker remembers; beyond that it starts afresh.  Each takes about 30 bytes.
-MOST_PIECES = 400_000
+#: Pieces that a worker remembers; beyond that it forgets those that it met once.  Each takes about 30 bytes.
+MOST_PIECES = 600_000
 #: Bytes of text encoded together, and pieces: the tokenizer's own record of a piece takes far more room than its ids.
 _CHUNK_BYTES, _TOGETHER = 1 << 20, 4096
 
@@ -61,6 +61,7 @@ class _Known:
         self.pieces = np.zeros(0, dtype=np.uint64)
         self.start = self.size = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.int32)
+        self.again = np.zeros(0, dtype=bool)
 
     def find(self, pieces: np.ndarray) -> np.ndarray:
         """Where each piece stands, or -1."""
@@ -75,8 +76,17 @@ class _Known:
         self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
         self.size = np.insert(self.size, at, size)
         self.pieces = np.insert(self.pieces, at, pieces)
+        self.again = np.insert(self.again, at, False)
         self.ids = np.concatenate([self.ids, ids])
 
+    def forget(self) -> None:
+        """Drop the pieces that haven't been met again."""
+        stay = self.again
+        self.ids = self.ids[_runs(self.start[stay], self.size[stay])]
+        self.pieces, self.size = self.pieces[stay], self.size[stay]
+        self.start = (np.cumsum(self.size) - self.size).astype(np.int32)
+        self.again = np.zeros(len(self.pieces), dtype=bool)
+
 
 _KNOWN: dict[str, _Known] = {}
 
@@ -86,10 +96,13 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     pieces, start, stop, first = pieces_of(data, offsets)
     distinct, example, which = np.unique(pieces, return_index=True, return_inverse=True)
-    known = _KNOWN.get(path)
-    if known is None or len(known.pieces) + len(distinct) > MOST_PIECES:
-        known = _KNOWN[path] = _Known()
-    new = np.flatnonzero(known.find(distinct) < 0)
+    known = _KNOWN.setdefault(path, _Known())
+    found = known.find(distinct)
+    known.again[found[found >= 0]] = True
+    if len(known.pieces) + len(distinct) > MOST_PIECES:
+        known.forget()
+        found = known.find(distinct)
+    new = np.flatnonzero(found < 0)
     if len(new):
         spans = zip(start[example[new]].tolist(), stop[example[new]].tolist(), strict=True)
         known.add(distinct[new], *_encoded(path, [data[a:b].decode() for a, b in spans]))
