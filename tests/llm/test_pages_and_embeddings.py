@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -54,9 +55,33 @@ def test_names_alone_drop_no_article(spark):
 def test_numbered_containers_share_a_template(spark):
     bodies = [f'<div id="post-{i}"><div class=top>Our site</div><p>Text {i}</p></div>' for i in range(30)]
     assert texts_of(spark, bodies) == [f"Text {i}" for i in range(30)]
-    rows = [(i, "a", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
-    found = html_extraction.templates(spark.createDataFrame(rows, "page long, host string, html string"))
-    assert {len(r.template) for r in found.collect()} == {1}
+    rows = [(i, 7, f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = html_extraction.templates(spark.createDataFrame(rows, "page long, host long, html string")).collect()
+    # One class: the page itself, html, body, two containers and the text of one, however many pages there are.
+    assert [[len(tokens) for tokens in r.template] for r in found] == [[6]]
+
+
+def test_template_classes_nest(spark):
+    """Text that comes and goes with an element is the template's, also on some pages and inside an article."""
+    notice = "<div class=x1>Sale ends soon</div>"
+    offer = "<div class=y>Read our offers</div>"
+    bodies = [f"{notice if i % 2 else ''}<article><h1>Same title</h1><p>Text {i}</p>{offer}</article>" for i in range(12)]
+    assert texts_of(spark, bodies) == [f"Same title\nText {i}" for i in range(12)]
+    bodies = [f"{notice if i % 2 else ''}<div class=z><p>Text {i}</p>{offer}<p>{'Rare line' if i < 3 else i}</p></div>" for i in range(12)]
+    assert texts_of(spark, bodies) == [f"Text {i}\n{'Rare line' if i < 3 else i}" for i in range(12)]
+
+
+def test_an_article_keeps_parts_with_misleading_names():
+    body = "<h1>Title</h1><div class='search-results'><p>All of the long body</p></div><div class=comments>First! And a long answer to it</div>"
+    assert html_extraction.article(f"<article>{body}</article><div class=ad>Buy</div>", None) == "Title\nAll of the long body"
+
+
+@pytest.mark.parametrize("html", ["<div>" * 100_000 + "x", "<div class=ad>" * 100_000 + "x" + "</i></div>" * 100_000, "<b><h1>" * 50_000 + "x",
+                                  "x" + "<a " * 350_000, "x" + "<!a " * 250_000, "x" + "<a '\"" * 200_000, "x" + "<a \"" * 250_001])
+def test_deep_and_broken_markup_takes_seconds(html):
+    began = perf_counter()
+    assert "x" in html_extraction.article(html, None)
+    assert perf_counter() - began < 10
 
 
 def test_urls(spark):
