@@ -1,38 +1,40 @@
 """Groups embeddings that point almost the same way.
 
 An inverted multi-index cuts each vector in halves and quantises each half with its own codebook; the
-pairs of codewords form a grid of cells.  A vector looks for others in the cells nearest to it, visited
-in order of distance, as many as a sample needs to find its share of true neighbours in the whole
-table.  Where the sample has too few neighbours to tell, every vector looks at all others of its label.
-Exact cosines decide.
+pairs of codewords form a grid of cells, finer for larger tables.  A vector looks for others in the cells
+nearest to it, visited in order of distance.  It visits as many as a sample needs to find its share of
+neighbours: true ones from the whole table, and made ones that are as far away as a link can be, so that
+tables with few neighbours are measured too.  Exact cosines decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.llm.graph import components, forest, together, whole_runs
 from innkeep.llm.tables import batch, keep
 from innkeep.llm.words import column
 
-#: Codewords for each half, vectors that codebooks and the number of visits are fitted on, the share of
-#: their true neighbours that visits must find, and how many of them must have neighbours to measure that.
-CODEWORDS = 16
+#: Vectors that codebooks and the number of visits are fitted on, and the share of their neighbours that
+#: visits must find.  Both vectors of a pair look for each other, so hardly any pair is missed by both.
 SAMPLE = 6_000
-RECALL = 0.9999
-ENOUGH = 1_000
+RECALL = 0.99
+#: Partners made for the sampled vectors, several for each where the sample is small.
+PARTNERS = 20_000
+#: Vectors for each cell of the grid, and the fewest and most codewords of a half.
+OCCUPANCY = 200
+CODEWORDS = 4, 256
 #: Vectors of a cell, and vectors looking into it, that one task compares.
 CHUNK = 512
 
-_PROBES = pa.schema([("node", pa.int64()), ("label", pa.int64()), ("cell", pa.int32()), ("home", pa.int32()),
-                     ("cells", pa.list_(pa.int32()))])
-_NEEDED = pa.schema([("node", pa.int64()), ("width", pa.int32()), ("visits", pa.int32()), ("n", pa.int64())])
+_PROBES = pa.schema([("node", pa.int64()), ("label", pa.int64()), ("cell", pa.int32()), ("home", pa.int32())])
+_NEEDED = pa.schema([("width", pa.int32()), ("node", pa.int64()), ("visits", pa.int32()), ("n", pa.int64())])
 _FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
 
@@ -64,37 +66,68 @@ class MultiIndex:
     second: np.ndarray
     visits: int
 
-    def order(self, rows: np.ndarray) -> np.ndarray:
-        """All cells for each vector, the nearest first."""
+    def halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distances of each vector's halves from all codewords."""
         half = rows.shape[1] // 2
-        first, second = _distances(rows[:, :half], self.first), _distances(rows[:, half:], self.second)
-        return np.argsort((first[:, :, None] + second[:, None, :]).reshape(len(rows), -1), axis=1, kind="stable")
+        return _distances(rows[:, :half], self.first), _distances(rows[:, half:], self.second)
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
-        """The cells that each vector visits, its own first."""
-        return self.order(rows)[:, :self.visits].astype(np.int32)
-
-
-def fit(rows: np.ndarray) -> MultiIndex:
-    """Fit codebooks; every cell is visited."""
+        """The cells that each vector visits, its own first and then the next nearest.
+
+        Codewords of each half are put in order.  The cell at places i and j of the two orders comes after all
+        those at lower places, so only cells with (i + 1) * (j + 1) <= visits can be among the first.
+        """
+        first, second = self.halves(rows)
+        i, j = np.indices((first.shape[1], second.shape[1])).reshape(2, -1)
+        early = (i + 1) * (j + 1) <= self.visits
+        i, j = i[early], j[early]
+        one, two = first.argsort(axis=1, kind="stable")[:, i], second.argsort(axis=1, kind="stable")[:, j]
+        total = np.take_along_axis(first, one, axis=1) + np.take_along_axis(second, two, axis=1)
+        nearest = total.argsort(axis=1, kind="stable")[:, :self.visits]
+        return np.take_along_axis(one * second.shape[1] + two, nearest, axis=1).astype(np.int32)
+
+    def home(self, rows: np.ndarray) -> np.ndarray:
+        """Each vector's own cell."""
+        first, second = self.halves(rows)
+        return first.argmin(axis=1) * second.shape[1] + second.argmin(axis=1)
+
+    def place(self, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells each vector visits until it reaches the given one."""
+        found = [np.zeros(0, np.int64)]
+        step = max(1, (1 << 22) // (len(self.first) * len(self.second)))
+        for at in range(0, len(rows), step):
+            first, second = self.halves(rows[at:at + step])
+            total = (first[:, :, None] + second[:, None, :]).reshape(len(first), -1)
+            found.append((total < np.take_along_axis(total, cells[at:at + step, None], axis=1)).sum(axis=1) + 1)
+        return np.concatenate(found)
+
+
+def fit(rows: np.ndarray, total: int, least: float) -> MultiIndex:
+    """Codebooks for a table of `total` vectors, and the visits that find partners made at a cosine of `least`.
+
+    Every other vector is for the codebooks; the rest, which they don't know, get the partners.
+    """
     half = rows.shape[1] // 2
-    first, second = codebook(rows[:, :half].copy(), CODEWORDS), codebook(rows[:, half:].copy(), CODEWORDS)
-    return MultiIndex(first, second, len(first) * len(second))
+    size = int(np.clip(np.ceil(np.sqrt(total / OCCUPANCY)), *CODEWORDS))
+    index = MultiIndex(codebook(rows[::2, :half].copy(), size), codebook(rows[::2, half:].copy(), size), 1)
+    rows = np.resize(rows[1::2] if len(rows) > 1 else rows, (PARTNERS, rows.shape[1]))
+    aside = np.random.default_rng(3).normal(size=rows.shape)
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    partners = least * rows + np.sqrt(max(0.0, 1 - least ** 2)) * aside
+    return replace(index, visits=int(np.quantile(index.place(rows, index.home(partners)), RECALL, method="higher")))
 
 
-def with_visits(nodes: DataFrame, samples: dict[int, pa.Table], least: float) -> dict[int, MultiIndex]:
-    """An index for each length of vectors, with the fewest visits that find RECALL of a sample's neighbours.
+def with_visits(nodes: DataFrame, indexes: dict[int, MultiIndex], samples: dict[int, pa.Table], least: float) -> dict[int, MultiIndex]:
+    """The indexes, with more visits where a sample's true neighbours need them.
 
     The sampled vectors are compared with all of `nodes` that have their label.  Each one counts alike,
-    however many neighbours it has, so large groups don't hide what small ones miss.  With fewer than
-    ENOUGH that have any, the index is a single cell.
+    however many neighbours it has, so large groups don't hide what small ones miss.
     """
-    indexes = {width: fit(_matrix(column(sample, "embedding"))) for width, sample in samples.items()}
     asking = {}
     for width, sample in samples.items():
         node, label, rows = column(sample, "node").to_numpy(), column(sample, "label").to_numpy(), _matrix(column(sample, "embedding"))
-        order = indexes[width].order(rows)
-        asking |= {one: (width, node[label == one], rows[label == one], order[label == one]) for one in np.unique(label)}
+        asking |= {one: (width, node[label == one], rows[label == one]) for one in np.unique(label)}
     shared = nodes.sparkSession.sparkContext.broadcast((indexes, asking))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,32 +137,23 @@ def with_visits(nodes: DataFrame, samples: dict[int, pa.Table], least: float) ->
             for label in np.unique(labels):
                 if label not in asking:
                     continue
-                width, node, rows, order = asking[label]
+                width, node, rows = asking[label]
                 some = found.filter(pa.array(labels == label))
                 others = _matrix(some["embedding"])
-                close = (rows @ others.T >= least) & (node[:, None] != some["node"].to_numpy())
-                met = close.any(axis=0)
-                a, b = np.nonzero(close[:, met])
+                a, b = np.nonzero((rows @ others.T >= least) & (node[:, None] != some["node"].to_numpy()))
                 if len(a):
-                    theirs = indexes[width].order(others[met])
-                    # Either one may find the other: by the place of its cell in the order of visits.
-                    visits = np.minimum(np.argsort(order, axis=1)[a, theirs[b, 0]], np.argsort(theirs, axis=1)[b, order[a, 0]]) + 1
-                    pairs, n = np.unique(np.stack([a, visits]), axis=1, return_counts=True)
-                    yield batch(_NEEDED, node[pairs[0]], np.full(len(n), width), pairs[1], n)
-
-    needed = nodes.select("node", "label", "embedding").mapInArrow(compare, "node long, width int, visits int, n long").groupBy(
-        "width", "node", "visits").agg(F.sum("n").alias("n")).toArrow()
+                    pairs, n = np.unique(np.stack([a, indexes[width].home(others)[b]]), axis=1, return_counts=True)
+                    yield batch(_NEEDED, np.full(len(n), width), node[pairs[0]], indexes[width].place(rows[pairs[0]], pairs[1]), n)
+
+    each = nodes.select("node", "label", "embedding").mapInArrow(compare, "width int, node long, visits int, n long")
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("width", "node"))
+    needed = each.withColumn("share", share).groupBy("width", "visits").agg(F.sum("share").alias("share")).orderBy("visits").collect()
+    found = {}
     for width, index in indexes.items():
-        node, visits, n = (column(needed.filter(pa.array(column(needed, "width").to_numpy() == width)), c).to_numpy() for c in ("node", "visits", "n"))
-        askers, which = np.unique(node, return_inverse=True)
-        if len(askers) < ENOUGH:
-            half = width // 2
-            indexes[width] = MultiIndex(np.zeros((1, half)), np.zeros((1, width - half)), 1)
-        else:
-            share = n / np.bincount(which, weights=n)[which] / len(askers)
-            found = np.cumsum(np.bincount(visits, weights=share, minlength=index.visits + 1))
-            indexes[width] = MultiIndex(index.first, index.second, int(np.searchsorted(found, RECALL * found[-1])))
-    return indexes
+        visits, shares = np.array([(r.visits, r.share) for r in needed if r.width == width] or [(1, 1.0)]).T
+        enough = visits[np.searchsorted(np.cumsum(shares), RECALL * shares.sum())]
+        found[width] = replace(index, visits=max(index.visits, int(enough)))
+    return found
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
@@ -150,12 +174,13 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
         F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.min("vec_id").alias("low"),
         F.count("*").alias("copies")), "vectors")
 
-    samples = {}
+    samples, indexes = {}, {}
     for width, total in nodes.groupBy(F.size("embedding")).count().collect():
         sample = nodes.where(F.size("embedding") == width).select("node", "label", "embedding")
         sample = sample.where(F.rand(11) < 2 * SAMPLE / total).limit(SAMPLE) if total > SAMPLE else sample
         samples[width] = sample.toArrow()
-    shared = spark.sparkContext.broadcast(with_visits(nodes, samples, least))
+        indexes[width] = fit(_matrix(column(samples[width], "embedding")), total, least)
+    shared = spark.sparkContext.broadcast(with_visits(nodes, indexes, samples, least))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in batches:
@@ -164,13 +189,10 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
                 some = found.filter(pa.array(widths_ == width))
                 cells = shared.value[width].cells(_matrix(some["embedding"]))
                 visits = cells.shape[1]
-                each = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, visits, dtype=np.int32), cells.ravel())
                 at = pa.array(np.repeat(np.arange(len(cells)), visits))
-                yield batch(_PROBES, some["node"].take(at), some["label"].take(at), cells.ravel(),
-                            np.repeat(cells[:, 0], visits), each.take(at))
+                yield batch(_PROBES, some["node"].take(at), some["label"].take(at), cells.ravel(), np.repeat(cells[:, 0], visits))
 
-    probes = nodes.select("node", "label", "embedding").mapInArrow(
-        probe, "node long, label long, cell int, home int, cells array<int>")
+    probes = nodes.select("node", "label", "embedding").mapInArrow(probe, "node long, label long, cell int, home int")
     visits = probes.withColumn("cell_key", F.xxhash64("label", "cell"))
     at_home = F.col("cell") == F.col("home")
     sizes = visits.groupBy("cell_key").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("lookers"),
@@ -181,7 +203,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
                             ).withColumn("meeting", F.xxhash64("cell_key", chunk["lookers"], "other"))
     housed = visits.where(at_home).select("*", F.explode(F.sequence(F.lit(0), F.col("lookers") - 1)).alias("other"), F.lit(True).alias("housed")
                                           ).withColumn("meeting", F.xxhash64("cell_key", "other", chunk["homes"]))
-    met = looking.union(housed).select("meeting", "housed", "node", "home", "cells").join(
+    met = looking.union(housed).select("meeting", "housed", "node", "home").join(
         nodes.select("node", "embedding", "copies"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,9 +220,9 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
                 close &= node[lookers][:, None] != node[homes]
                 a, b = np.nonzero(close)
                 # A home whose own visits miss the looker's cell would never count this link itself.
-                cells = column(found.slice(start, stop - start), "cells")
-                seen = cells.flatten().to_numpy().reshape(stop - start, -1)[homes - start]
-                missed = ~(seen[b] == home[lookers][a][:, None]).any(axis=1)
+                linked, which = np.unique(b, return_inverse=True)
+                seen = shared.value[vectors.shape[1]].cells(vectors[homes[linked] - start])
+                missed = ~(seen[which] == home[lookers][a][:, None]).any(axis=1)
                 links = np.bincount(lookers[a] - start, copies[homes][b], stop - start) + np.bincount(
                     homes[b][missed] - start, copies[lookers][a][missed], stop - start)
                 reached = forest(stop - start, lookers[a] - start, homes[b] - start)

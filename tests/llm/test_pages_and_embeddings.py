@@ -128,11 +128,20 @@ def test_near_vectors(spark, n):
     assert sorted(map(tuple, embedding_dedup.near_vectors(frame).collect())) == want
 
 
-@pytest.mark.parametrize(("sample", "enough"), [(40, 1000), (800, 500)])
-def test_vectors_in_pairs_find_each_other(spark, monkeypatch, sample, enough):
-    """Few sampled vectors have their partner in the sample; with too few to measure, all are compared."""
+def test_cells_come_in_order_of_distance():
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(50, 10))
+    index = embedding_dedup.MultiIndex(rng.normal(size=(7, 5)), rng.normal(size=(6, 5)), 20)
+    far = (((rows[:, None, :5] - index.first) ** 2).sum(axis=2)[:, :, None] + ((rows[:, None, 5:] - index.second) ** 2).sum(axis=2)[:, None]).reshape(50, -1)
+    cells = index.cells(rows)
+    assert (cells == far.argsort(axis=1)[:, :20]).all() and (cells[:, 0] == index.home(rows)).all()
+    assert (index.place(rows, cells[:, 12]) == 13).all()
+
+
+@pytest.mark.parametrize("sample", [40, 800])
+def test_vectors_in_pairs_find_each_other(spark, monkeypatch, sample):
+    """Few sampled vectors have their partner in the sample."""
     monkeypatch.setattr(embedding_dedup, "SAMPLE", sample)
-    monkeypatch.setattr(embedding_dedup, "ENOUGH", enough, raising=False)
     rng = np.random.default_rng(5)
     one = rng.normal(size=(1000, 64))
     other = one + rng.normal(size=one.shape) * 0.33
@@ -140,7 +149,7 @@ def test_vectors_in_pairs_find_each_other(spark, monkeypatch, sample, enough):
     rows = [(2 * i + k, v[i].tolist(), i % 2) for i in np.flatnonzero(cosine > 0.931).tolist() for k, v in enumerate((one, other))]
     found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
     linked = found.where("n_links = 1 AND component_id = vec_id - vec_id % 2").count()
-    assert len(rows) > 1500 and linked >= (1 if sample < enough else 0.99) * len(rows)
+    assert len(rows) > 1500 and linked >= 0.99 * len(rows)
 
 
 def test_rare_lengths_among_many_vectors(spark, monkeypatch):
