@@ -22,7 +22,7 @@ from innkeep.session import work_path
 from innkeep.sources import json_schema, topic
 from innkeep.sources.bookings import read_bookings_as_stored as stored_bookings
 from innkeep.streaming import jobs
-from innkeep.streaming.sources import file_stream
+from innkeep.streaming.sources import table_stream
 
 TOPIC = directory.DIRECTORY_TOPIC
 
@@ -429,11 +429,11 @@ def restart_hotel_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 # processes everything present and stops, then returns the sink read back.
 
 def _booking_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, BOOKING_SCHEMA, glob="bookings.parquet")
+    return table_stream(spark, f"{folder}/bookings.parquet", BOOKING_SCHEMA)
 
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, folder, TOPIC_RECORD_SCHEMA, glob="hotel_messages.parquet")
+    return table_stream(spark, f"{folder}/hotel_messages.parquet", TOPIC_RECORD_SCHEMA)
 
 
 def stream_validate_bookings(spark: SparkSession, folder: str) -> DataFrame:

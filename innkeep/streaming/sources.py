@@ -35,6 +35,13 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a Parquet table as a stream, whether ``path`` is one file or a folder of files."""
+    folder, _, name = path.rpartition("/")
+    # Spark streams a single file only when a pattern finds it; this one matches nothing but the name.
+    return file_stream(spark, f"{folder}/{{{name}}}", schema)
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting: Mapping[int, int] | None = None, partitions: list[int] | None = None,
                  extra: Mapping[str, str] | None = None) -> DataFrame:

@@ -94,3 +94,19 @@ def test_hourly_streams(spark, scratch):
     totals = {tuple(r)[:2]: r[2] for r in batch.collect()}
     for r in windowed.collect():
         assert r["bookings"] <= totals[(r["window_start"], r["window_end"])]
+
+
+def _in_several_files(spark, scratch):
+    """A folder whose tables are folders of files, as large tables are."""
+    odd = str(data_root() / "odd")
+    tables.bookings(spark, odd).repartition(3).write.parquet(f"{scratch}/bookings.parquet")
+    for name in ("hotel_messages", "offset_commits"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_streams_read_tables_of_several_files(spark, scratch):
+    folder = _in_several_files(spark, scratch)
+    assert _rows(queries.stream_country_counts(spark, folder)) == _rows(queries.count_by_country(spark, folder))
+    assert _rows(queries.stream_dedupe_bookings(spark, folder)) == _rows(tables.bookings(spark, folder).distinct())
+    assert _rows(queries.stream_hotel_upserts(spark, folder)) == _rows(queries.latest_hotel_versions(spark, folder))
