@@ -110,3 +110,8 @@ def test_streams_read_tables_of_several_files(spark, scratch):
     assert _rows(queries.stream_country_counts(spark, folder)) == _rows(queries.count_by_country(spark, folder))
     assert _rows(queries.stream_dedupe_bookings(spark, folder)) == _rows(tables.bookings(spark, folder).distinct())
     assert _rows(queries.stream_hotel_upserts(spark, folder)) == _rows(queries.latest_hotel_versions(spark, folder))
+
+
+def test_hourly_searches_of_a_table_of_several_files(spark, scratch):
+    folder = _in_several_files(spark, scratch)
+    assert _rows(queries.stream_hourly_searches(spark, folder)) == _rows(jobs._hourly(jobs.search_time(tables.bookings(spark, folder))))
