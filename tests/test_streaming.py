@@ -115,3 +115,11 @@ def test_streams_read_tables_of_several_files(spark, scratch):
 def test_hourly_searches_of_a_table_of_several_files(spark, scratch):
     folder = _in_several_files(spark, scratch)
     assert _rows(queries.stream_hourly_searches(spark, folder)) == _rows(jobs._hourly(jobs.search_time(tables.bookings(spark, folder))))
+
+
+def test_final_hours_of_a_table_of_several_files(spark, scratch):
+    folder = _in_several_files(spark, scratch)
+    searches = jobs.search_time(tables.bookings(spark, folder))
+    latest = searches.agg(F.max("search_ts")).first()[0]
+    final = jobs._hourly(searches).where(F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 2 HOURS"))
+    assert _rows(queries.stream_hourly_searches_watermarked(spark, folder)) == _rows(final)
