@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.dates import MAX_DAYS, MIN_DAYS, idle_days, is_invalid_stay
+from innkeep.operators.partitions import ROWS_PER_TASK, partitions_for, spread
 from innkeep.schemas import BOOKING_COLUMNS
 
 
-def duplicate_bookings(bookings: DataFrame) -> DataFrame:
+def duplicate_bookings(bookings: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Distinct rows delivered two or more times, with their number of copies."""
-    return (bookings.groupBy(*BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = spread(bookings, BOOKING_COLUMNS, partitions_for(bookings.count(), rows_per_task))
+    return (rows.groupBy(*BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
-def conflicting_booking_ids(bookings: DataFrame) -> DataFrame:
+def conflicting_booking_ids(bookings: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Ids that occur in two or more distinct rows: distinct versions and all copies."""
-    rows = bookings.groupBy(*BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    by_id = spread(bookings, ["id"], partitions_for(bookings.count(), rows_per_task))
+    rows = by_id.groupBy(*BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (rows.groupBy("id").agg(F.count(F.lit(1)).alias("versions"),
                                    F.sum("n").alias("copies"))
             .where(F.col("versions") > 1))
