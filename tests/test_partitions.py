@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from innkeep.operators import partitions, quality
+from innkeep.operators import corrections, partitions, quality
+from innkeep.schemas import BOOKING_COLUMNS, DELIVERY_SCHEMA
 from tests.rows import booking, bookings_df
 
 # Made-up bookings: every tenth comes twice, and 0.0 and -0.0 are the same distance.
@@ -34,3 +35,15 @@ def test_repeated_bookings_in_small_tasks(spark):
     assert _parts(copies) > 8
     assert (_rows(quality.conflicting_booking_ids(bookings, rows_per_task=20))
             == _rows(quality.conflicting_booking_ids(bookings)))
+
+
+def test_corrections_in_small_tasks(spark):
+    deliveries = spark.createDataFrame([(i % 3, i, *r) for i, r in enumerate(ROWS)], ["batch", "position", *BOOKING_COLUMNS])
+    deliveries = deliveries.select(*[F.col(f.name).cast(f.dataType) for f in DELIVERY_SCHEMA])
+    version = F.struct("batch", F.lit("a").alias("file"), F.col("position").alias("row")).alias("version")
+    incoming = deliveries.select(*BOOKING_COLUMNS, version)
+    merged = corrections.upsert_by_id(corrections.empty_current(spark), incoming, rows_per_task=20)
+    latest = {r[0]: r for _, _, r in sorted((i % 3, i, r) for i, r in enumerate(ROWS))}
+    assert _rows(merged.drop("version")) == Counter(latest.values())
+    assert _rows(corrections.latest_deliveries(deliveries, rows_per_task=20)) == Counter(latest.values())
+    assert _parts(merged) > 8
