@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions import dates
 from innkeep.functions.dates import MAX_DAYS, MIN_DAYS, is_invalid_stay
+from innkeep.operators.partitions import ROWS_PER_TASK, partitions_for, spread
 
 
 def stay_length_histogram(stays: DataFrame, min_days: int = MIN_DAYS,
@@ -101,21 +102,22 @@ def sample_by_year(valid_with_year: DataFrame, fraction: float = 0.01, seed: int
     return valid_with_year.where(u < F.lit(fraction))
 
 
-def hotel_night_occupancy(stays: DataFrame, max_nights: int = 366) -> DataFrame:
+def hotel_night_occupancy(stays: DataFrame, max_nights: int = 366, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """For each hotel and night, the number of distinct stays covering it.
 
     A stay of 1 to ``max_nights`` nights covers its check-in night up to the
     night before check-out.  Distinct stays are first reduced to counts per
     (hotel, check-in date, nights), and only those groups are expanded into
-    nights, so repeated and similar stays are expanded once.
+    nights, so repeated and similar stays are expanded once.  Rows are dealt by
+    hotel and check-in date, which serves both steps, and the groups by hotel.
     """
-    distinct = stays.distinct()
-    starts = (distinct
-              .where((F.col("idle_days") >= 1) & (F.col("idle_days") <= max_nights))
-              .groupBy("hotel_id", dates.lenient_date("srch_ci").alias("ci"), "idle_days")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    nights = starts.select("hotel_id", "_n", F.explode(
-        F.sequence(F.col("ci"), F.date_add(F.col("ci"), F.col("idle_days") - 1))).alias("night"))
+    partitions = partitions_for(stays.count(), rows_per_task)
+    covering = (stays.where((F.col("idle_days") >= 1) & (F.col("idle_days") <= max_nights))
+                .withColumn("_ci", dates.lenient_date("srch_ci")))
+    starts = (spread(covering, ["hotel_id", "_ci"], partitions).distinct()
+              .groupBy("hotel_id", "_ci", "idle_days").agg(F.count(F.lit(1)).alias("_n")))
+    nights = spread(starts, ["hotel_id"], partitions).select("hotel_id", "_n", F.explode(
+        F.sequence(F.col("_ci"), F.date_add(F.col("_ci"), F.col("idle_days") - 1))).alias("night"))
     return nights.groupBy("hotel_id", "night").agg(F.sum("_n").alias("stays"))
 
 

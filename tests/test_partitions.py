@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from innkeep.operators import corrections, partitions, quality
+from innkeep.operators import analytics, corrections, partitions, quality, stays
 from innkeep.schemas import BOOKING_COLUMNS, DELIVERY_SCHEMA
 from tests.rows import booking, bookings_df
 
@@ -47,3 +47,15 @@ def test_corrections_in_small_tasks(spark):
     assert _rows(merged.drop("version")) == Counter(latest.values())
     assert _rows(corrections.latest_deliveries(deliveries, rows_per_task=20)) == Counter(latest.values())
     assert _parts(merged) > 8
+
+
+def test_hotel_nights_in_small_tasks(spark):
+    rows = stays.with_idle_days(bookings_df(spark, ROWS))
+    nights = analytics.hotel_night_occupancy(rows, rows_per_task=20)
+    expected = Counter()
+    for r in set(ROWS):
+        hotel, first, after = r[BOOKING_COLUMNS.index("hotel_id")], r[BOOKING_COLUMNS.index("srch_ci")], r[BOOKING_COLUMNS.index("srch_co")]
+        expected.update((hotel, f"{first[:8]}{day:02d}") for day in range(int(first[8:]), int(after[8:])))
+    assert {(r["hotel_id"], str(r["night"])): r["stays"] for r in nights.collect()} == expected
+    assert _parts(nights) > 1
+    assert _rows(nights) == _rows(analytics.hotel_night_occupancy(rows))
