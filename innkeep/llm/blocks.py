@@ -69,10 +69,3 @@ def unpacked(rows: pa.Table) -> list[np.ndarray]:
     lists = [rows[name].combine_chunks() for name in rows.column_names[2:]]
     sizes = np.diff(lists[0].offsets.to_numpy()) if rows.num_rows else []
     return [np.repeat(rows["sender"].to_numpy(), sizes), *(found.flatten().to_numpy() for found in lists)]
-
-
-def replies(rows: pa.Table, *values: np.ndarray) -> pa.Table:
-    """Values for all that `rows` ask, in the order asked: a row for each sender, from this bucket."""
-    edges = rows["v0"].combine_chunks().offsets
-    lists = [pa.ListArray.from_arrays(edges, pa.array(a)) for a in values]
-    return pa.table([rows["sender"], rows["key"], *lists], names=["key", "sender", *(f"v{i}" for i in range(len(lists)))])

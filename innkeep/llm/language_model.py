@@ -1,25 +1,28 @@
 """Scores texts with an n-gram model held as a weighted automaton with backoff.
 
 Every context that the model knows successors of is a state.  Its arcs lead over known n-grams, and
-a failure arc leads to the next shorter context at a cost.  One walk over a text from left to right
-carries the state and adds up log-probabilities.
+a failure arc leads to the next shorter context at a cost.  A walk over a text adds up log-probabilities.
 
 The model of a large corpus fits no single task.  So the documents are dealt into blocks, each block
 asks once for every n-gram that it holds, and compiles the automaton that its own texts can reach.
+Questions don't name an n-gram's context, which would double them: a block knows the contexts of what
+it holds, so for each known n-gram one of the blocks that hold it counts it as a successor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.llm.blocks import BLOCK, blocks_for, bucket_of, by_bucket, in_blocks, replies, unpacked
-from innkeep.llm.sketch import frequent
+from innkeep.llm import packed
+from innkeep.llm.blocks import BLOCK, blocks_for, in_blocks
+from innkeep.llm.sketch import Frequent, frequent
 from innkeep.llm.tables import batch
 from innkeep.llm.words import Words, column, slices, windows, words_in, words_of
 
@@ -35,44 +38,27 @@ _SCORED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_token
 
 
 @dataclass(frozen=True)
-class Automaton:
-    """States are numbered from 0, the empty context; `arcs` maps state * words + word to an arc."""
-
-    words: int
-    arcs: dict[int, int]
-    arc_score: list[float]
-    arc_to: list[int]
-    start_score: list[float]
-    start_to: list[int]
-    fail_score: list[float]
-    fail_to: list[int]
-
-    def score(self, text: list[int]) -> float:
-        """The log10 probability of a text, given as word numbers."""
-        total, state = 0.0, 0
-        arcs, words = self.arcs, self.words
-        for word in text:
-            while state:
-                arc = arcs.get(state * words + word)
-                if arc is not None:
-                    total += self.arc_score[arc]
-                    state = self.arc_to[arc]
-                    break
-                total += self.fail_score[state]
-                state = self.fail_to[state]
-            else:
-                total += self.start_score[word]
-                state = self.start_to[word]
-        return total
+class Grams:
+    """The distinct n-grams of some texts, words among them, by sorted fingerprint.
 
-
-@dataclass(frozen=True)
-class Known:
-    """Known n-grams by fingerprint, their counts, and the discounted counts of their known successors."""
+    `at` has a row for each size: the n-gram that begins at each token, or -1.
+    """
 
     gram: np.ndarray
-    count: np.ndarray
-    mass: np.ndarray
+    at: np.ndarray
+
+    def count(self, learned: np.ndarray) -> np.ndarray:
+        """How often each n-gram begins at a token that is learned from."""
+        found = self.at[:, :-1][:, learned]
+        return np.bincount(found[found >= 0], minlength=len(self.gram))
+
+    def contexts(self) -> np.ndarray:
+        """Each n-gram without its last word, or -1 for a word."""
+        out = np.full(len(self.gram), -1)
+        for shorter, longer in pairwise(self.at):
+            held = longer >= 0
+            out[longer[held]] = shorter[held]
+        return out
 
 
 def with_end(words: Words) -> Words:
@@ -80,56 +66,106 @@ def with_end(words: Words) -> Words:
     return Words(np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first)))
 
 
-def _starts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all n-grams of a size, and where each begins among all tokens."""
-    found = windows(words, size)
-    return found.hashes, words.first[found.text] + found.at
+@dataclass(frozen=True)
+class Automaton:
+    """States are numbered from 0, the empty context; each known n-gram is an arc from the state of its context."""
+
+    known: np.ndarray
+    arc_score: np.ndarray
+    arc_to: np.ndarray
+    length: np.ndarray  # words in each state's context
+    fail_score: np.ndarray
+    fail_to: np.ndarray
+
+    def score(self, grams: Grams, first: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token; text i holds tokens first[i]:first[i + 1], one at least.
+
+        All tokens are walked over at once, since the longest arc that ends at a token tells the state after it.
+        """
+        arc = grams.at[0, :-1].copy()
+        for size, longer in enumerate(grams.at[1:], 2):
+            start = np.flatnonzero((longer >= 0) & self.known[longer])
+            arc[start + size - 1] = longer[start]
+        state = np.r_[0, self.arc_to[arc[:-1]]]
+        state[first[:-1]] = 0
+        total, left = np.zeros(len(arc)), np.arange(len(arc))
+        while len(left):
+            length = self.length[state[left]]
+            arc = grams.at[length, left - length]
+            taken = (length == 0) | (arc >= 0) & self.known[arc]
+            total[left[taken]] += self.arc_score[arc[taken]]
+            left = left[~taken]
+            total[left] += self.fail_score[state[left]]
+            state[left] = self.fail_to[state[left]]
+        return total
 
 
-def compile_automaton(words: Words, word: np.ndarray, word_score: np.ndarray, known: Known,
-                      order: int) -> Automaton:
-    """The automaton of the n-grams in `words` that the model knows.
+def _sorted_places(fingerprints: np.ndarray) -> np.ndarray:
+    """The places of fingerprints in their order.
 
-    `word` numbers the words of all tokens, and `word_score` holds each one's probability by itself.
+    Sorting numbers is several times faster than sorting places, so each place replaces the last bits of its
+    fingerprint first; the second sort finds nearly all in order.
+    """
+    places = np.arange(len(fingerprints), dtype=np.uint64)
+    low = np.uint64((1 << len(fingerprints).bit_length()) - 1)
+    places = np.sort(fingerprints << np.uint64(64 - packed.BITS) & ~low | places) & low
+    return places[np.argsort(fingerprints[places], kind="stable")].astype(np.int64)
+
+
+def grams_of(words: Words, order: int, sketch: Frequent | None = None) -> Grams:
+    """All n-grams of up to `order` words; of the longer ones only those that the sketch, if any, may contain.
+
+    Longer n-grams are many, so they keep 8 bits less of their fingerprints than words do.  Their size
+    takes the place, so that n-grams of different sizes never share a fingerprint.
+    """
+    found, starts = [], []
+    for size in range(1, order + 1):
+        runs = windows(words, size)
+        hashes, start = runs.hashes, words.first[runs.text] + runs.at
+        if size > 1 and sketch is not None:
+            maybe = sketch.may_contain(hashes)
+            hashes, start = hashes[maybe], start[maybe]
+        hashes = hashes >> np.uint64(64 - packed.BITS)
+        found.append(hashes | np.uint64(1) if size == 1 else hashes & ~np.uint64(0xFF) | np.uint64(2 * size))
+        starts.append(start)
+    hashes = np.concatenate(found)
+    places = _sorted_places(hashes)
+    hashes = hashes[places]
+    new = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
+    number = np.empty(len(hashes), dtype=np.int64)
+    number[places] = np.cumsum(new) - 1
+    at = np.full((order, len(words.hashes) + 1), -1)
+    for row, start, numbers in zip(at, starts, np.split(number, np.cumsum([len(f) for f in found])[:-1]), strict=True):
+        row[start] = numbers
+    return Grams(hashes[new], at)
+
+
+def compile_automaton(grams: Grams, alone: np.ndarray, count: np.ndarray, mass: np.ndarray, known: np.ndarray) -> Automaton:
+    """The automaton of those n-grams that are `known`.
+
+    `alone` holds the probability of a word by itself, `count` the n-grams' counts, and `mass` the
+    discounted counts of their known successors.
     The model knows every n-gram of some count, so what begins or ends a known n-gram is known as well.
     """
-    gram, count, mass = known.gram, known.count, known.mass
     is_state = mass > 0
     state = np.where(is_state, np.cumsum(is_state), 0)
     leave = 1 - mass / np.maximum(count, 1)  # the share that a context leaves to the shorter one
-
-    def beginning(size: int) -> np.ndarray:
-        """For each token, the known n-gram that begins there, or -1."""
-        hashes, start = _starts(words, size)
-        at = np.minimum(np.searchsorted(gram, hashes), len(gram) - 1)
-        out = np.full(len(words.hashes) + 1, -1)
-        out[start] = np.where(gram[at] == hashes, at, -1)
-        return out
-
-    shorter = beginning(1)
-    chance = np.zeros(len(gram))  # of an n-gram's last word after the others
-    chance[shorter[:-1]] = word_score[word]
+    chance = alone.copy()  # of an n-gram's last word after the others
     after = state.copy()  # the state that an n-gram leads to: its longest ending that is one
-    start_to = np.zeros(len(word_score), dtype=np.int64)
-    start_to[word] = state[shorter[:-1]]
-    fail_to = np.zeros(is_state.sum() + 1, dtype=np.int64)
-    keys, reached = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for size in range(2, order + 1):
-        longer = beginning(size)
-        found, start = np.unique(longer, return_index=True)
-        found, start = found[found >= 0], start[found >= 0]
-        context, rest, last = shorter[start], shorter[start + 1], word[start + size - 1]
+    length = np.ones(is_state.sum() + 1, dtype=np.int64)
+    fail_to = np.zeros(len(length), dtype=np.int64)
+    for size, (shorter, longer) in enumerate(pairwise(grams.at), 2):
+        begins = np.full(len(count), -1)  # a token where each n-gram of this size begins
+        begins[longer[longer >= 0]] = np.flatnonzero(longer >= 0)
+        found = np.flatnonzero(known & (begins >= 0))
+        found = found[count[shorter[begins[found]]] > 0]  # else it only shares a known one's fingerprint
+        context, rest = shorter[begins[found]], shorter[begins[found] + 1]
         chance[found] = (count[found] - DISCOUNT) / count[context] + leave[context] * chance[rest]
         after[found] = np.where(is_state[found], state[found], after[rest])
         fail_to[state[found]] = after[rest]
-        keys.append(state[context] * len(word_score) + last)
-        reached.append(found)
-        shorter = longer
-    fail_to[0] = 0
-    reached = np.concatenate(reached)
-    return Automaton(len(word_score), dict(zip(np.concatenate(keys).tolist(), range(len(reached)), strict=True)),
-                     np.log10(chance[reached]).tolist(), after[reached].tolist(), np.log10(word_score).tolist(),
-                     start_to.tolist(), [0.0, *np.log10(leave[is_state]).tolist()], fail_to.tolist())
+        length[state[found]] = size
+    fail_to[0] = length[0] = 0
+    return Automaton(known, np.log10(chance), after, length, np.r_[0, np.log10(leave[is_state])], fail_to)
 
 
 def vocabulary(training: DataFrame) -> tuple[int, int]:
@@ -172,81 +208,95 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
     sketch = frequent(training, longer_grams, (order - 1) * megabytes * 1e6 / _BYTES_A_WORD, at_least) if at_least > 1 else None
     shared = documents.sparkSession.sparkContext.broadcast(sketch)
 
-    def questions(rows: pa.Table, words: Words) -> tuple[np.ndarray, ...]:
-        """The distinct n-grams of a block, their contexts, and how often its training texts hold them.
-
-        They come by context, which recurs and so takes little room; words have the context 0.
-        """
-        learned = np.repeat(~column(rows, "held_out").to_numpy(zero_copy_only=False), words.counts)
-        grams, contexts, counts, before = [], [], [], None
-        for size in range(1, order + 1):
-            hashes, start = _starts(words, size)
-            here = np.zeros(len(words.hashes), dtype=np.uint64)
-            here[start] = hashes
-            if size > 1 and at_least > 1:
-                maybe = shared.value.may_contain(hashes)
-                hashes, start = hashes[maybe], start[maybe]
-            gram, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-            grams.append(gram)
-            contexts.append(before[start[first]] if size > 1 else np.zeros(len(gram), dtype=np.uint64))
-            counts.append(np.bincount(which, weights=learned[start], minlength=len(gram)).astype(np.int32))
-            before = here
-        gram, context, n = map(np.concatenate, (grams, contexts, counts))
-        by_context = np.lexsort((gram, context))
-        return gram[by_context], context[by_context].view(np.int64), n[by_context]
+    def read(rows: pa.Table) -> tuple[Words, Grams, np.ndarray]:
+        """The words and n-grams of a block, and how often its training texts hold each n-gram."""
+        words = with_end(words_in(rows))
+        grams = grams_of(words, order, shared.value)
+        learned = ~column(rows, "held_out").to_numpy(zero_copy_only=False)
+        return words, grams, grams.count(np.repeat(learned, words.counts))
+
+    def to_buckets(rows: pa.Table, grams: Grams, *counts: np.ndarray, named: bool = False) -> pa.Table:
+        """Counts of a block's n-grams, for each bucket those that belong there; `named`, with their fingerprints."""
+        spans = [(key, a, b) for key, (a, b) in enumerate(pairwise(packed.edges(grams.gram, buckets).tolist())) if b > a]
+        names = zip(*(packed.pack(grams.gram[a:b], key, buckets) for key, a, b in spans), strict=True) if named else ()
+        return packed.messages([key for key, _, _ in spans], [column(rows, BLOCK)[0].as_py()] * len(spans), *names,
+                               *([packed.pack_counts(n[a:b]) for _, a, b in spans] for n in counts))
+
+    def from_buckets(answers: pa.Table, grams: Grams) -> list[np.ndarray]:
+        """Counts that all buckets sent for a block's n-grams."""
+        sizes = np.diff(packed.edges(grams.gram, buckets))
+        return unpacked(answers, sizes[sizes > 0])
+
+    def unpacked(rows: pa.Table, sizes: Sequence[int], skip: int = 0) -> list[np.ndarray]:
+        rows = rows.sort_by("sender")
+        return [np.concatenate([packed.unpack_counts(data.as_py(), n) for data, n in zip(rows[name], sizes, strict=True)])
+                for name in rows.column_names[2 + skip:]]
+
+    def asked_of(rows: pa.Table) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
+        """What a bucket is asked for: who asks, for how many n-grams, their fingerprints, and each block's counts."""
+        rows = rows.sort_by("sender")
+        grams = [packed.unpack(steps.as_py(), rest.as_py(), key.as_py(), buckets)
+                 for key, steps, rest in zip(rows["key"], rows["v0"], rows["v1"], strict=True)]
+        sizes = [len(part) for part in grams]
+        return rows["sender"].to_numpy(), sizes, np.concatenate(grams), unpacked(rows, sizes, skip=2)[0]
+
+    def to_blocks(rows: pa.Table, senders: np.ndarray, sizes: list[int], *counts: np.ndarray) -> pa.Table:
+        spans = list(pairwise(np.r_[0, np.cumsum(sizes)].tolist()))
+        return packed.messages(senders, [rows["key"][0].as_py()] * len(spans),
+                               *([packed.pack_counts(n[a:b]) for a, b in spans] for n in counts))
 
     def ask(rows: pa.Table) -> pa.Table:
-        return by_bucket(buckets, column(rows, BLOCK)[0].as_py(), *questions(rows, with_end(words_in(rows))))
+        _, grams, n = read(rows)
+        return to_buckets(rows, grams, n, named=True)
 
-    def totals(rows: pa.Table) -> tuple[np.ndarray, ...]:
-        """Distinct n-grams, their contexts and counts, or 0 where the model leaves one out; and who asks for which."""
-        _, gram, context, n = unpacked(rows)
+    def share(rows: pa.Table) -> pa.Table:
+        """For each n-gram: 0 if the model leaves it out, 2 for the one block that shall count it, 1 for others."""
+        senders, sizes, gram, n = asked_of(rows)
         gram, first, which = np.unique(gram, return_index=True, return_inverse=True)
-        n = np.bincount(which, weights=n, minlength=len(gram)).astype(np.int32)
-        context = context[first]
-        return gram, context, np.where((context == 0) | (n >= at_least), n, 0), which
-
-    def successors(rows: pa.Table) -> pa.Table:
-        _, context, n, _ = totals(rows)
-        longer = (context != 0) & (n > 0)
-        context, which = np.unique(context[longer], return_inverse=True)
-        mass = np.bincount(which, weights=n[longer] - DISCOUNT, minlength=len(context))
-        return by_bucket(buckets, 0, context.view(np.uint64), mass)
-
-    def answer(rows: pa.Table, masses: pa.Table) -> pa.Table:
-        gram, _, n, which = totals(rows)
-        _, context, part = unpacked(masses)
-        context, at = np.unique(context, return_inverse=True)
-        mass = np.zeros(len(gram))
-        mass[np.searchsorted(gram, context)] = np.bincount(at, weights=part, minlength=len(context))
-        return replies(rows, n[which], mass[which])
+        mark = (np.bincount(which, weights=n) >= max(at_least, 1)).astype(np.int64)[which]
+        mark[first] *= 2
+        return to_blocks(rows, senders, sizes, mark)
+
+    def successors(rows: pa.Table, marks: pa.Table) -> pa.Table:
+        """For each context, its known successors that this block shall count, and how often none follows it."""
+        words, grams, n = read(rows)
+        mark, = from_buckets(marks, grams)
+        context = grams.contexts()
+        held = (context >= 0) & (mark > 0)
+        followed = np.bincount(context[held], weights=n[held], minlength=len(n)).astype(np.int64)
+        distinct = np.bincount(context[held & (mark == 2)], minlength=len(n))
+        goes_on = np.zeros(len(n), dtype=bool)  # n-grams that a longer one can begin with
+        for size, begins in enumerate(grams.at[:-1]):
+            start = np.flatnonzero(begins >= 0)
+            goes_on[begins[start]] = words.hashes[start + size] != END
+        return to_buckets(rows, grams, distinct, np.where(goes_on, n - followed, 0))
+
+    def answer(rows: pa.Table, parts: pa.Table) -> pa.Table:
+        """Each n-gram's count in other blocks, its known successors, and how often none follows it."""
+        senders, sizes, gram, n = asked_of(rows)
+        _, which = np.unique(gram, return_inverse=True)
+        total, distinct, last = (np.bincount(which, weights=part).astype(np.int64)[which] for part in (n, *unpacked(parts, sizes)))
+        return to_blocks(rows, senders, sizes, total - n, distinct, last)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        words = with_end(words_in(rows))
-        gram, context, _ = questions(rows, words)
-        gram_bucket = np.argsort(bucket_of(buckets, gram), kind="stable")
-        gram, context = gram[gram_bucket], context[gram_bucket]
-        _, count, mass = unpacked(answers.sort_by("sender"))
-        by_gram = np.argsort(gram)
-        by_gram = by_gram[(count[by_gram] > 0) | (context[by_gram] == 0)]
-        known = Known(gram[by_gram], count[by_gram], mass[by_gram])
-        held, word = np.unique(words.hashes, return_inverse=True)
-        single = Words(held, np.arange(len(held) + 1))
-        count = known.count[np.searchsorted(known.gram, windows(single, 1).hashes)]
-        chance = (count + 0.5) / unit
-        automaton = compile_automaton(words, word, chance, known, order)
-        scores = [automaton.score(word[a:b].tolist()) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        text, n = words.text_index, rows.num_rows
+        words, grams, n = read(rows)
+        elsewhere, distinct, last = from_buckets(answers, grams)
+        count = n + elsewhere
+        mass = np.where(distinct > 0, count - last - DISCOUNT * distinct, 0)
+        alone = (count + 0.5) / unit
+        automaton = compile_automaton(grams, alone, count, mass, count >= max(at_least, 1))
+        word, text, size = grams.at[0, :-1], words.text_index, rows.num_rows
         return pa.Table.from_batches([batch(
             _SCORED, column(rows, "doc_id"), column(rows, "held_out"), words.counts,
-            np.bincount(text, weights=count[word] > 0, minlength=n), np.full(n, train_tokens),
-            np.bincount(text, weights=np.log10(chance)[word], minlength=n), scores)])
-
-    asked = blocks.groupBy(BLOCK).applyInArrow(
-        ask, "key int, sender int, v0 array<long>, v1 array<long>, v2 array<int>").groupBy("key")
-    masses = asked.applyInArrow(successors, "key int, sender int, v0 array<long>, v1 array<double>").groupBy("key")
-    known = asked.cogroup(masses).applyInArrow(
-        answer, "key int, sender int, v0 array<int>, v1 array<double>")
-    return (blocks.groupBy(BLOCK).cogroup(known.groupBy("key")).applyInArrow(
+            np.bincount(text, weights=count[word] > 0, minlength=size), np.full(size, train_tokens),
+            np.bincount(text, weights=np.log10(alone)[word], minlength=size),
+            np.bincount(text, weights=automaton.score(grams, words.first), minlength=size))])
+
+    by_block = blocks.groupBy(BLOCK)
+    asked = by_block.applyInArrow(ask, "key int, sender int, v0 binary, v1 binary, v2 binary").groupBy("key")
+    marks = asked.applyInArrow(share, "key int, sender int, v0 binary").groupBy("key")
+    parts = by_block.cogroup(marks).applyInArrow(successors, "key int, sender int, v0 binary, v1 binary").groupBy("key")
+    answers = asked.cogroup(parts).applyInArrow(answer, "key int, sender int, v0 binary, v1 binary, v2 binary").groupBy("key")
+    return by_block.cogroup(answers).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double"))
+               "base_score double, score double")

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from innkeep.llm import decontamination, language_id, language_model, minhash, packing, queries, substring_dedup, tokens
+from innkeep.llm import blocks, decontamination, language_id, language_model, minhash, packed, packing, queries, substring_dedup, tokens
 from innkeep.llm import token_files
 from innkeep.llm.words import AS_WRITTEN, LOWER, windows, words_of
 
@@ -172,6 +172,48 @@ def test_scores_use_triples_seen_once(spark):
     assert score[4] == pytest.approx(np.log10(begin * 0.75 * after_fox * end))
 
 
+def scores_by_hand(rows, held_out, order=3):
+    """Log10 probabilities of texts by absolute discounting, straight from counts of all n-grams."""
+    texts = {i: (*text.split(), None) for i, text in rows}
+    grams = Counter(t[at:at + n] for i, t in texts.items() if i not in held_out
+                    for n in range(1, order + 1) for at in range(len(t) - n + 1))
+    words = [n for gram, n in grams.items() if len(gram) == 1]
+    after = defaultdict(list)
+    for gram, n in grams.items():
+        after[gram[:-1]].append(n - 0.75)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (grams[gram] + 0.5) / (sum(words) + 0.5 * (len(words) + 1))
+        context = gram[:-1]
+        if not after[context]:
+            return chance(gram[1:])
+        rest = 1 - sum(after[context]) / grams[context]
+        return max(grams[gram] - 0.75, 0) / grams[context] + rest * chance(gram[1:])
+
+    return {i: sum(np.log10(chance(t[max(0, at - order + 1):at + 1])) for at in range(len(t))) for i, t in texts.items()}
+
+
+def test_scores_of_many_blocks_equal_those_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_MEGABYTES", 0.002)
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(f"w{n}" for n in rng.zipf(1.6, rng.integers(0, 40)) % 50)) for i in range(120)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 == 1)
+    expected = scores_by_hand(rows, {i for i, _ in rows if i % 4 == 1})
+    assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(expected)
+
+
+def test_packed_fingerprints_take_five_bytes():
+    rng = np.random.default_rng(1)
+    fingerprints = np.unique(rng.integers(0, 1 << packed.BITS, 2_000_000, dtype=np.uint64))
+    edges = packed.edges(fingerprints, 7)
+    parts = [packed.pack(fingerprints[a:b], key, 7) for key, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
+    assert sum(len(steps) + len(rest) for steps, rest in parts) < 5 * len(fingerprints)
+    assert np.array_equal(np.concatenate([packed.unpack(*part, key, 7) for key, part in enumerate(parts)]), fingerprints)
+    counts = np.array([0, 1, 254, 255, 256, 1 << 40])
+    assert packed.unpack_counts(packed.pack_counts(counts), len(counts)).tolist() == counts.tolist()
+
+
 def test_scores_of_held_out_texts_improve(spark, sf001, documents, empty):
     found = queries.text_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert found[0] > found[1]
