@@ -11,7 +11,7 @@ it holds, so for each known n-gram one of the blocks that hold it counts it as a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,7 +31,6 @@ END = np.uint64(0x8F1BBCDC5A827999)
 DISCOUNT = 0.75
 _BYTES_A_WORD = 6
 
-_COUNTED = pa.schema([("word", pa.int64()), ("tokens", pa.int64())])
 _SCORED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                      ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
                      ("score", pa.float64())])
@@ -112,11 +111,12 @@ def _sorted_places(fingerprints: np.ndarray) -> np.ndarray:
     return places[np.argsort(fingerprints[places], kind="stable")].astype(np.int64)
 
 
-def grams_of(words: Words, order: int, sketch: Frequent | None = None) -> Grams:
-    """All n-grams of up to `order` words; of the longer ones only those that the sketch, if any, may contain.
+def _begun(words: Words, order: int, sketch: Frequent | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each size, the fingerprints of all n-grams and the tokens where they begin.
 
-    Longer n-grams are many, so they keep 8 bits less of their fingerprints than words do.  Their size
-    takes the place, so that n-grams of different sizes never share a fingerprint.
+    Of the longer ones only those count that the sketch, if any, may contain.  They are many, so they keep
+    8 bits less of their fingerprints than words do.  Their size takes the place, so that n-grams of
+    different sizes never share a fingerprint; of one size, a few in a million may.
     """
     found, starts = [], []
     for size in range(1, order + 1):
@@ -126,12 +126,23 @@ def grams_of(words: Words, order: int, sketch: Frequent | None = None) -> Grams:
             maybe = sketch.may_contain(hashes)
             hashes, start = hashes[maybe], start[maybe]
         hashes = hashes >> np.uint64(64 - packed.BITS)
-        found.append(hashes | np.uint64(1) if size == 1 else hashes & ~np.uint64(0xFF) | np.uint64(2 * size))
+        found.append(hashes | np.uint64(1) if size == 1 else hashes & ~np.uint64(0xFF) | np.uint64(2 * (size - 2)))
         starts.append(start)
+    return found, starts
+
+
+def _firsts(fingerprints: np.ndarray) -> np.ndarray:
+    """Which of some sorted fingerprints differ from the one before."""
+    return np.r_[True, fingerprints[1:] != fingerprints[:-1]][:len(fingerprints)]
+
+
+def grams_of(words: Words, order: int, sketch: Frequent | None = None) -> Grams:
+    """All n-grams of up to `order` words; of the longer ones only those that the sketch, if any, may contain."""
+    found, starts = _begun(words, order, sketch)
     hashes = np.concatenate(found)
     places = _sorted_places(hashes)
     hashes = hashes[places]
-    new = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
+    new = _firsts(hashes)
     number = np.empty(len(hashes), dtype=np.int64)
     number[places] = np.cumsum(new) - 1
     at = np.full((order, len(words.hashes) + 1), -1)
@@ -140,12 +151,22 @@ def grams_of(words: Words, order: int, sketch: Frequent | None = None) -> Grams:
     return Grams(hashes[new], at)
 
 
+def counted_grams(words: Words, learned: np.ndarray, order: int, sketch: Frequent | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints that `grams_of` finds and their counts, in a third of its time: no places are kept."""
+    found, starts = _begun(words, order, sketch)
+    marked = np.sort(np.concatenate([f << np.uint64(1) | learned[start] for f, start in zip(found, starts, strict=True)]))
+    gram = marked >> np.uint64(1)
+    first = np.flatnonzero(_firsts(gram))
+    return gram[first], np.diff(np.r_[0, np.cumsum(marked & np.uint64(1), dtype=np.int64)][np.r_[first, len(gram)]])
+
+
 def compile_automaton(grams: Grams, alone: np.ndarray, count: np.ndarray, mass: np.ndarray, known: np.ndarray) -> Automaton:
     """The automaton of those n-grams that are `known`.
 
     `alone` holds the probability of a word by itself, `count` the n-grams' counts, and `mass` the
     discounted counts of their known successors.
     The model knows every n-gram of some count, so what begins or ends a known n-gram is known as well.
+    An n-gram that shares its fingerprint may seem to occur more often than its context, which bounds it.
     """
     is_state = mass > 0
     state = np.where(is_state, np.cumsum(is_state), 0)
@@ -155,30 +176,22 @@ def compile_automaton(grams: Grams, alone: np.ndarray, count: np.ndarray, mass:
     length = np.ones(is_state.sum() + 1, dtype=np.int64)
     fail_to = np.zeros(len(length), dtype=np.int64)
     for size, (shorter, longer) in enumerate(pairwise(grams.at), 2):
-        begins = np.full(len(count), -1)  # a token where each n-gram of this size begins
-        begins[longer[longer >= 0]] = np.flatnonzero(longer >= 0)
-        found = np.flatnonzero(known & (begins >= 0))
-        found = found[count[shorter[begins[found]]] > 0]  # else it only shares a known one's fingerprint
-        context, rest = shorter[begins[found]], shorter[begins[found] + 1]
-        chance[found] = (count[found] - DISCOUNT) / count[context] + leave[context] * chance[rest]
-        after[found] = np.where(is_state[found], state[found], after[rest])
-        fail_to[state[found]] = after[rest]
-        length[state[found]] = size
+        start = np.flatnonzero((longer >= 0) & known[longer])
+        gram, context, rest = longer[start], shorter[start], shorter[start + 1]
+        most = np.maximum(count[context], 1)
+        chance[gram] = (np.minimum(count[gram], most) - DISCOUNT) / most + leave[context] * chance[rest]
+        own, ending = state[gram], after[rest]
+        after[gram] = np.where(own > 0, own, ending)
+        fail_to[own] = ending
+        length[own] = size
     fail_to[0] = length[0] = 0
     return Automaton(known, np.log10(chance), after, length, np.r_[0, np.log10(leave[is_state])], fail_to)
 
 
-def vocabulary(training: DataFrame) -> tuple[int, int]:
-    """How many tokens and how many distinct tokens the texts have, ends included."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            found, n = np.unique(with_end(words_in(rows)).hashes, return_counts=True)
-            yield batch(_COUNTED, found.view(np.int64), n)
-
-    words = training.mapInArrow(count, "word long, tokens long").groupBy("word").agg(F.sum("tokens").alias("n"))
-    tokens, distinct = words.agg(F.sum("n"), F.count("*")).first()
-    return tokens or 0, distinct
+def vocabulary(gram: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How many tokens and how many distinct tokens some n-grams of these counts hold, ends included."""
+    words = n[gram & np.uint64(1) > 0]
+    return np.array([words.sum(), np.count_nonzero(words)], dtype=np.int64)
 
 
 def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least: int = 1) -> DataFrame:
@@ -196,8 +209,6 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
     blocks, megabytes = in_blocks(documents)
     buckets = blocks_for(megabytes)
     training = documents.where("NOT held_out").select("text")
-    train_tokens, distinct = vocabulary(training)
-    unit = train_tokens + 0.5 * (distinct + 1)
 
     def longer_grams(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(rows):
@@ -208,46 +219,42 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
     sketch = frequent(training, longer_grams, (order - 1) * megabytes * 1e6 / _BYTES_A_WORD, at_least) if at_least > 1 else None
     shared = documents.sparkSession.sparkContext.broadcast(sketch)
 
-    def read(rows: pa.Table) -> tuple[Words, Grams, np.ndarray]:
-        """The words and n-grams of a block, and how often its training texts hold each n-gram."""
+    def read(rows: pa.Table) -> tuple[Words, np.ndarray]:
+        """The words of a block, and which of them the model learns from."""
         words = with_end(words_in(rows))
-        grams = grams_of(words, order, shared.value)
-        learned = ~column(rows, "held_out").to_numpy(zero_copy_only=False)
-        return words, grams, grams.count(np.repeat(learned, words.counts))
+        return words, np.repeat(~column(rows, "held_out").to_numpy(zero_copy_only=False), words.counts)
 
-    def to_buckets(rows: pa.Table, grams: Grams, *counts: np.ndarray, named: bool = False) -> pa.Table:
+    def to_buckets(rows: pa.Table, gram: np.ndarray, *counts: np.ndarray, named: bool = False) -> pa.Table:
         """Counts of a block's n-grams, for each bucket those that belong there; `named`, with their fingerprints."""
-        spans = [(key, a, b) for key, (a, b) in enumerate(pairwise(packed.edges(grams.gram, buckets).tolist())) if b > a]
-        names = zip(*(packed.pack(grams.gram[a:b], key, buckets) for key, a, b in spans), strict=True) if named else ()
-        return packed.messages([key for key, _, _ in spans], [column(rows, BLOCK)[0].as_py()] * len(spans), *names,
-                               *([packed.pack_counts(n[a:b]) for _, a, b in spans] for n in counts))
+        spans = list(pairwise(packed.edges(gram, buckets).tolist()))
+        names = zip(*(packed.pack(gram[a:b], key, buckets) for key, (a, b) in enumerate(spans)), strict=True) if named else ()
+        return packed.messages(range(buckets), [column(rows, BLOCK)[0].as_py()] * buckets, *names,
+                               *([packed.pack_counts(n[a:b]) for a, b in spans] for n in counts))
 
-    def from_buckets(answers: pa.Table, grams: Grams) -> list[np.ndarray]:
+    def from_buckets(answers: pa.Table, gram: np.ndarray) -> list[np.ndarray]:
         """Counts that all buckets sent for a block's n-grams."""
-        sizes = np.diff(packed.edges(grams.gram, buckets))
-        return unpacked(answers, sizes[sizes > 0])
+        return unpacked(answers.sort_by("sender"), np.diff(packed.edges(gram, buckets)))
 
-    def unpacked(rows: pa.Table, sizes: Sequence[int], skip: int = 0) -> list[np.ndarray]:
-        rows = rows.sort_by("sender")
+    def unpacked(rows: pa.Table, sizes: np.ndarray) -> list[np.ndarray]:
         return [np.concatenate([packed.unpack_counts(data.as_py(), n) for data, n in zip(rows[name], sizes, strict=True)])
-                for name in rows.column_names[2 + skip:]]
+                for name in rows.column_names[2:]]
 
-    def asked_of(rows: pa.Table) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
+    def asked_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """What a bucket is asked for: who asks, for how many n-grams, their fingerprints, and each block's counts."""
         rows = rows.sort_by("sender")
         grams = [packed.unpack(steps.as_py(), rest.as_py(), key.as_py(), buckets)
                  for key, steps, rest in zip(rows["key"], rows["v0"], rows["v1"], strict=True)]
-        sizes = [len(part) for part in grams]
-        return rows["sender"].to_numpy(), sizes, np.concatenate(grams), unpacked(rows, sizes, skip=2)[0]
+        sizes = np.array([len(part) for part in grams])
+        return rows["sender"].to_numpy(), sizes, np.concatenate(grams), unpacked(rows.drop_columns(["v0", "v1"]), sizes)[0]
 
-    def to_blocks(rows: pa.Table, senders: np.ndarray, sizes: list[int], *counts: np.ndarray) -> pa.Table:
+    def to_blocks(rows: pa.Table, senders: np.ndarray, sizes: np.ndarray, *counts: np.ndarray) -> pa.Table:
         spans = list(pairwise(np.r_[0, np.cumsum(sizes)].tolist()))
         return packed.messages(senders, [rows["key"][0].as_py()] * len(spans),
                                *([packed.pack_counts(n[a:b]) for a, b in spans] for n in counts))
 
     def ask(rows: pa.Table) -> pa.Table:
-        _, grams, n = read(rows)
-        return to_buckets(rows, grams, n, named=True)
+        """Every bucket is asked, if only for its share of the vocabulary."""
+        return to_buckets(rows, *counted_grams(*read(rows), order, shared.value), named=True)
 
     def share(rows: pa.Table) -> pa.Table:
         """For each n-gram: 0 if the model leaves it out, 2 for the one block that shall count it, 1 for others."""
@@ -259,31 +266,39 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
 
     def successors(rows: pa.Table, marks: pa.Table) -> pa.Table:
         """For each context, its known successors that this block shall count, and how often none follows it."""
-        words, grams, n = read(rows)
-        mark, = from_buckets(marks, grams)
+        words, learned = read(rows)
+        grams = grams_of(words, order, shared.value)
+        mark, = from_buckets(marks, grams.gram)
         context = grams.contexts()
-        held = (context >= 0) & (mark > 0)
-        followed = np.bincount(context[held], weights=n[held], minlength=len(n)).astype(np.int64)
-        distinct = np.bincount(context[held & (mark == 2)], minlength=len(n))
-        goes_on = np.zeros(len(n), dtype=bool)  # n-grams that a longer one can begin with
-        for size, begins in enumerate(grams.at[:-1]):
-            start = np.flatnonzero(begins >= 0)
-            goes_on[begins[start]] = words.hashes[start + size] != END
-        return to_buckets(rows, grams, distinct, np.where(goes_on, n - followed, 0))
+        distinct = np.bincount(context[(context >= 0) & (mark == 2)], minlength=len(mark))
+        last = np.zeros(len(mark), dtype=np.int64)
+        for size, (shorter, longer) in enumerate(pairwise(grams.at[:, :-1])):
+            # Counted where they stand: two n-grams may share a fingerprint, but not their contexts.
+            alone = learned & (shorter >= 0) & ~((longer >= 0) & (mark > 0)[longer])
+            start = np.flatnonzero(alone)
+            last += np.bincount(shorter[start[words.hashes[start + size] != END]], minlength=len(mark))
+        return to_buckets(rows, grams.gram, distinct, last)
 
     def answer(rows: pa.Table, parts: pa.Table) -> pa.Table:
-        """Each n-gram's count in other blocks, its known successors, and how often none follows it."""
+        """Each n-gram's count in other blocks, its known successors, and how often none follows it.
+
+        Last comes the bucket's share of the vocabulary, the same for all blocks.
+        """
         senders, sizes, gram, n = asked_of(rows)
-        _, which = np.unique(gram, return_inverse=True)
-        total, distinct, last = (np.bincount(which, weights=part).astype(np.int64)[which] for part in (n, *unpacked(parts, sizes)))
-        return to_blocks(rows, senders, sizes, total - n, distinct, last)
+        gram, which = np.unique(gram, return_inverse=True)
+        total, distinct, last = (np.bincount(which, weights=part).astype(np.int64)
+                                 for part in (n, *unpacked(parts.sort_by("sender"), sizes)))
+        out = to_blocks(rows, senders, sizes, total[which] - n, distinct[which], last[which])
+        return out.append_column("v3", pa.array([packed.pack_counts(vocabulary(gram, total))] * len(sizes), pa.binary()))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        words, grams, n = read(rows)
-        elsewhere, distinct, last = from_buckets(answers, grams)
-        count = n + elsewhere
-        mass = np.where(distinct > 0, count - last - DISCOUNT * distinct, 0)
-        alone = (count + 0.5) / unit
+        words, learned = read(rows)
+        grams = grams_of(words, order, shared.value)
+        train_tokens, distinct_tokens = sum(packed.unpack_counts(data.as_py(), 2) for data in answers["v3"])
+        elsewhere, distinct, last = from_buckets(answers.drop_columns(["v3"]), grams.gram)
+        count = grams.count(learned) + elsewhere
+        mass = np.where(distinct > 0, np.maximum(count - last - DISCOUNT * distinct, 0), 0)
+        alone = (count + 0.5) / (train_tokens + 0.5 * (distinct_tokens + 1))
         automaton = compile_automaton(grams, alone, count, mass, count >= max(at_least, 1))
         word, text, size = grams.at[0, :-1], words.text_index, rows.num_rows
         return pa.Table.from_batches([batch(
@@ -296,7 +311,8 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
     asked = by_block.applyInArrow(ask, "key int, sender int, v0 binary, v1 binary, v2 binary").groupBy("key")
     marks = asked.applyInArrow(share, "key int, sender int, v0 binary").groupBy("key")
     parts = by_block.cogroup(marks).applyInArrow(successors, "key int, sender int, v0 binary, v1 binary").groupBy("key")
-    answers = asked.cogroup(parts).applyInArrow(answer, "key int, sender int, v0 binary, v1 binary, v2 binary").groupBy("key")
+    answers = asked.cogroup(parts).applyInArrow(
+        answer, "key int, sender int, v0 binary, v1 binary, v2 binary, v3 binary").groupBy("key")
     return by_block.cogroup(answers).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")

@@ -203,6 +203,18 @@ def test_scores_of_many_blocks_equal_those_by_hand(spark, monkeypatch):
     assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(expected)
 
 
+def test_scores_bear_pairs_that_share_a_fingerprint(spark):
+    """The first two texts are made up of words whose pairs get the same fingerprint."""
+    rows = [(1, "w1751 w2526"), (2, "w5732 w2605"), (3, "red fox"), (4, "red fox ran"), (5, "w5732 w2605")]
+    pairs = [language_model.grams_of(words_of(pa.array([text])), 2).gram for _, text in rows[:2]]
+    assert len(np.intersect1d(*pairs)) == 1
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 5)
+    score, expected = {r.doc_id: r for r in found.collect()}, scores_by_hand(rows, {5})
+    assert [score[i].score for i in (3, 4)] == pytest.approx([expected[i] for i in (3, 4)])
+    assert [score[i].score for i in (1, 2, 5)] == pytest.approx([expected[i] for i in (1, 2, 5)], abs=1)
+    assert all(r.base_score < r.score < 0 and r.train_tokens == 13 for r in score.values())
+
+
 def test_packed_fingerprints_take_five_bytes():
     rng = np.random.default_rng(1)
     fingerprints = np.unique(rng.integers(0, 1 << packed.BITS, 2_000_000, dtype=np.uint64))
