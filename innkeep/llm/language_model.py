@@ -30,6 +30,10 @@ from innkeep.llm.words import Words, column, slices, windows, words_in, words_of
 END = np.uint64(0x8F1BBCDC5A827999)
 DISCOUNT = 0.75
 _BYTES_A_WORD = 6
+#: Tokens worked on at once: arrays this small are used again, while larger ones cost more to get than to fill.
+_SLICE = 1 << 16
+#: Stands where no n-gram begins, and sorts after all fingerprints.
+_NONE = np.uint64(1 << packed.BITS)
 
 _SCORED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                      ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
@@ -46,11 +50,6 @@ class Grams:
     gram: np.ndarray
     at: np.ndarray
 
-    def count(self, learned: np.ndarray) -> np.ndarray:
-        """How often each n-gram begins at a token that is learned from."""
-        found = self.at[:, :-1][:, learned]
-        return np.bincount(found[found >= 0], minlength=len(self.gram))
-
     def contexts(self) -> np.ndarray:
         """Each n-gram without its last word, or -1 for a word."""
         out = np.full(len(self.gram), -1)
@@ -87,48 +86,64 @@ class Automaton:
             arc[start + size - 1] = longer[start]
         state = np.r_[0, self.arc_to[arc[:-1]]]
         state[first[:-1]] = 0
-        total, left = np.zeros(len(arc)), np.arange(len(arc))
-        while len(left):
-            length = self.length[state[left]]
-            arc = grams.at[length, left - length]
-            taken = (length == 0) | (arc >= 0) & self.known[arc]
-            total[left[taken]] += self.arc_score[arc[taken]]
-            left = left[~taken]
-            total[left] += self.fail_score[state[left]]
-            state[left] = self.fail_to[state[left]]
+        total = np.zeros(len(arc))
+        for begin in range(0, len(total), _SLICE):
+            left = np.arange(begin, min(begin + _SLICE, len(total)))
+            while len(left):
+                length = self.length[state[left]]
+                arc = grams.at[length, left - length]
+                taken = (length == 0) | (arc >= 0) & self.known[arc]
+                total[left[taken]] += self.arc_score[arc[taken]]
+                left = left[~taken]
+                total[left] += self.fail_score[state[left]]
+                state[left] = self.fail_to[state[left]]
         return total
 
 
-def _sorted_places(fingerprints: np.ndarray) -> np.ndarray:
-    """The places of fingerprints in their order.
+def _sorted_places(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints in their order, and the place of each before.
 
     Sorting numbers is several times faster than sorting places, so each place replaces the last bits of its
-    fingerprint first; the second sort finds nearly all in order.
+    fingerprint first; the few that this leaves out of order are sorted again.
     """
-    places = np.arange(len(fingerprints), dtype=np.uint64)
-    low = np.uint64((1 << len(fingerprints).bit_length()) - 1)
-    places = np.sort(fingerprints << np.uint64(64 - packed.BITS) & ~low | places) & low
-    return places[np.argsort(fingerprints[places], kind="stable")].astype(np.int64)
-
-
-def _begun(words: Words, order: int, sketch: Frequent | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each size, the fingerprints of all n-grams and the tokens where they begin.
+    bits = len(fingerprints).bit_length()
+    low = np.uint64((1 << bits) - 1)
+    places = fingerprints << np.uint64(63 - packed.BITS)
+    places &= ~low
+    places |= np.arange(len(places), dtype=np.uint64)
+    places.sort()
+    places &= low
+    places = places.view(np.int64)
+    found = fingerprints[places]
+    if (found[1:] < found[:-1]).any():
+        again = np.argsort(found, kind="stable")
+        found, places = found[again], places[again]
+    return found, places
+
+
+def _begun(words: Words, order: int, sketch: Frequent | None) -> np.ndarray:
+    """A row for each size: the fingerprint of the n-gram that begins at each token, or _NONE; one more column ends it.
 
     Of the longer ones only those count that the sketch, if any, may contain.  They are many, so they keep
     8 bits less of their fingerprints than words do.  Their size takes the place, so that n-grams of
     different sizes never share a fingerprint; of one size, a few in a million may.
     """
-    found, starts = [], []
-    for size in range(1, order + 1):
-        runs = windows(words, size)
-        hashes, start = runs.hashes, words.first[runs.text] + runs.at
-        if size > 1 and sketch is not None:
-            maybe = sketch.may_contain(hashes)
-            hashes, start = hashes[maybe], start[maybe]
-        hashes = hashes >> np.uint64(64 - packed.BITS)
-        found.append(hashes | np.uint64(1) if size == 1 else hashes & ~np.uint64(0xFF) | np.uint64(2 * (size - 2)))
-        starts.append(start)
-    return found, starts
+    out = np.full((order, len(words.hashes) + 1), _NONE)
+    text = 0
+    while text < len(words.first) - 1:
+        begin = words.first[text]
+        stop = max(text + 1, int(np.searchsorted(words.first, begin + _SLICE, side="right")) - 1)
+        part = Words(words.hashes[begin:words.first[stop]], words.first[text:stop + 1] - begin)
+        for size in range(1, order + 1):
+            runs = windows(part, size)
+            hashes, start = runs.hashes, words.first[text:][runs.text] + runs.at
+            if size > 1 and sketch is not None:
+                maybe = sketch.may_contain(hashes)
+                hashes, start = hashes[maybe], start[maybe]
+            hashes = hashes >> np.uint64(64 - packed.BITS)
+            out[size - 1, start] = hashes | np.uint64(1) if size == 1 else hashes & ~np.uint64(0xFF) | np.uint64(2 * (size - 2))
+        text = stop
+    return out
 
 
 def _firsts(fingerprints: np.ndarray) -> np.ndarray:
@@ -138,26 +153,27 @@ def _firsts(fingerprints: np.ndarray) -> np.ndarray:
 
 def grams_of(words: Words, order: int, sketch: Frequent | None = None) -> Grams:
     """All n-grams of up to `order` words; of the longer ones only those that the sketch, if any, may contain."""
-    found, starts = _begun(words, order, sketch)
-    hashes = np.concatenate(found)
-    places = _sorted_places(hashes)
-    hashes = hashes[places]
-    new = _firsts(hashes)
-    number = np.empty(len(hashes), dtype=np.int64)
-    number[places] = np.cumsum(new) - 1
-    at = np.full((order, len(words.hashes) + 1), -1)
-    for row, start, numbers in zip(at, starts, np.split(number, np.cumsum([len(f) for f in found])[:-1]), strict=True):
-        row[start] = numbers
-    return Grams(hashes[new], at)
+    found, places = _sorted_places(_begun(words, order, sketch).ravel())
+    known = np.searchsorted(found, _NONE)
+    found, places = found[:known], places[:known]
+    new = _firsts(found)
+    at = np.full(order * (len(words.hashes) + 1), -1)
+    at[places] = np.cumsum(new) - 1
+    return Grams(found[new], at.reshape(order, -1))
 
 
 def counted_grams(words: Words, learned: np.ndarray, order: int, sketch: Frequent | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints that `grams_of` finds and their counts, in a third of its time: no places are kept."""
-    found, starts = _begun(words, order, sketch)
-    marked = np.sort(np.concatenate([f << np.uint64(1) | learned[start] for f, start in zip(found, starts, strict=True)]))
-    gram = marked >> np.uint64(1)
-    first = np.flatnonzero(_firsts(gram))
-    return gram[first], np.diff(np.r_[0, np.cumsum(marked & np.uint64(1), dtype=np.int64)][np.r_[first, len(gram)]])
+    marked = _begun(words, order, sketch)
+    marked <<= np.uint64(1)
+    marked[:, :-1] |= learned
+    marked = marked.ravel()
+    marked.sort()
+    marked = marked[:np.searchsorted(marked, _NONE << np.uint64(1))]
+    first = np.flatnonzero(_firsts(marked >> np.uint64(1)))
+    gram = marked[first] >> np.uint64(1)
+    marked &= np.uint64(1)
+    return gram, np.add.reduceat(marked, first).astype(np.int64) if len(first) else np.zeros(0, dtype=np.int64)
 
 
 def compile_automaton(grams: Grams, alone: np.ndarray, count: np.ndarray, mass: np.ndarray, known: np.ndarray) -> Automaton:
@@ -176,14 +192,18 @@ def compile_automaton(grams: Grams, alone: np.ndarray, count: np.ndarray, mass:
     length = np.ones(is_state.sum() + 1, dtype=np.int64)
     fail_to = np.zeros(len(length), dtype=np.int64)
     for size, (shorter, longer) in enumerate(pairwise(grams.at), 2):
-        start = np.flatnonzero((longer >= 0) & known[longer])
-        gram, context, rest = longer[start], shorter[start], shorter[start + 1]
-        most = np.maximum(count[context], 1)
-        chance[gram] = (np.minimum(count[gram], most) - DISCOUNT) / most + leave[context] * chance[rest]
-        own, ending = state[gram], after[rest]
-        after[gram] = np.where(own > 0, own, ending)
-        fail_to[own] = ending
-        length[own] = size
+        for begin in range(0, len(longer), _SLICE):
+            part = longer[begin:begin + _SLICE]
+            start = begin + np.flatnonzero((part >= 0) & known[part])
+            gram, context, rest = longer[start], shorter[start], shorter[start + 1]
+            most = np.maximum(count[context], 1)
+            chance[gram] = (np.minimum(count[gram], most) - DISCOUNT) / most + leave[context] * chance[rest]
+            after[gram] = after[rest]
+            if size < len(grams.at):  # the longest n-grams are no states
+                found = gram[is_state[gram]]
+                fail_to[state[found]] = after[found]
+                length[state[found]] = size
+        after[is_state] = state[is_state]
     fail_to[0] = length[0] = 0
     return Automaton(known, np.log10(chance), after, length, np.r_[0, np.log10(leave[is_state])], fail_to)
 
@@ -272,7 +292,7 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
         context = grams.contexts()
         distinct = np.bincount(context[(context >= 0) & (mark == 2)], minlength=len(mark))
         last = np.zeros(len(mark), dtype=np.int64)
-        for size, (shorter, longer) in enumerate(pairwise(grams.at[:, :-1])):
+        for size, (shorter, longer) in enumerate(pairwise(grams.at[:, :-1]) if at_least > 1 else ()):  # else all are known
             # Counted where they stand: two n-grams may share a fingerprint, but not their contexts.
             alone = learned & (shorter >= 0) & ~((longer >= 0) & (mark > 0)[longer])
             start = np.flatnonzero(alone)
@@ -280,7 +300,7 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
         return to_buckets(rows, grams.gram, distinct, last)
 
     def answer(rows: pa.Table, parts: pa.Table) -> pa.Table:
-        """Each n-gram's count in other blocks, its known successors, and how often none follows it.
+        """Each n-gram's count in all blocks, its known successors, and how often none follows it.
 
         Last comes the bucket's share of the vocabulary, the same for all blocks.
         """
@@ -288,15 +308,14 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3, at_least
         gram, which = np.unique(gram, return_inverse=True)
         total, distinct, last = (np.bincount(which, weights=part).astype(np.int64)
                                  for part in (n, *unpacked(parts.sort_by("sender"), sizes)))
-        out = to_blocks(rows, senders, sizes, total[which] - n, distinct[which], last[which])
+        out = to_blocks(rows, senders, sizes, total[which], distinct[which], last[which])
         return out.append_column("v3", pa.array([packed.pack_counts(vocabulary(gram, total))] * len(sizes), pa.binary()))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        words, learned = read(rows)
+        words, _ = read(rows)
         grams = grams_of(words, order, shared.value)
         train_tokens, distinct_tokens = sum(packed.unpack_counts(data.as_py(), 2) for data in answers["v3"])
-        elsewhere, distinct, last = from_buckets(answers.drop_columns(["v3"]), grams.gram)
-        count = grams.count(learned) + elsewhere
+        count, distinct, last = from_buckets(answers.drop_columns(["v3"]), grams.gram)
         mass = np.where(distinct > 0, np.maximum(count - last - DISCOUNT * distinct, 0), 0)
         alone = (count + 0.5) / (train_tokens + 0.5 * (distinct_tokens + 1))
         automaton = compile_automaton(grams, alone, count, mass, count >= max(at_least, 1))

@@ -28,6 +28,8 @@ ALPHANUMERIC = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in LOWER
 
 #: Bytes of text hashed together; bounds a task's memory whatever the batch holds.
 CHUNK_BYTES = 2 << 20
+#: Bytes whose sums are held at once; arrays this small stay in the processor's cache and are used again.
+_SUMMED_BYTES = 60_000
 
 #: Odd multipliers of the polynomials over bytes and over words, and of a second one for checks.
 BYTE_BASE, WORD_BASE, CHECK_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
@@ -106,7 +108,7 @@ def hashes_of(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarra
     at = 0
     while at < len(start):
         low = start[at]
-        to = max(at + 1, int(np.searchsorted(stop, low + CHUNK_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(stop, low + _SUMMED_BYTES, side="right")))
         sums = _sums(_BYTE_VALUES[raw[low:stop[to - 1]]], BYTE_BASE)
         first = start[at:to] - low
         out[at:to] = mix((sums[stop[at:to] - low] - sums[first]) * _powers(BYTE_BASE, len(sums))[1][first])
